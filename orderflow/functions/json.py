@@ -70,7 +70,7 @@ def parse_utf8_object(body: Column) -> Column:
 
 def field(doc: Column, name: str) -> Column:
     """The variant value of a top-level key (NULL when missing)."""
-    return F.try_variant_get(doc, "$." + name if name.isidentifier() else f"$['{name}']")
+    return F.try_variant_get(doc, "$." + name if name.isidentifier() else f"$['{name}']", "variant")
 
 
 def kind(value: Column) -> Column:

@@ -46,32 +46,54 @@ def verify_signatures(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def event_id_of(source: Column, body: Column) -> Column:
-    """Idempotency key of a delivery body, NULL when the body is malformed.
+def with_event_id(deliveries: DataFrame) -> DataFrame:
+    """Add ``event_id``, the idempotency key of each body; NULL when the body is malformed.
 
     Paris uses ``event_id``. MercadoLibre uses ``_id`` when truthy, else
-    ``resource:sent`` with missing parts as empty text.
+    ``resource:sent`` with missing parts as empty text. The body is parsed once into a
+    column and the fields are read from it, so the parse is not repeated per field.
     """
-    doc = J.parse_utf8_object(body)
-    paris = J.py_text(J.field(doc, "event_id"))
-    ml_id = J.field(doc, "_id")
+    parsed = deliveries.withColumn("_doc", J.parse_utf8_object(F.col("body")))
+    fields = parsed.withColumns(
+        {
+            "_event": J.field(F.col("_doc"), "event_id"),
+            "_ml_id": J.field(F.col("_doc"), "_id"),
+            "_resource": J.field(F.col("_doc"), "resource"),
+            "_sent": J.field(F.col("_doc"), "sent"),
+        }
+    )
+    ml_id = F.col("_ml_id")
     ml = F.when(J.is_truthy(ml_id), J.py_text(ml_id)).otherwise(
         F.concat(
-            F.coalesce(J.py_text(J.field(doc, "resource")), F.lit("")),
+            F.coalesce(J.py_text(F.col("_resource")), F.lit("")),
             F.lit(":"),
-            F.coalesce(J.py_text(J.field(doc, "sent")), F.lit("")),
+            F.coalesce(J.py_text(F.col("_sent")), F.lit("")),
         )
     )
-    return F.when(doc.isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(source == PARIS.name, paris).when(source == MERCADOLIBRE.name, ml)
+    source = F.col("source")
+    event_id = F.when(F.col("_doc").isNull(), F.lit(None).cast("string")).otherwise(
+        F.when(source == PARIS.name, J.py_text(F.col("_event"))).when(source == MERCADOLIBRE.name, ml)
     )
+    return fields.withColumn("event_id", event_id).drop("_doc", "_event", "_ml_id", "_resource", "_sent")
 
 
 def extract_event_ids(deliveries: DataFrame) -> DataFrame:
     """``seq, source, event_id`` for deliveries of known sources; NULL id = malformed."""
     known = [m.name for m in MARKETPLACES]
-    return deliveries.where(F.col("source").isin(known)).select(
-        "seq", "source", event_id_of(F.col("source"), F.col("body")).alias("event_id")
+    return with_event_id(deliveries.where(F.col("source").isin(known)).select("seq", "source", "body")).select(
+        "seq", "source", "event_id"
+    )
+
+
+def judge(deliveries: DataFrame) -> DataFrame:
+    """``seq, source, received_at, event_id, valid`` for every delivery."""
+    keyed = with_event_id(deliveries.select("seq", "source", "received_at", "body", "headers"))
+    return keyed.select(
+        "seq",
+        "source",
+        "received_at",
+        "event_id",
+        signature_valid(F.col("source"), F.col("body"), F.col("headers")).alias("valid"),
     )
 
 
@@ -84,13 +106,7 @@ def classify_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     key redelivered millions of times costs one row per task), then a join on the
     unique ``seq`` rather than on the possibly hot key.
     """
-    judged = deliveries.select(
-        "seq",
-        "source",
-        "received_at",
-        event_id_of(F.col("source"), F.col("body")).alias("event_id"),
-        signature_valid(F.col("source"), F.col("body"), F.col("headers")).alias("valid"),
-    )
+    judged = judge(deliveries)
     accepted = judged.where(F.col("valid") & F.col("event_id").isNotNull())
     first_seen = (
         accepted.groupBy("source", "event_id")

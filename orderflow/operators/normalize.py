@@ -72,8 +72,10 @@ def normalize_events(log: DataFrame) -> DataFrame:
             order_id.alias("marketplace_order_id"),
             odoo_ref_id(ref).alias("odoo_order_id"),
             status.alias("status"),
+            "doc",
         )
         .withColumn("reason", reason)
+        .drop("doc")
     )
 
 
