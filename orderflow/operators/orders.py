@@ -33,7 +33,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def upsert_orders(state: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_orders(state: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
     """New order state after applying ``changes``.
 
     ``changes`` has ``marketplace, marketplace_order_id, odoo_order_id, status, seq,
@@ -41,7 +41,8 @@ def upsert_orders(state: DataFrame, changes: DataFrame) -> DataFrame:
     erases a known one), ``last_sync_at`` and ``updated_at``. Existing orders keep
     ``internal_id`` and ``created_at``; state rows without a marketplace id never match.
     New keys get ``created_at`` from their first change and fresh serial ids.
-    Applying the same changes twice gives the same state.
+    Applying the same changes twice gives the same state. ``start_id`` is the largest
+    id in use when ``state`` is only part of the full state.
     """
     latest = latest_changes(changes)
     keyed = state.where(F.col("marketplace_order_id").isNotNull())
@@ -67,7 +68,8 @@ def upsert_orders(state: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("last.processed_at").alias("updated_at"),
         "first_seq",
     )
-    fresh = assign_ids(fresh, ["first_seq"], max_id(state, "internal_id"), "internal_id").select(*STATE_COLUMNS)
+    start = max_id(state, "internal_id") if start_id is None else start_id
+    fresh = assign_ids(fresh, ["first_seq"], start, "internal_id").select(*STATE_COLUMNS)
     return updated.unionByName(fresh).unionByName(unkeyed)
 
 

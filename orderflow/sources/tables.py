@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderflow.sources.schemas import TABLES
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,8 +27,8 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 def _has_data(spark: SparkSession, path: str) -> bool:
     """A directory written by Spark is readable once its commit marker or files exist."""
-    return _fs_exists(spark, path) and (
-        _fs_exists(spark, path + "/_SUCCESS") or not _fs_exists(spark, path + "/_temporary")
+    return path_exists(spark, path) and (
+        path_exists(spark, path + "/_SUCCESS") or not path_exists(spark, path + "/_temporary")
     )
 
 
