@@ -16,6 +16,7 @@ from orderflow.config import MARKETPLACES, MERCADOLIBRE, PARIS, Marketplace
 from orderflow.functions import json as J
 from orderflow.functions.signing import hmac_sha256_hex
 from orderflow.functions.timefmt import iso_utc
+from orderflow.sources.tables import materialize
 
 OUTCOME_INVALID = "invalid_signature"
 OUTCOME_MALFORMED = "malformed"
@@ -104,9 +105,10 @@ def classify_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     The first accepted delivery of a key (lowest ``seq``) not already in the log is
     ``new``. Finding it is an aggregate (``min(seq)`` per key, combined map-side, so a
     key redelivered millions of times costs one row per task), then a join on the
-    unique ``seq`` rather than on the possibly hot key.
+    unique ``seq`` rather than on the possibly hot key. The per-delivery judgement is
+    materialized once, since both the aggregate and the final join read it.
     """
-    judged = judge(deliveries)
+    judged = materialize(judge(deliveries))
     accepted = judged.where(F.col("valid") & F.col("event_id").isNotNull())
     first_seen = (
         accepted.groupBy("source", "event_id")

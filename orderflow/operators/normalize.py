@@ -15,6 +15,7 @@ from orderflow.config import MERCADOLIBRE, PARIS
 from orderflow.functions import json as J
 from orderflow.functions.text import odoo_ref_id
 from orderflow.operators.admission import envelope_json, raw_ref_of
+from orderflow.sources.tables import materialize
 
 
 def _missing(source: Column, name: str) -> Column:
@@ -30,31 +31,53 @@ def normalize_events(log: DataFrame) -> DataFrame:
 
     Returns ``id, source, event_id, received_at, marketplace, marketplace_order_id,
     odoo_order_id, status, reason``; ``reason`` is NULL exactly for rows that normalize.
+    The body is parsed once, each field is read into its own column before any rule
+    looks at it, and the result is materialized so that downstream filters start from
+    stored columns instead of re-deriving them.
     """
-    doc = J.parse_object(F.col("raw_body"))
     src = F.col("source")
-    with_doc = log.select("id", "source", "event_id", "received_at", doc.alias("doc"))
-
-    p_order, p_status = J.field(F.col("doc"), "order_id"), J.field(F.col("doc"), "status")
-    m_order, m_status = p_order, p_status
-    m_resource = J.py_text(J.field(F.col("doc"), "resource"))
-    m_tail = F.substring_index(m_resource, "/", -1)
-
-    order_id = (
-        F.when(src == PARIS.name, J.py_text(p_order))
-        .when(src == MERCADOLIBRE.name, F.when(J.is_truthy(m_order), J.py_text(m_order)).otherwise(m_tail))
+    parsed = log.select("id", "source", "event_id", "received_at", J.parse_object(F.col("raw_body")).alias("_doc"))
+    doc = F.col("_doc")
+    fields = parsed.withColumns(
+        {
+            "_order": J.field(doc, "order_id"),
+            "_status": J.field(doc, "status"),
+            "_resource": J.field(doc, "resource"),
+            "_ref": F.when(src == PARIS.name, J.field(doc, "external_ref")).otherwise(
+                J.field(doc, "external_reference")
+            ),
+        }
+    )
+    texts = fields.withColumns(
+        {
+            "_order_text": J.py_text(F.col("_order")),
+            "_order_truthy": J.is_truthy(F.col("_order")),
+            "_status_text": J.py_text(F.col("_status")),
+            "_tail": F.substring_index(J.py_text(F.col("_resource")), "/", -1),
+            "_ref_text": _string_ref(F.col("_ref")),
+        }
     )
-    status = (
-        F.when(src == PARIS.name, J.py_text(p_status))
-        .when(src == MERCADOLIBRE.name, F.coalesce(J.py_text(m_status), F.lit("unknown")))
+    order_id = F.when(src == PARIS.name, F.col("_order_text")).when(
+        src == MERCADOLIBRE.name,
+        F.when(F.col("_order_truthy"), F.col("_order_text")).otherwise(F.col("_tail")),
     )
-    ref = (
-        F.when(src == PARIS.name, _string_ref(J.field(F.col("doc"), "external_ref")))
-        .when(src == MERCADOLIBRE.name, _string_ref(J.field(F.col("doc"), "external_reference")))
+    status = F.when(src == PARIS.name, F.col("_status_text")).when(
+        src == MERCADOLIBRE.name, F.coalesce(F.col("_status_text"), F.lit("unknown"))
+    )
+    shaped = texts.select(
+        "id",
+        "source",
+        "event_id",
+        "received_at",
+        src.alias("marketplace"),
+        order_id.alias("marketplace_order_id"),
+        odoo_ref_id(F.col("_ref_text")).alias("odoo_order_id"),
+        status.alias("status"),
+        doc.isNull().alias("_no_body"),
     )
     reason = (
         F.when(~src.isin(PARIS.name, MERCADOLIBRE.name), F.concat(F.lit("unknown source: "), src))
-        .when(F.col("doc").isNull(), _missing(src, "body"))
+        .when(F.col("_no_body"), _missing(src, "body"))
         .when(
             F.col("marketplace_order_id").isNull()
             | ((src == MERCADOLIBRE.name) & (F.col("marketplace_order_id") == "")),
@@ -62,21 +85,7 @@ def normalize_events(log: DataFrame) -> DataFrame:
         )
         .when(F.col("status").isNull(), _missing(src, "status"))
     )
-    return (
-        with_doc.select(
-            "id",
-            "source",
-            "event_id",
-            "received_at",
-            src.alias("marketplace"),
-            order_id.alias("marketplace_order_id"),
-            odoo_ref_id(ref).alias("odoo_order_id"),
-            status.alias("status"),
-            "doc",
-        )
-        .withColumn("reason", reason)
-        .drop("doc")
-    )
+    return materialize(shaped.withColumn("reason", reason).drop("_no_body"))
 
 
 _ORDER_COLUMNS = ["id", "marketplace", "marketplace_order_id", "odoo_order_id", "status"]

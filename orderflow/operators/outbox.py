@@ -27,6 +27,7 @@ from orderflow.functions import json as J
 from orderflow.functions.timefmt import add_seconds, utc_literal
 from orderflow.sources.ids import assign_ids, max_id
 from orderflow.sources.schemas import OUTBOX
+from orderflow.sources.tables import materialize
 
 ITEM = "struct<sku:string,qty:bigint>"
 
@@ -210,7 +211,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Returns ``outbox_id, seq, target_adapter, ts, duration_seconds, ok, permanent,
     error, marketplace_order_id, status``. Success needs a code below 400 and a JSON
     object body with ``id`` (and ``status`` for Paris). 4xx other than 429 is
-    permanent; 429 is a rate limit and retryable.
+    permanent; 429 is a rate limit and retryable. The result is materialized, since the
+    state machine filters and joins it several times.
     """
     code, target = F.col("status_code"), F.col("target_adapter")
     doc = J.parse_object(F.col("body"))
@@ -232,7 +234,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     status = F.when(target == MERCADOLIBRE.name, F.coalesce(J.py_text(status_v), F.lit("created"))).otherwise(
         J.py_text(status_v)
     )
-    return responses.select(
+    return materialize(responses.select(
         "outbox_id",
         "seq",
         "target_adapter",
@@ -243,7 +245,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         error.alias("error"),
         F.when(ok, J.py_text(id_v)).alias("marketplace_order_id"),
         F.when(ok, status).alias("status"),
-    )
+    ))
 
 
 def backoff_seconds(outbox_id: Column, attempts: Column) -> Column:

@@ -64,6 +64,17 @@ def read_table(
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the copy.
+
+    Used where a parsed intermediate feeds filters and several consumers: without the
+    cut, the optimizer pushes filters through the parsing projections and inlines every
+    nested JSON expression into them, which grows the plan far faster than the data.
+    The copy is a reliable checkpoint, so a lost executor does not force a re-parse.
+    """
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
