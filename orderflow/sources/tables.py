@@ -96,6 +96,7 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self._written: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, inputs: str | None, label: str) -> "Workspace":
@@ -144,6 +145,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
         return int(observation.get["rows"])
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -152,6 +154,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
         return self.read_written(name).select(*df.columns)
 
     def promote(self, staged: str, name: str) -> DataFrame:
@@ -162,7 +165,10 @@ class Workspace:
         dst = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = src.getFileSystem(conf)
         if fs.exists(dst):
+            if name not in self._written:
+                raise RuntimeError(f"{name} exists and was not written by this job; not replacing it")
             fs.delete(dst, True)
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not publish {name}")
+        self._written.add(name)
         return self.read_written(name)

@@ -80,6 +80,7 @@ def test_matches_brute_force_on_odd_tables(spark, data_dir):
 
 
 def test_five_redeliveries_and_bad_signature_first(spark):
+    # Made-up deliveries for the test; the first is signed with a made-up stale key.
     body = b'{"event_id": "evt-1", "order_id": "p1", "status": "paid"}'
     rows = [(1, "paris", None, body, sign("paris", body, key=b"old-key"))]
     rows += [(i, "paris", None, body, sign("paris", body, header="x-PARIS-signature")) for i in range(2, 7)]

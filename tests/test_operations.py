@@ -46,6 +46,7 @@ def test_replay_and_retry(spark):
 
 
 def test_audit_records(spark):
+    # Made-up tokens and calls for the test.
     calls = spark.createDataFrame(
         [
             (T0, "tok-123", "_replay_dlq_message", '{"outbox_id": "1", "api_token": "tok-123"}', "s", None, None, 0.1234),
