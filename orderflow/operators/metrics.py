@@ -24,23 +24,43 @@ def label(name: str) -> Column:
     return F.try_element_at(F.from_json(F.col("labels"), "map<string,string>"), F.lit(name))
 
 
-def increases(samples: DataFrame, metrics: list[str]) -> DataFrame:
+def increases(samples: DataFrame, metrics: list[str], bucket: str = "hour") -> DataFrame:
     """Per-sample increases of counter series.
 
     Returns every non-null sample as ``metric, labels, ts, value, increase``; the first
     sample of a series has a NULL increase. A drop is a counter reset and the increase
     is the new value. Copies of a sample (same series and ts) are dropped.
+
+    A series is cut into time buckets so that one busy series is spread over many
+    tasks: increases inside a bucket come from ``lag`` within the bucket, and the first
+    sample of a bucket takes its predecessor from the last sample of the series' latest
+    earlier bucket. That carry is found over a per-bucket summary table, one row per
+    series and bucket, which stays small however many samples a series has.
     """
-    rows = samples.where(F.col("metric").isin(*metrics) & F.col("value").isNotNull())
-    series = Window.partitionBy("metric", "labels").orderBy("ts")
-    prev_value, prev_ts = F.lag("value").over(series), F.lag("ts").over(series)
+    rows = samples.where(F.col("metric").isin(*metrics) & F.col("value").isNotNull()).withColumn(
+        "_bucket", F.date_trunc(bucket, "ts")
+    )
+    keys = ["metric", "labels", "_bucket"]
+    inside = Window.partitionBy(*keys).orderBy("ts")
+    local = rows.select(
+        *keys, "ts", "value", F.lag("value").over(inside).alias("_prev"), F.lag("ts").over(inside).alias("_prev_ts")
+    )
+    tails = rows.groupBy(*keys).agg(F.max_by("value", "ts").alias("_last"), F.max("ts").alias("_last_ts"))
+    carry = tails.select(
+        *keys,
+        F.lag("_last").over(Window.partitionBy("metric", "labels").orderBy("_bucket")).alias("_carry"),
+        F.lag("_last_ts").over(Window.partitionBy("metric", "labels").orderBy("_bucket")).alias("_carry_ts"),
+    )
+    joined = local.join(carry, keys, "left")
+    prev_value = F.when(F.col("_prev_ts").isNull(), F.col("_carry")).otherwise(F.col("_prev"))
+    prev_ts = F.when(F.col("_prev_ts").isNull(), F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
     inc = F.when(prev_value.isNull(), F.lit(None).cast("double")).when(
         F.col("value") < prev_value, F.col("value")
     ).otherwise(F.col("value") - prev_value)
     return (
-        rows.select("metric", "labels", "ts", "value", inc.alias("increase"), prev_ts.alias("_prev_ts"))
-        .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-        .drop("_prev_ts")
+        joined.select("metric", "labels", "ts", "value", inc.alias("increase"), prev_ts.alias("_p"))
+        .where(F.col("_p").isNull() | (F.col("_p") != F.col("ts")))
+        .drop("_p")
     )
 
 

@@ -46,3 +46,23 @@ def test_gauge_bands(spark):
             (at(0), "outbox_pending", '{"i":"a"}', 20.0), (at(0), "up", '{"i":"a"}', 0.0), (at(9), "up", '{"i":"a"}', None)]
     got = {(r.panel, r.labels): (r.value, r.band) for r in metrics.gauge_status(spark.createDataFrame(rows, SAMPLES)).collect()}
     assert got == {("dlq_depth", "{}"): (12.0, "red"), ("outbox_pending", '{"i":"a"}'): (20.0, "orange"), ("up", '{"i":"a"}'): (0.0, "DOWN")}
+
+
+def test_increases_match_brute_force_across_buckets(spark, data_dir):
+    from orderflow.sources.tables import read_table
+
+    samples = read_table(spark, f"{data_dir}/odd", "samples")
+    names = [r.metric for r in samples.select("metric").distinct().collect()]
+    # Minute buckets force many bucket boundaries, gaps and carried predecessors.
+    got = {(r.metric, r.labels, r.ts): r.increase for r in metrics.increases(samples, names, bucket="minute").collect()}
+    by_series = {}
+    for r in samples.where("value IS NOT NULL").collect():
+        by_series.setdefault((r.metric, r.labels), {})[r.ts] = r.value
+    expected = {}
+    for (metric, labels), points in by_series.items():
+        prev = None
+        for ts in sorted(points):
+            value = points[ts]
+            expected[(metric, labels, ts)] = None if prev is None else (value if value < prev else value - prev)
+            prev = value
+    assert got == expected
