@@ -129,15 +129,21 @@ def _schema_violations(model: str, df: DataFrame) -> list[tuple[str, str, str]]:
     return rows
 
 
-def contract_violations(model: str, df: DataFrame) -> list[tuple[str, str, str]]:
-    """Violations of one model's contract: names and types, then NOT NULL (one pass)."""
+def check_model(model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]], int]:
+    """Contract violations of one model and its row count, from one aggregate pass."""
     rows = _schema_violations(model, df)
     _, required = MODEL_CONTRACTS[model]
     present = [c for c in required if c in df.columns]
-    if present:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present]).first()
-        rows += [(model, c, "null") for c in present if counts[c] > 0]
-    return rows
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in present]
+    ).first()
+    rows += [(model, c, "null") for c in present if counts[c] > 0]
+    return rows, int(counts["_rows"])
+
+
+def contract_violations(model: str, df: DataFrame) -> list[tuple[str, str, str]]:
+    """Violations of one model's contract: names and types, then NOT NULL (one pass)."""
+    return check_model(model, df)[0]
 
 
 def check_contracts(models: dict[str, DataFrame]) -> DataFrame:
@@ -163,12 +169,13 @@ def refresh_marts(ws: Workspace, as_of: dt.datetime | str) -> DataFrame:
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         staged = ws.overwrite(df, "_staging/" + name)
-        if contract_violations(name, staged):
+        violations, count = check_model(name, staged)
+        if violations:
             results.append((name, None))
             return staged
         out = ws.promote("_staging/" + name, name).select(*df.columns)
         published[name] = out
-        results.append((name, out.count()))
+        results.append((name, count))
         return out
 
     orders = publish("orders_normalized", silver.orders_normalized(raw_orders))
@@ -176,13 +183,24 @@ def refresh_marts(ws: Workspace, as_of: dt.datetime | str) -> DataFrame:
     for name, df in _gold_models(orders, events, as_of).items():
         if name not in ("orders_normalized", "events_normalized"):
             publish(name, df)
-    tested = report(raw_orders, raw_webhooks, {**_gold_models(orders, events, as_of), **published})
+    failed = sum(1 for _, n in results if n is None)
+    tested = report(raw_orders, raw_webhooks, {**_gold_models(orders, events, as_of), **published}, failed)
     ws.overwrite(tested, "quality_report")
     return spark.createDataFrame(results, "table string, rows bigint")
 
 
-def report(raw_orders: DataFrame, raw_webhooks: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
-    """One row per data test: ``test, violations, status`` (``pass`` or ``fail``)."""
+def report(
+    raw_orders: DataFrame,
+    raw_webhooks: DataFrame,
+    models: dict[str, DataFrame],
+    contract_failures: int | None = None,
+) -> DataFrame:
+    """One row per data test: ``test, violations, status`` (``pass`` or ``fail``).
+
+    All row-level checks are counted in one job: their violations are tagged with the
+    test name, unioned and counted per test. ``contract_failures`` reuses a contract
+    check already made; otherwise the contracts are checked here.
+    """
     spark: SparkSession = raw_orders.sparkSession
     orders = models["orders_normalized"]
     checks = {
@@ -191,8 +209,15 @@ def report(raw_orders: DataFrame, raw_webhooks: DataFrame, models: dict[str, Dat
         "accepted_values": accepted_values(raw_orders, raw_webhooks, orders),
         "non_negative": non_negative(models["sla_by_marketplace"], models["daily_throughput"]),
     }
-    rows = [(name, df.count()) for name, df in checks.items()]
-    rows.append(("contracts", len([v for name in MODEL_ORDER for v in contract_violations(name, models[name])])))
+    tagged = None
+    for name, df in checks.items():
+        part = df.select(F.lit(name).alias("test"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    found = {r["test"]: r["count"] for r in tagged.groupBy("test").count().collect()}
+    rows = [(name, int(found.get(name, 0))) for name in checks]
+    if contract_failures is None:
+        contract_failures = len([v for name in MODEL_ORDER for v in contract_violations(name, models[name])])
+    rows.append(("contracts", contract_failures))
     return spark.createDataFrame(
         [(name, n, "pass" if n == 0 else "fail") for name, n in rows],
         "test string, violations bigint, status string",
