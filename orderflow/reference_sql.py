@@ -46,6 +46,28 @@ SELECT marketplace,
  GROUP BY marketplace
 """
 
+def _increases(metric: str) -> str:
+    """Per-sample counter increases of one metric (reset-aware), with the sample's minute."""
+    return f"""
+    (SELECT labels, ts, time_bucket(INTERVAL 1 MINUTE, ts) AS pane,
+            CASE WHEN prev IS NULL THEN 0 WHEN value < prev THEN value ELSE value - prev END AS inc
+       FROM (SELECT labels, ts, value, lag(value) OVER (PARTITION BY labels ORDER BY ts) AS prev
+               FROM (SELECT DISTINCT labels, ts, value FROM samples
+                      WHERE metric = '{metric}' AND value IS NOT NULL)))"""
+
+
+_WINDOWS = "UNNEST([0, 1, 2, 3, 4]) AS k(k)"
+
+_OK = """(transport_error IS NULL AND status_code IS NOT NULL AND status_code < 400
+          AND coalesce(CASE WHEN json_valid(body) THEN
+                json_type(body) = 'OBJECT'
+                AND coalesce(json_type(json_extract(body, '$.id')), 'NULL') <> 'NULL'
+                AND (target_adapter <> 'paris'
+                     OR coalesce(json_type(json_extract(body, '$.status')), 'NULL') <> 'NULL') END, false))"""
+
+_LATENCY_BOUNDS = [("0.05", "0.05"), ("0.1", "0.1"), ("0.25", "0.25"), ("0.5", "0.5"), ("1", "1"),
+                   ("2.5", "2.5"), ("5", "5"), ("10", "10"), ("+Inf", None)]
+
 QUERIES: dict[str, str] = {
     "orders_normalized": f"SELECT * FROM {_ORDERS}",
     "events_normalized": f"SELECT * FROM {_EVENTS}",
@@ -188,4 +210,66 @@ QUERIES: dict[str, str] = {
                sum(CASE WHEN value < prev THEN value ELSE value - prev END) / 60.0 AS rate
           FROM d WHERE prev IS NOT NULL
          GROUP BY 1, 2, 3""",
+    "sync_outcome_rate": f"""
+        WITH i AS (SELECT json_extract_string(labels, '$.target_adapter') AS target_adapter,
+                          json_extract_string(labels, '$.status') AS status, pane, inc
+                     FROM {_increases('order_sync_total')} x)
+        SELECT pane - to_minutes(k) AS window_start, pane - to_minutes(k) + INTERVAL 5 MINUTE AS window_end,
+               target_adapter, status, sum(inc) / 5.0 AS per_minute
+          FROM i, {_WINDOWS}
+         GROUP BY 1, 2, 3, 4""",
+    "sync_error_ratio": f"""
+        WITH i AS (SELECT json_extract_string(labels, '$.status') AS status, pane, inc
+                     FROM {_increases('order_sync_total')} x),
+             w AS (SELECT pane - to_minutes(k) AS window_start,
+                          sum(inc) FILTER (WHERE status = 'dlq') AS dlq, sum(inc) AS total
+                     FROM i, {_WINDOWS} GROUP BY 1)
+        SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+               (coalesce(dlq, 0) / 300.0) / greatest(total / 300.0, 0.0001) AS ratio
+          FROM w""",
+    "histogram_quantiles": f"""
+        WITH i AS (SELECT json_extract_string(labels, '$.target_adapter') AS t,
+                          json_extract_string(labels, '$.le') AS le, pane, inc
+                     FROM {_increases('order_sync_duration_seconds_bucket')} x),
+             b AS (SELECT pane - to_minutes(k) AS ws, t, le,
+                          CASE WHEN le = '+Inf' THEN 'inf'::DOUBLE ELSE TRY_CAST(le AS DOUBLE) END AS bound,
+                          sum(inc) AS cum
+                     FROM i, {_WINDOWS} GROUP BY 1, 2, 3),
+             r AS (SELECT *,
+                          coalesce(lag(bound) OVER (PARTITION BY ws, t ORDER BY bound), 0) AS lo,
+                          coalesce(lag(cum) OVER (PARTITION BY ws, t ORDER BY bound), 0) AS below,
+                          max(CASE WHEN le = '+Inf' THEN cum END) OVER (PARTITION BY ws, t) AS total,
+                          max(CASE WHEN le <> '+Inf' THEN bound END) OVER (PARTITION BY ws, t) AS top
+                     FROM b),
+             v AS (SELECT ws, t, bound, total, cum,
+                          CASE WHEN bound = 'inf'::DOUBLE THEN top WHEN cum - below <= 0 THEN bound ELSE lo + (bound - lo) * (0.5 * total - below) / (cum - below) END AS v50,
+                          CASE WHEN bound = 'inf'::DOUBLE THEN top WHEN cum - below <= 0 THEN bound ELSE lo + (bound - lo) * (0.95 * total - below) / (cum - below) END AS v95,
+                          CASE WHEN bound = 'inf'::DOUBLE THEN top WHEN cum - below <= 0 THEN bound ELSE lo + (bound - lo) * (0.99 * total - below) / (cum - below) END AS v99
+                     FROM r)
+        SELECT ws AS window_start, t AS target_adapter,
+               arg_min(v50, bound) FILTER (WHERE total > 0 AND cum >= 0.5 * total) AS p50,
+               arg_min(v95, bound) FILTER (WHERE total > 0 AND cum >= 0.95 * total) AS p95,
+               arg_min(v99, bound) FILTER (WHERE total > 0 AND cum >= 0.99 * total) AS p99
+          FROM v
+         GROUP BY 1, 2""",
+    "latency_histogram": "\nUNION ALL\n".join(
+        f"""SELECT target_adapter, {_OK} AS ok, '{le}' AS le,
+                   CAST(count(*) FILTER (WHERE {'true' if b is None else f'duration_seconds <= {b}'}) AS BIGINT) AS count
+              FROM responses GROUP BY 1, 2"""
+        for le, b in _LATENCY_BOUNDS
+    ),
+    "lookup_orders": """
+        WITH req AS (
+          SELECT DISTINCT json_extract_string(params, '$.order_id') AS requested FROM calls
+           WHERE regexp_replace(tool, '^_+', '') IN ('get_order_status', 'trace_order', 'retry_failed_sync')
+             AND json_extract_string(params, '$.order_id') IS NOT NULL),
+        hit AS (
+          SELECT requested, o.internal_id FROM req JOIN order_state o
+              ON regexp_full_match(requested, '[0-9]+') AND o.internal_id = TRY_CAST(requested AS BIGINT)
+          UNION ALL
+          SELECT requested, o.internal_id FROM req JOIN order_state o
+              ON NOT regexp_full_match(requested, '[0-9]+') AND o.marketplace_order_id = requested),
+        best AS (SELECT requested, min(internal_id) AS internal_id FROM hit GROUP BY requested)
+        SELECT req.requested, o.internal_id, o.marketplace, o.marketplace_order_id, o.status, o.last_sync_at
+          FROM req LEFT JOIN best USING (requested) LEFT JOIN order_state o ON o.internal_id = best.internal_id""",
 }
