@@ -191,28 +191,32 @@ def start_webhook_rate(spark: SparkSession, ws: Workspace, lateness: str = "10 m
     )
 
 
-def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Live webhook rates from the delivery stream, ten-minute lateness bound.
+def finish_webhook_rate(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Run the windowed-rate stream over the admissions written so far and return every window.
 
     Windows the stream finalized come from its sink. At the end of the input, windows
     still open (ending after the final watermark) are closed from the verdicts, since
     no later delivery can reach them.
     """
-    ws = Workspace.fresh(spark, root, "stream-metrics")
-    run_available(start_ingest(spark, root, ws))
     query = start_webhook_rate(spark, ws)
     run_available(query)
     progress = query.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.parquet(ws.path("webhook_rate")) if ws.exists("webhook_rate") else None
-    verdicts = admissions(ws)
-    closing = metrics.webhook_rate(verdicts)
+    closing = metrics.webhook_rate(admissions(ws))
     if watermark:
         cutoff = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
         closing = closing.where(F.col("window_end") > F.lit(cutoff))
-    if emitted is None:
+    if not ws.exists("webhook_rate"):
         return closing
-    return emitted.select(*closing.columns).unionByName(closing)
+    emitted = spark.read.parquet(ws.path("webhook_rate")).select(*closing.columns)
+    return emitted.unionByName(closing)
+
+
+def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live webhook rates from the delivery stream, ten-minute lateness bound."""
+    ws = Workspace.fresh(spark, root, "stream-metrics")
+    run_available(start_ingest(spark, root, ws))
+    return finish_webhook_rate(spark, ws)
 
 
 def _schema(ddl: str):

@@ -59,3 +59,37 @@ def test_order_state_stream_equals_batch(spark, data_dir):
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
         map(tuple, expected.select(cols).collect()), key=str
     )
+
+
+def test_outbox_stream_equals_batch(spark, data_dir):
+    import datetime as dt
+
+    from orderflow.operators import outbox as ob
+
+    root = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
+    responses = read_table(spark, root, "responses")
+    ws = Workspace(spark, f"{scratch}/ws", root)
+    as_of = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    _write_parts(responses, ["ts", "outbox_id", "seq"], 3, scratch, "responses", [1, 2, 3])
+    streams.start_outbox_state(spark, root, ws, as_of, max_files=1, source_root=f"{scratch}/input").awaitTermination()
+    outbox = read_table(spark, root, "outbox")
+    cols = ["id", "status", "attempts", "next_attempt_at", "error_log"]
+    got = streams.final_outbox_state(ws, outbox).select(cols)
+    expected = ob.apply_attempts(outbox, ob.classify_responses(responses), as_of).state.select(cols)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_metrics_stream_equals_batch_rates(spark, data_dir):
+    from orderflow.operators import metrics
+
+    root = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
+    deliveries = read_table(spark, root, "deliveries")
+    ws = Workspace(spark, f"{scratch}/ws", root)
+    _write_parts(deliveries, "seq", 3, scratch, "deliveries", [1, 2, 3])
+    streams.start_ingest(spark, root, ws, max_files=1, source_root=f"{scratch}/input").awaitTermination()
+    got = streams.finish_webhook_rate(spark, ws)
+    log = read_table(spark, root, "webhook_log", ["source", "event_id"])
+    expected = metrics.webhook_rate(admission.classify_deliveries(deliveries, log))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.select(got.columns).collect()), key=str)
