@@ -20,7 +20,15 @@ from orderflow.operators.orders import KEY, upsert_orders
 from orderflow.sources.ids import assign_ids
 from orderflow.sources.schemas import DELIVERIES, ERP_ORDERS, ORDER_STATE, OUTBOX, RESPONSES, WEBHOOK_LOG
 from orderflow.sources.tables import Workspace, read_table
-from orderflow.streaming.state import everything, earlier, overlay, run_available, stream_table, write_batch
+from orderflow.streaming.state import (
+    everything,
+    earlier,
+    maybe_snapshot,
+    run_available,
+    state_before,
+    stream_table,
+    write_batch,
+)
 
 ADMISSIONS = "seq bigint, source string, received_at timestamp, event_id string, outcome string, log_id bigint"
 
@@ -80,18 +88,19 @@ def order_batch(ws: Workspace, base_state: DataFrame, base_erp: DataFrame, batch
     events = write_batch(ws, "_normalized", normalize.normalize_events(batch), batch_id)
     write_batch(ws, "poison", normalize.route_poison(events), batch_id)
     changes = normalize.order_changes(events)
-    deltas = everything(ws, "order_state", ORDER_STATE).where(F.col("batch_id") < batch_id)
-    current = overlay(base_state, deltas, KEY, F.col("marketplace_order_id").isNotNull())
+    keyed = F.col("marketplace_order_id").isNotNull()
+    current = state_before(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
     touched = changes.select(*KEY).distinct()
     subset = current.join(touched, KEY, "left_semi")
-    start = max(_max(base_state, "internal_id"), _max(deltas, "internal_id"))
+    start = max(_max(base_state, "internal_id"), _max(everything(ws, "order_state", ORDER_STATE), "internal_id"))
     updated = upsert_orders(subset, changes, start_id=start)
     written = write_batch(ws, "order_state", updated, batch_id)
-    erp_deltas = everything(ws, "erp_orders", ERP_ORDERS).where(F.col("batch_id") < batch_id)
-    erp_now = overlay(base_erp, erp_deltas, ["id"])
+    maybe_snapshot(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
+    erp_now = state_before(ws, "erp_orders", base_erp, ["id"], ERP_ORDERS, batch_id)
     drift = reconcile.detect_drift(written, erp_now)
     fixed = reconcile.apply_reconciliation(erp_now.join(drift.select(F.col("odoo_order_id").alias("id")), "id", "left_semi"), drift)
     write_batch(ws, "erp_orders", fixed, batch_id)
+    maybe_snapshot(ws, "erp_orders", base_erp, ["id"], ERP_ORDERS, batch_id)
 
 
 def start_order_state(spark: SparkSession, root: str, ws: Workspace, max_files: int | None = None, source_root: str | None = None):
@@ -108,8 +117,8 @@ def start_order_state(spark: SparkSession, root: str, ws: Workspace, max_files:
 
 
 def final_order_state(ws: Workspace, base_state: DataFrame) -> DataFrame:
-    deltas = everything(ws, "order_state", ORDER_STATE)
-    return overlay(base_state, deltas, KEY, F.col("marketplace_order_id").isNotNull())
+    """Order state after every batch written so far."""
+    return state_before(ws, "order_state", base_state, KEY, ORDER_STATE, 1 << 62, F.col("marketplace_order_id").isNotNull())
 
 
 def stream_order_state_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,12 +134,12 @@ def stream_order_state_job(spark: SparkSession, root: str) -> DataFrame:
 def outbox_batch(ws: Workspace, base_outbox: DataFrame, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
     """Fold one micro-batch of logged replies into outbox state and dead letters."""
     results = ob.classify_responses(batch)
-    deltas = everything(ws, "outbox_state", OUTBOX).where(F.col("batch_id") < batch_id)
-    current = overlay(base_outbox, deltas, ["id"])
+    current = state_before(ws, "outbox_state", base_outbox, ["id"], OUTBOX, batch_id)
     subset = current.join(results.select(F.col("outbox_id").alias("id")).distinct(), "id", "left_semi")
     applied = ob.apply_attempts(subset, results, as_of)
     write_batch(ws, "outbox_state", applied.state, batch_id)
     write_batch(ws, "failed_syncs", applied.dead_letters, batch_id)
+    maybe_snapshot(ws, "outbox_state", base_outbox, ["id"], OUTBOX, batch_id)
 
 
 def start_outbox_state(
@@ -148,7 +157,8 @@ def start_outbox_state(
 
 
 def final_outbox_state(ws: Workspace, base_outbox: DataFrame) -> DataFrame:
-    return overlay(base_outbox, everything(ws, "outbox_state", OUTBOX), ["id"])
+    """Outbox state after every batch written so far."""
+    return state_before(ws, "outbox_state", base_outbox, ["id"], OUTBOX, 1 << 62)
 
 
 def stream_outbox_state_job(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,57 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+SNAPSHOT_EVERY = 20
+
+
+def _snapshots(ws: Workspace, table: str) -> list[int]:
+    """Batch ids of the complete snapshots of ``table``, ascending."""
+    jvm = ws.spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(ws.path(f"{table}_snapshot"))
+    fs = folder.getFileSystem(ws.spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len("upto="):]))
+    return sorted(found)
+
+
+def state_before(
+    ws: Workspace, table: str, base: DataFrame, key: list[str], schema, batch_id: int, keyed: Column | None = None
+) -> DataFrame:
+    """State as of the end of batch ``batch_id - 1``.
+
+    Starts from the latest snapshot taken before ``batch_id`` (or the base table) and
+    overlays only the deltas written after it, so a long-running stream reads a bounded
+    number of delta folders per batch.
+    """
+    upto = [n for n in _snapshots(ws, table) if n < batch_id]
+    start = base
+    first = -1
+    if upto:
+        first = upto[-1]
+        start = ws.spark.read.parquet(ws.path(f"{table}_snapshot/upto={first}"))
+        start = start.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    deltas = everything(ws, table, schema).where((F.col(BATCH) > first) & (F.col(BATCH) < batch_id))
+    return overlay(start, deltas, key, keyed)
+
+
+def maybe_snapshot(
+    ws: Workspace, table: str, base: DataFrame, key: list[str], schema, batch_id: int,
+    keyed: Column | None = None, every: int | None = None,
+) -> None:
+    """After every ``every`` batches, write the full state as of ``batch_id``.
+
+    The snapshot depends only on deltas up to ``batch_id``, so a replayed batch writes
+    the same snapshot again.
+    """
+    every = every or SNAPSHOT_EVERY
+    if (batch_id + 1) % every:
+        return
+    state = state_before(ws, table, base, key, schema, batch_id + 1, keyed)
+    state.write.mode("overwrite").parquet(ws.path(f"{table}_snapshot/upto={batch_id}"))

@@ -43,17 +43,21 @@ def test_ingest_stream_equals_batch_across_restart(spark, data_dir):
     assert spark.read.parquet(ws.path("admissions")).select("batch_id").distinct().count() == 4
 
 
-def test_order_state_stream_equals_batch(spark, data_dir):
+def test_order_state_stream_equals_batch(spark, data_dir, monkeypatch):
     from orderflow.operators import normalize, orders
+    from orderflow.streaming import state as stream_state
+
+    monkeypatch.setattr(stream_state, "SNAPSHOT_EVERY", 2)
 
     root = os.path.join(data_dir, "odd")
     scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
     log = read_table(spark, root, "webhook_log")
     ws = Workspace(spark, f"{scratch}/ws", root)
-    _write_parts(log, "id", 3, scratch, "webhook_log", [1, 2, 3])
+    _write_parts(log, "id", 5, scratch, "webhook_log", [1, 2, 3, 4, 5])
     streams.start_order_state(spark, root, ws, max_files=1, source_root=f"{scratch}/input").awaitTermination()
     state = read_table(spark, root, "order_state")
     got = streams.final_order_state(ws, state)
+    assert stream_state._snapshots(ws, "order_state") == [1, 3]
     expected = orders.upsert_orders(state, normalize.order_changes(normalize.normalize_events(log)))
     cols = ["marketplace", "marketplace_order_id", "status", "odoo_order_id", "last_sync_at", "created_at", "updated_at"]
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
@@ -61,17 +65,20 @@ def test_order_state_stream_equals_batch(spark, data_dir):
     )
 
 
-def test_outbox_stream_equals_batch(spark, data_dir):
+def test_outbox_stream_equals_batch(spark, data_dir, monkeypatch):
     import datetime as dt
 
     from orderflow.operators import outbox as ob
+    from orderflow.streaming import state as stream_state
+
+    monkeypatch.setattr(stream_state, "SNAPSHOT_EVERY", 2)
 
     root = os.path.join(data_dir, "odd")
     scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
     responses = read_table(spark, root, "responses")
     ws = Workspace(spark, f"{scratch}/ws", root)
     as_of = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
-    _write_parts(responses, ["ts", "outbox_id", "seq"], 3, scratch, "responses", [1, 2, 3])
+    _write_parts(responses, ["ts", "outbox_id", "seq"], 5, scratch, "responses", [1, 2, 3, 4, 5])
     streams.start_outbox_state(spark, root, ws, as_of, max_files=1, source_root=f"{scratch}/input").awaitTermination()
     outbox = read_table(spark, root, "outbox")
     cols = ["id", "status", "attempts", "next_attempt_at", "error_log"]
