@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PANE_SECONDS = 60
-
 
 # ---------------------------------------------------------------- building blocks
 
@@ -257,25 +255,52 @@ def episodes(
     ``evaluations`` has ``keys``, ``ts`` and a boolean ``cond`` (NULL is false). A
     false evaluation, or a gap over ``max_gap_seconds``, ends a run. Returns ``keys,
     started_at, firing_at, ended_at``.
+
+    A series is cut into hourly buckets so that a long series spreads over many tasks.
+    Each evaluation finds its predecessor inside its bucket, or else as the last
+    evaluation of the latest earlier bucket; runs are numbered by counting run starts,
+    with per-bucket counts turned into offsets over a small per-bucket table. Runs are
+    then closed by aggregation, which Spark combines map-side.
     """
-    series = Window.partitionBy(*keys).orderBy("ts")
-    cond = F.coalesce(F.col("cond"), F.lit(False))
-    prev_ts, prev_cond = F.lag("ts").over(series), F.lag("_c").over(series)
+    bucket = ["_bucket", *keys]
+    rows = evaluations.select(
+        *keys, "ts", F.coalesce(F.col("cond"), F.lit(False)).alias("_c"), F.date_trunc("hour", "ts").alias("_bucket")
+    )
+    inside = Window.partitionBy(*bucket).orderBy("ts")
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    tails = rows.groupBy(*bucket).agg(
+        F.max_by("_c", "ts").alias("_last_c"), F.max("ts").alias("_last_ts")
+    ).select(
+        *bucket, F.lag("_last_c").over(across).alias("_carry_c"), F.lag("_last_ts").over(across).alias("_carry_ts")
+    )
+    local = rows.select(
+        *bucket, "ts", "_c", F.lag("_c").over(inside).alias("_pc"), F.lag("ts").over(inside).alias("_pts")
+    ).join(tails, bucket, "left")
+    prev_ts = F.coalesce(F.col("_pts"), F.col("_carry_ts"))
+    prev_c = F.when(F.col("_pts").isNull(), F.col("_carry_c")).otherwise(F.col("_pc"))
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(prev_ts)
-    starts = evaluations.withColumn("_c", cond).withColumn(
-        "_start", F.col("_c") & (prev_cond.isNull() | ~prev_cond | (gap > max_gap_seconds * 1_000_000))
+    starts = local.withColumn(
+        "_start", F.col("_c") & (prev_c.isNull() | ~prev_c | (gap > max_gap_seconds * 1_000_000))
+    ).select(*bucket, "ts", "_c", F.col("_start").cast("int").alias("_start"))
+    per_bucket = starts.groupBy(*bucket).agg(F.sum("_start").alias("_n")).select(
+        *bucket,
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    runs = starts.where("_c").withColumn(
-        "_run", F.sum(F.col("_start").cast("int")).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = (
+        starts.withColumn("_local", F.sum("_start").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(per_bucket, bucket)
+        .where("_c")
+        .withColumn("_run", F.col("_offset") + F.col("_local"))
     )
     hold = F.make_dt_interval(secs=F.lit(hold_seconds))
-    run_start = F.min("ts").over(Window.partitionBy(*keys, "_run"))
-    grouped = (
-        runs.withColumn("_fire", F.when(F.col("ts") >= run_start + hold, F.col("ts")))
+    begun = numbered.groupBy(*keys, "_run").agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
+    fired = (
+        numbered.join(begun, [*keys, "_run"])
+        .where(F.col("ts") >= F.col("started_at") + hold)
         .groupBy(*keys, "_run")
-        .agg(F.min("ts").alias("started_at"), F.min("_fire").alias("firing_at"), F.max("ts").alias("ended_at"))
+        .agg(F.min("ts").alias("firing_at"))
     )
-    return grouped.where(F.col("firing_at").isNotNull()).select(*keys, "started_at", "firing_at", "ended_at")
+    return begun.join(fired, [*keys, "_run"]).select(*keys, "started_at", "firing_at", "ended_at")
 
 
 ALERT_RULES = (

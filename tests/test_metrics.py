@@ -66,3 +66,30 @@ def test_increases_match_brute_force_across_buckets(spark, data_dir):
             expected[(metric, labels, ts)] = None if prev is None else (value if value < prev else value - prev)
             prev = value
     assert got == expected
+
+
+def test_episodes_match_brute_force_across_buckets(spark, data_dir):
+    from orderflow.sources.tables import read_table
+
+    samples = read_table(spark, f"{data_dir}/odd", "samples").where("metric = 'outbox_pending'")
+    threshold = float(samples.approxQuantile("value", [0.5], 0.0)[0])
+    evals = samples.select("labels", "ts", (samples.value > threshold).alias("cond")).dropDuplicates(["labels", "ts"])
+    got = {tuple(r) for r in metrics.episodes(evals, ["labels"], 30, 20).collect()}
+    expected = set()
+    by_series = {}
+    for r in evals.collect():
+        by_series.setdefault(r.labels, []).append((r.ts, bool(r.cond)))
+    for labels, points in by_series.items():
+        run = []
+        prev = None
+        for ts, cond in sorted(points) + [(None, False)]:
+            gap_ok = prev is not None and ts is not None and (ts - prev).total_seconds() <= 20
+            if cond and run and gap_ok:
+                run.append(ts)
+            else:
+                if run and (run[-1] - run[0]).total_seconds() >= 30:
+                    fire = min(t for t in run if (t - run[0]).total_seconds() >= 30)
+                    expected.add((labels, run[0], fire, run[-1]))
+                run = [ts] if cond else []
+            prev = ts
+    assert expected and got == expected
