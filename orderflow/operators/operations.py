@@ -113,7 +113,12 @@ def outbox_depth(outbox: DataFrame) -> DataFrame:
 
 
 def trace_orders(
-    orders: DataFrame, log: DataFrame, outbox: DataFrame, webhooks_per_order: int = 20
+    orders: DataFrame,
+    log: DataFrame,
+    outbox: DataFrame,
+    webhooks_per_order: int = 20,
+    outbox_key: str = "odoo_order_id",
+    webhook_key: str = "order",
 ) -> DataFrame:
     """A time-ordered timeline per order: webhooks, outbox rows and creation.
 
@@ -122,8 +127,25 @@ def trace_orders(
     shuffle, so an order with a huge share of all webhooks stays cheap). Outbox rows
     are matched on the ERP id as text. Equal timestamps keep the order bronze,
     outbox, silver. Returns ``internal_id, ts, layer, event, ref, in_dlq``.
+
+    ``outbox_key="internal_id"`` matches outbox rows on the internal id instead, and
+    ``webhook_key="event_id"`` matches webhooks whose event id equals the marketplace
+    order id in any source; both reproduce the older operator tool's lookups.
     """
-    keys = orders.select("internal_id", "marketplace", "marketplace_order_id", "odoo_order_id", "created_at")
+    keys = orders.select(
+        "internal_id", "marketplace", "marketplace_order_id", F.col(outbox_key).alias("odoo_order_id"), "created_at"
+    )
+    if webhook_key == "event_id":
+        events = log.select("id", F.col("event_id").alias("marketplace_order_id"), "received_at")
+        keys_for_events = keys.select("internal_id", "marketplace_order_id")
+        newest = Window.partitionBy("marketplace_order_id").orderBy(F.col("received_at").desc(), F.col("id").desc())
+        bronze = (
+            events.join(keys_for_events.select("marketplace_order_id"), "marketplace_order_id", "left_semi")
+            .withColumn("_n", F.row_number().over(newest))
+            .where(F.col("_n") <= webhooks_per_order)
+            .join(keys_for_events, "marketplace_order_id")
+        )
+        return _timeline(bronze, keys, outbox)
     events = normalize_events(log).where(F.col("reason").isNull()).select(
         "id", "marketplace", "marketplace_order_id", "received_at"
     )
@@ -135,7 +157,13 @@ def trace_orders(
         .withColumn("_n", F.row_number().over(newest))
         .where(F.col("_n") <= webhooks_per_order)
         .join(keys, ["marketplace", "marketplace_order_id"])
-        .select(
+    )
+    return _timeline(bronze, keys, outbox)
+
+
+def _timeline(matched_webhooks: DataFrame, keys: DataFrame, outbox: DataFrame) -> DataFrame:
+    bronze = (
+        matched_webhooks.select(
             "internal_id",
             F.col("received_at").alias("ts"),
             F.lit("bronze").alias("layer"),
@@ -219,18 +247,23 @@ def replay_dlq(outbox: DataFrame, requests: DataFrame, as_of: dt.datetime | str)
 
 
 def retry_failed_sync(
-    outbox: DataFrame, order_state: DataFrame, requests: DataFrame, as_of: dt.datetime | str
+    outbox: DataFrame,
+    order_state: DataFrame,
+    requests: DataFrame,
+    as_of: dt.datetime | str,
+    outbox_key: str = "odoo_order_id",
 ) -> tuple[DataFrame, DataFrame]:
     """Reset the ``dlq`` and ``pending`` rows of the requested orders.
 
-    Orders are found as in ``lookup_orders`` and matched to outbox rows by ERP id.
-    Returns ``(results, new_outbox)`` where results are ``requested, found,
+    Orders are found as in ``lookup_orders`` and matched to outbox rows by ERP id
+    (``outbox_key="internal_id"`` matches on the internal id, as the older operator
+    tool did). Returns ``(results, new_outbox)`` where results are ``requested, found,
     entries_reset``. No outbox row is created.
     """
     found = lookup_orders(order_state, requests).select(
         "requested",
         F.col("internal_id").isNotNull().alias("found"),
-        F.col("odoo_order_id").cast("string").alias("aggregate_id"),
+        F.col(outbox_key).cast("string").alias("aggregate_id"),
     )
     open_rows = outbox.where(F.col("status").isin("dlq", "pending")).select("id", "aggregate_id")
     matched = found.where(F.col("aggregate_id").isNotNull()).join(open_rows, "aggregate_id")

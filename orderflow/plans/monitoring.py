@@ -14,6 +14,13 @@ from orderflow.sources.tables import read_table
 
 AS_OF = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
 
+# Latency panels: name prefix, histogram metric, grouping label, quantiles shown.
+QUANTILE_PANELS = (
+    ("latency_", "order_sync_duration_seconds_bucket", "target_adapter", (0.5, 0.95, 0.99)),
+    ("http_client_latency_", "http_client_duration_milliseconds_bucket", "http_host", (0.5, 0.95)),
+    ("http_server_latency_", "http_server_duration_milliseconds_bucket", "http_route", (0.95,)),
+)
+
 
 def _verdicts(spark: SparkSession, root: str) -> DataFrame:
     return admission.classify_deliveries(
@@ -112,8 +119,9 @@ def ops_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     """Every panel of the operations dashboard in one long table.
 
     Returns ``panel, window_start, labels, value``: webhook rates from the deliveries,
-    outcome rates, error ratio and latency quantiles from the samples, the gauges, and
-    the live outbox depth from the outbox table.
+    outcome rates, error ratio and latency quantiles (push duration per target, outbound
+    HTTP per host, inbound HTTP per route) from the samples, the gauges, and the live
+    outbox depth from the outbox table.
     """
     apply_required_conf(spark)
     samples = read_table(spark, root, "samples")
@@ -132,17 +140,21 @@ def ops_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     ratio = metrics.sync_error_ratio(samples).select(
         F.lit("sync_error_ratio").alias("panel"), "window_start", F.lit("{}").alias("labels"), F.col("ratio").alias("value")
     )
-    quantiles = metrics.histogram_quantiles(samples)
-    qs = quantiles.select(
-        "window_start",
-        "target_adapter",
-        F.explode(F.array(*[F.struct(F.lit(p).alias("q"), F.col(p).alias("v")) for p in ("p50", "p95", "p99")])).alias("x"),
-    ).select(
-        F.concat(F.lit("latency_"), F.col("x.q")).alias("panel"),
-        "window_start",
-        F.to_json(F.struct("target_adapter")).alias("labels"),
-        F.col("x.v").alias("value"),
-    )
+    qs = None
+    for prefix, metric, by, wanted in QUANTILE_PANELS:
+        table = metrics.histogram_quantiles(samples, qs=wanted, metric=metric, by=by)
+        names = [f"p{int(round(q * 100))}" for q in wanted]
+        panel = table.select(
+            "window_start",
+            by,
+            F.explode(F.array(*[F.struct(F.lit(n).alias("q"), F.col(n).alias("v")) for n in names])).alias("x"),
+        ).select(
+            F.concat(F.lit(prefix), F.col("x.q")).alias("panel"),
+            "window_start",
+            F.to_json(F.struct(by)).alias("labels"),
+            F.col("x.v").alias("value"),
+        )
+        qs = panel if qs is None else qs.unionByName(panel)
     gauges = metrics.gauge_status(samples).select(
         F.concat(F.lit("gauge_"), F.col("panel")).alias("panel"),
         F.lit(None).cast("timestamp").alias("window_start"),

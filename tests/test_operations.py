@@ -70,3 +70,19 @@ def test_lookback_forms():
     for bad in ("bad", "7w", "h", ""):
         with pytest.raises(ValueError):
             parse_lookback(bad)
+
+
+def test_internal_id_key_mode_reproduces_older_lookups(spark):
+    from orderflow.sources.schemas import WEBHOOK_LOG
+
+    state = spark.createDataFrame([order(1, 42, "paris", "PO-9", "cancelled"), order(2, None, "paris", "PO-8", "cancelled")], ORDER_STATE)
+    outbox = spark.createDataFrame([box(10, "1", "dlq"), box(11, "42", "dlq"), box(12, "2", "dlq")], OUTBOX)
+    req = spark.createDataFrame([("1",)], "requested string")
+    res, new = ops.retry_failed_sync(outbox, state, req, T0, outbox_key="internal_id")
+    assert [(r.found, r.entries_reset) for r in res.collect()] == [(True, 1)]
+    assert {r.id: r.status for r in new.collect()} == {10: "pending", 11: "dlq", 12: "dlq"}
+    log = spark.createDataFrame([(5, "PO-8", "paris", T0, '{"order_id": "PO-8", "status": "x"}', "{}")], WEBHOOK_LOG)
+    timeline = ops.trace_orders(state.where("internal_id = 2"), log, outbox, outbox_key="internal_id", webhook_key="event_id")
+    rows = timeline.collect()
+    assert [r.layer for r in rows] == ["bronze", "outbox", "silver"]
+    assert [r.in_dlq for r in rows] == [False, True, False]
