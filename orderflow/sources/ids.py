@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import materialize
+
 
 def max_id(df: DataFrame, column: str) -> int:
     """Largest existing id, or 0 for an empty table (one scalar aggregate)."""
@@ -24,15 +26,14 @@ def assign_ids(df: DataFrame, order_by: list[str | Column], start: int, id_col:
     """Add ``id_col`` = ``start`` + 1-based rank of each row in ``order_by`` order.
 
     The key in ``order_by`` should be unique so the numbering is deterministic. The
-    numbered rows are checkpointed so that every later read sees the same numbers, even
-    after a lost executor forces recomputation.
+    partition and position of every row are written out once, so every later read sees
+    the same numbers, even after a lost executor forces recomputation.
     """
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_part.select(

@@ -70,9 +70,13 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a parsed intermediate feeds filters and several consumers: without the
     cut, the optimizer pushes filters through the parsing projections and inlines every
     nested JSON expression into them, which grows the plan far faster than the data.
-    The copy is a reliable checkpoint, so a lost executor does not force a re-parse.
+    The copy is a Parquet table in the shared folder, written by one job (an RDD
+    checkpoint of an unpersisted plan would compute it twice), so a lost executor
+    does not force a re-parse and later reads prune columns.
     """
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/orderflow/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
