@@ -41,3 +41,8 @@ def apply_reconciliation(erp_orders: DataFrame, drift: DataFrame) -> DataFrame:
         "partner_name",
         F.when(F.col("_fix"), F.lit(DELIVERED_MARKER)).otherwise(F.col("note")).alias("note"),
     )
+
+
+def note_updates(drift: DataFrame) -> DataFrame:
+    """``id, note`` rows that set the marker on drifted ERP orders, for a keyed update."""
+    return drift.select(F.col("odoo_order_id").alias("id"), F.lit(DELIVERED_MARKER).alias("note")).dropDuplicates(["id"])

@@ -126,7 +126,8 @@ def process_events(ws: Workspace, log_rows: DataFrame, state: DataFrame, erp_ord
     """The subscriber step over a set of logged events.
 
     Normalizes the events, writes poison rows, upserts order state into a new
-    location, corrects the ERP note of orders now delivered, and counts upserts per
+    location, writes the corrected ERP notes of orders now delivered (only the changed
+    rows, ``id, note``, so a large ERP table is not rewritten), and counts upserts per
     marketplace. Returns the new order state.
     """
     events = ws.overwrite(normalize.normalize_events(log_rows), "_normalized")
@@ -136,7 +137,7 @@ def process_events(ws: Workspace, log_rows: DataFrame, state: DataFrame, erp_ord
     touched = changes.select("marketplace", "marketplace_order_id").distinct()
     delivered = new_state.join(touched, ["marketplace", "marketplace_order_id"], "left_semi")
     drift = reconcile.detect_drift(delivered, erp_orders)
-    ws.overwrite(reconcile.apply_reconciliation(erp_orders, drift), "erp_orders")
+    ws.overwrite(reconcile.note_updates(drift), "erp_note_updates")
     ws.overwrite(orders.upsert_counts(changes), "upsert_counts")
     return new_state
 

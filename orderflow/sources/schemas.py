@@ -7,7 +7,6 @@ NOT NULL constraints are checked as data (see ``operators.quality``).
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     BooleanType,
     DateType,
@@ -72,10 +71,6 @@ AUDIT_LOG = _schema(
     "result_status string, error_message string, latency_ms bigint"
 )
 
-ORDER_DOCUMENT_ITEMS = ArrayType(
-    StructType([StructField("sku", StringType(), True), StructField("qty", LongType(), True)])
-)
-
 TABLES: dict[str, StructType] = {
     "deliveries": DELIVERIES,
     "webhook_log": WEBHOOK_LOG,
