@@ -272,4 +272,60 @@ QUERIES: dict[str, str] = {
         best AS (SELECT requested, min(internal_id) AS internal_id FROM hit GROUP BY requested)
         SELECT req.requested, o.internal_id, o.marketplace, o.marketplace_order_id, o.status, o.last_sync_at
           FROM req LEFT JOIN best USING (requested) LEFT JOIN order_state o ON o.internal_id = best.internal_id""",
+    "enqueue_outbox": """
+        WITH conf AS (SELECT id, partner_name FROM erp_orders WHERE state IN ('sale', 'done')),
+        l AS (SELECT DISTINCT order_id, position, product_id, product_uom_qty FROM erp_lines
+               WHERE product_id IS NOT NULL AND order_id IN (SELECT id FROM conf)),
+        li AS (SELECT l.order_id, l.position,
+                      CASE WHEN p.default_code IS NOT NULL AND p.default_code <> '' THEN p.default_code
+                           ELSE 'PID-' || CAST(l.product_id AS VARCHAR) END AS sku,
+                      CAST(trunc(l.product_uom_qty) AS BIGINT) AS qty
+                 FROM l LEFT JOIN erp_products p ON p.id = l.product_id),
+        docs AS (SELECT c.id AS odoo_order_id, coalesce(c.partner_name, 'unknown') AS buyer,
+                        list({'sku': sku, 'qty': qty} ORDER BY position, sku, qty) AS items,
+                        'odoo-' || CAST(c.id AS VARCHAR) AS external_ref, bool_and(qty >= 1) AS valid
+                   FROM conf c JOIN li ON li.order_id = c.id GROUP BY c.id, c.partner_name),
+        pairs AS (SELECT *, 'paris' AS target_adapter, 0 AS i FROM docs WHERE valid
+                  UNION ALL SELECT *, 'mercadolibre', 1 FROM docs WHERE valid),
+        fresh AS (SELECT * FROM pairs p WHERE NOT EXISTS (
+                    SELECT 1 FROM outbox o
+                     WHERE o.aggregate_id = CAST(p.odoo_order_id AS VARCHAR) AND o.target_adapter = p.target_adapter))
+        SELECT (SELECT coalesce(max(id), 0) FROM outbox) + row_number() OVER (ORDER BY odoo_order_id, i) AS id,
+               'order' AS aggregate_type, CAST(odoo_order_id AS VARCHAR) AS aggregate_id, target_adapter,
+               'pending' AS status, CAST(0 AS BIGINT) AS attempts,
+               TIMESTAMPTZ '2024-04-02 00:00:00+00' AS next_attempt_at,
+               CAST(to_json({'odoo_order_id': odoo_order_id, 'buyer': buyer, 'items': items,
+                             'external_ref': external_ref}) AS VARCHAR) AS payload
+          FROM fresh""",
+    "replay_dlq": """
+        WITH req AS (
+          SELECT DISTINCT json_extract_string(params, '$.outbox_id') AS requested FROM calls
+           WHERE regexp_replace(tool, '^_+', '') = 'replay_dlq_message'
+             AND json_extract_string(params, '$.outbox_id') IS NOT NULL),
+        p AS (SELECT requested,
+                     CASE WHEN regexp_full_match(trim(requested), '[+-]?[0-9]+(_[0-9]+)*')
+                          THEN TRY_CAST(replace(trim(requested), '_', '') AS BIGINT) END AS oid
+                FROM req)
+        SELECT requested,
+               CASE WHEN oid IS NULL THEN 'invalid' WHEN o.id IS NULL THEN 'not_found'
+                    WHEN o.status <> 'dlq' THEN 'wrong_status' ELSE 'replayed' END AS result
+          FROM p LEFT JOIN outbox o ON o.id = p.oid""",
+    "retry_failed_sync": """
+        WITH req AS (
+          SELECT DISTINCT json_extract_string(params, '$.order_id') AS requested FROM calls
+           WHERE regexp_replace(tool, '^_+', '') = 'retry_failed_sync'
+             AND json_extract_string(params, '$.order_id') IS NOT NULL),
+        hit AS (
+          SELECT requested, o.internal_id FROM req JOIN order_state o
+              ON regexp_full_match(requested, '[0-9]+') AND o.internal_id = TRY_CAST(requested AS BIGINT)
+          UNION ALL
+          SELECT requested, o.internal_id FROM req JOIN order_state o
+              ON NOT regexp_full_match(requested, '[0-9]+') AND o.marketplace_order_id = requested),
+        best AS (SELECT requested, min(internal_id) AS iid FROM hit GROUP BY requested),
+        f AS (SELECT req.requested, best.iid IS NOT NULL AS found, CAST(o.odoo_order_id AS VARCHAR) AS agg
+                FROM req LEFT JOIN best USING (requested) LEFT JOIN order_state o ON o.internal_id = best.iid)
+        SELECT requested, found,
+               CAST((SELECT count(*) FROM outbox x WHERE x.status IN ('dlq', 'pending') AND x.aggregate_id = f.agg)
+                    AS BIGINT) AS entries_reset
+          FROM f""",
 }
