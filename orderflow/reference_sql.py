@@ -328,4 +328,16 @@ QUERIES: dict[str, str] = {
                CAST((SELECT count(*) FROM outbox x WHERE x.status IN ('dlq', 'pending') AND x.aggregate_id = f.agg)
                     AS BIGINT) AS entries_reset
           FROM f""",
+    "audit_records": """
+        SELECT ts,
+               CASE WHEN api_token IS NULL OR api_token = '' THEN 'token:anonymous'
+                    ELSE 'token:' || substr(sha256(api_token), 1, 16) END AS user_id,
+               regexp_replace(tool, '^_+', '') AS tool_name,
+               CAST(json_remove(params, '$.api_token') AS VARCHAR) AS params_json,
+               scope AS scope_used,
+               CASE WHEN error_class = 'PermissionError' THEN 'denied'
+                    WHEN error_class IS NOT NULL THEN 'error' ELSE 'ok' END AS result_status,
+               error_message,
+               CAST(trunc(elapsed_seconds * 1000) AS BIGINT) AS latency_ms
+          FROM calls""",
 }
