@@ -248,13 +248,15 @@ def gauge_status(samples: DataFrame) -> DataFrame:
 
 
 def episodes(
-    evaluations: DataFrame, keys: list[str], hold_seconds: int, max_gap_seconds: int
+    evaluations: DataFrame, keys: list[str], hold_seconds: int | str, max_gap_seconds: int | str
 ) -> DataFrame:
     """Runs of consecutive true evaluations that last at least the hold.
 
     ``evaluations`` has ``keys``, ``ts`` and a boolean ``cond`` (NULL is false). A
     false evaluation, or a gap over ``max_gap_seconds``, ends a run. Returns ``keys,
-    started_at, firing_at, ended_at``.
+    started_at, firing_at, ended_at``. The hold and the gap are numbers of seconds, or
+    names of columns that carry them per row (constant within a series), so several
+    rules can be evaluated in one pass.
 
     A series is cut into hourly buckets so that a long series spreads over many tasks.
     Each evaluation finds its predecessor inside its bucket, or else as the last
@@ -263,8 +265,15 @@ def episodes(
     then closed by aggregation, which Spark combines map-side.
     """
     bucket = ["_bucket", *keys]
+    hold_col = F.col(hold_seconds) if isinstance(hold_seconds, str) else F.lit(hold_seconds)
+    gap_col = F.col(max_gap_seconds) if isinstance(max_gap_seconds, str) else F.lit(max_gap_seconds)
     rows = evaluations.select(
-        *keys, "ts", F.coalesce(F.col("cond"), F.lit(False)).alias("_c"), F.date_trunc("hour", "ts").alias("_bucket")
+        *keys,
+        "ts",
+        F.coalesce(F.col("cond"), F.lit(False)).alias("_c"),
+        F.date_trunc("hour", "ts").alias("_bucket"),
+        hold_col.cast("long").alias("_hold"),
+        gap_col.cast("long").alias("_gap"),
     )
     inside = Window.partitionBy(*bucket).orderBy("ts")
     across = Window.partitionBy(*keys).orderBy("_bucket")
@@ -274,14 +283,14 @@ def episodes(
         *bucket, F.lag("_last_c").over(across).alias("_carry_c"), F.lag("_last_ts").over(across).alias("_carry_ts")
     )
     local = rows.select(
-        *bucket, "ts", "_c", F.lag("_c").over(inside).alias("_pc"), F.lag("ts").over(inside).alias("_pts")
+        *bucket, "ts", "_c", "_hold", "_gap", F.lag("_c").over(inside).alias("_pc"), F.lag("ts").over(inside).alias("_pts")
     ).join(tails, bucket, "left")
     prev_ts = F.coalesce(F.col("_pts"), F.col("_carry_ts"))
     prev_c = F.when(F.col("_pts").isNull(), F.col("_carry_c")).otherwise(F.col("_pc"))
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(prev_ts)
     starts = local.withColumn(
-        "_start", F.col("_c") & (prev_c.isNull() | ~prev_c | (gap > max_gap_seconds * 1_000_000))
-    ).select(*bucket, "ts", "_c", F.col("_start").cast("int").alias("_start"))
+        "_start", F.col("_c") & (prev_c.isNull() | ~prev_c | (gap > F.col("_gap") * 1_000_000))
+    ).select(*bucket, "ts", "_c", "_hold", F.col("_start").cast("int").alias("_start"))
     per_bucket = starts.groupBy(*bucket).agg(F.sum("_start").alias("_n")).select(
         *bucket,
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
@@ -292,11 +301,10 @@ def episodes(
         .where("_c")
         .withColumn("_run", F.col("_offset") + F.col("_local"))
     )
-    hold = F.make_dt_interval(secs=F.lit(hold_seconds))
     begun = numbered.groupBy(*keys, "_run").agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
     fired = (
         numbered.join(begun, [*keys, "_run"])
-        .where(F.col("ts") >= F.col("started_at") + hold)
+        .where(F.unix_micros(F.col("ts")) >= F.unix_micros(F.col("started_at")) + F.col("_hold") * 1_000_000)
         .groupBy(*keys, "_run")
         .agg(F.min("ts").alias("firing_at"))
     )
@@ -310,20 +318,32 @@ ALERT_RULES = (
 
 
 def sustained_alerts(samples: DataFrame) -> DataFrame:
-    """Alert episodes for DLQ depth, outbox backlog (per series) and the sync error ratio."""
-    out = None
+    """Alert episodes for DLQ depth, outbox backlog (per series) and the sync error ratio.
+
+    All rules are evaluated in one pass: every evaluation carries its rule, hold and
+    allowed gap, and runs are found per rule and series together.
+    """
+    rules = None
     for alert, metric, threshold, hold, severity in ALERT_RULES:
         evals = samples.where(F.col("metric") == metric).select(
-            "labels", "ts", (F.col("value") > threshold).alias("cond")
-        ).dropDuplicates(["labels", "ts"])
-        found = episodes(evals, ["labels"], hold, 20).select(
-            F.lit(alert).alias("alert"), F.lit(severity).alias("severity"), "labels", "started_at", "firing_at", "ended_at"
+            F.lit(alert).alias("alert"),
+            F.lit(severity).alias("severity"),
+            "labels",
+            "ts",
+            (F.col("value") > threshold).alias("cond"),
+            F.lit(hold).alias("hold"),
+            F.lit(20).alias("gap"),
         )
-        out = found if out is None else out.unionByName(found)
+        rules = evals if rules is None else rules.unionByName(evals)
     ratio = sync_error_ratio(samples).select(
-        F.lit("{}").alias("labels"), F.col("window_start").alias("ts"), (F.col("ratio") > 0.05).alias("cond")
-    )
-    found = episodes(ratio, ["labels"], 300, 60).select(
-        F.lit("SyncErrorRateHigh").alias("alert"), F.lit("critical").alias("severity"), "labels", "started_at", "firing_at", "ended_at"
+        F.lit("SyncErrorRateHigh").alias("alert"),
+        F.lit("critical").alias("severity"),
+        F.lit("{}").alias("labels"),
+        F.col("window_start").alias("ts"),
+        (F.col("ratio") > 0.05).alias("cond"),
+        F.lit(300).alias("hold"),
+        F.lit(60).alias("gap"),
     )
-    return out.unionByName(found)
+    evaluations = rules.unionByName(ratio).dropDuplicates(["alert", "labels", "ts"])
+    found = episodes(evaluations, ["alert", "severity", "labels"], "hold", "gap")
+    return found.select("alert", "severity", "labels", "started_at", "firing_at", "ended_at")
