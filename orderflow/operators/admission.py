@@ -110,11 +110,13 @@ def classify_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     """
     judged = materialize(judge(deliveries))
     accepted = judged.where(F.col("valid") & F.col("event_id").isNotNull())
-    first_seen = (
-        accepted.groupBy("source", "event_id")
-        .agg(F.min("seq").alias("first_seq"))
-        .join(log.select("source", "event_id"), ["source", "event_id"], "left_anti")
-        .select(F.col("first_seq").alias("seq"), F.lit(True).alias("is_new"))
+    keys = accepted.groupBy("source", "event_id").agg(F.min("seq").alias("first_seq"))
+    # Semi-join reduction: the log side is filtered by the batch's keys first (the keys,
+    # small for a micro-batch, can be broadcast), so the anti-join never needs the
+    # whole log shuffled.
+    logged = log.select("source", "event_id").join(keys.select("source", "event_id"), ["source", "event_id"], "left_semi")
+    first_seen = keys.join(logged, ["source", "event_id"], "left_anti").select(
+        F.col("first_seq").alias("seq"), F.lit(True).alias("is_new")
     )
     outcome = (
         F.when(~F.col("valid"), OUTCOME_INVALID)
