@@ -92,14 +92,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Workspace:
     """A folder of tables a job writes to, with reads that fall back to an input root.
 
-    ``read`` of a table returns the input snapshot (if any) together with every part this
-    workspace appended, which is how appends to exported bronze tables are seen.
+    Shared tables (the log, bronze) are only ever appended to, at ``<root>/<name>``.
+    ``read`` of such a table returns the input snapshot (if any) together with every
+    appended part. Everything a run replaces (its results, new state, staged and
+    published models) lives under its own folder ``<root>/runs/<run id>``, so an
+    overwrite can only ever replace files this run made.
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self.run_id = uuid.uuid4().hex[:12]
         self._written: set[str] = set()
 
     @classmethod
@@ -109,8 +113,13 @@ class Workspace:
         return cls(spark, root, inputs)
 
     def path(self, name: str) -> str:
+        """Location of a shared (append-only) table."""
         return f"{self.root}/{name}"
 
+    def run_path(self, name: str) -> str:
+        """Location of a table this run writes and may replace."""
+        return f"{self.root}/runs/{self.run_id}/{name}"
+
     def exists(self, name: str) -> bool:
         return _has_data(self.spark, self.path(name))
 
@@ -132,8 +141,8 @@ class Workspace:
         return df
 
     def read_written(self, name: str) -> DataFrame:
-        """A table written by this workspace, with the schema it was written with."""
-        return self.spark.read.parquet(self.path(name))
+        """A table this run wrote, with the schema it was written with."""
+        return self.spark.read.parquet(self.run_path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Append ``df`` to table ``name`` and return the number of rows written.
@@ -153,20 +162,20 @@ class Workspace:
         return int(observation.get["rows"])
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the written table."""
+        """Write ``df`` as this run's table ``name`` and return the written table."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.run_path(name))
         self._written.add(name)
         return self.read_written(name).select(*df.columns)
 
     def promote(self, staged: str, name: str) -> DataFrame:
-        """Replace table ``name`` with the staged table (a folder rename) and return it."""
+        """Publish this run's staged table as ``name`` (a folder rename) and return it."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        src = jvm.org.apache.hadoop.fs.Path(self.path(staged))
-        dst = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        src = jvm.org.apache.hadoop.fs.Path(self.run_path(staged))
+        dst = jvm.org.apache.hadoop.fs.Path(self.run_path(name))
         fs = src.getFileSystem(conf)
         if fs.exists(dst):
             if name not in self._written:

@@ -4,7 +4,8 @@ Parquet tables have no ``MERGE``, so each micro-batch writes only the rows it ch
 to ``<table>/batch_id=<n>`` and never touches earlier batches. The current state is
 the base snapshot overlaid by the latest delta of each key. A batch reads only deltas
 of *earlier* batches and overwrites its own folder, so replaying a batch after a
-failure writes the same result again: no loss, no double count.
+failure writes the same result again: no loss, no double count. The only folders a
+stream ever replaces are the ones its own earlier attempt at that batch wrote.
 """
 
 from __future__ import annotations
