@@ -305,8 +305,10 @@ def apply_attempts(
     )
     a0 = F.col("attempts")
     k = F.greatest(F.lit(max_attempts) - a0, F.lit(1))
-    before = F.filter(F.coalesce("fails", F.array().cast(f"array<struct<seq:bigint,ts:timestamp,error:string,duration_seconds:double>>")),
-                      lambda x: F.col("ok_seq").isNull() | (x["seq"] < F.col("ok_seq")))
+    no_fails = F.array().cast("array<struct<seq:bigint,ts:timestamp,error:string,duration_seconds:double>>")
+    before = F.filter(
+        F.coalesce("fails", no_fails), lambda x: F.col("ok_seq").isNull() | (x["seq"] < F.col("ok_seq"))
+    )
     staged = joined.withColumn("_before", before).withColumn("_m", F.size("_before")).withColumn("_k", k)
 
     def retry_at(index: Column, n: Column) -> Column:
@@ -316,10 +318,11 @@ def apply_attempts(
     m, kk = F.col("_m"), F.col("_k")
     to_dlq = m >= kk
     done = ~to_dlq & F.col("ok_seq").isNotNull()
+    # Failures applied, and how many of them scheduled a retry (the one reaching the
+    # limit does not). The last retry sets next_attempt_at; with none it is unchanged.
     applied_fails = F.when(to_dlq, kk).otherwise(m)
-    last_retry_next = F.when(applied_fails - F.when(to_dlq, 1).otherwise(0) >= 1,
-                             retry_at(applied_fails - F.when(to_dlq, 1).otherwise(0),
-                                      a0 + applied_fails - F.when(to_dlq, 1).otherwise(0))).otherwise(F.col("next_attempt_at"))
+    retries = applied_fails - F.when(to_dlq, 1).otherwise(0)
+    last_retry_next = F.when(retries >= 1, retry_at(retries, a0 + retries)).otherwise(F.col("next_attempt_at"))
     changed = staged.select(
         "id",
         F.when(to_dlq, "dlq").when(done, "done").otherwise("pending").alias("new_status"),
