@@ -98,7 +98,7 @@ def judge(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def classify_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+def classify_deliveries(deliveries: DataFrame, log: DataFrame, reduce_log: bool = False) -> DataFrame:
     """Verdict for every delivery against the log and earlier deliveries.
 
     Returns ``seq, source, received_at, event_id, valid, outcome, status_code``.
@@ -107,14 +107,18 @@ def classify_deliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     key redelivered millions of times costs one row per task), then a join on the
     unique ``seq`` rather than on the possibly hot key. The per-delivery judgement is
     materialized once, since both the aggregate and the final join read it.
+
+    ``reduce_log`` suits micro-batches that are small next to the log: the log is first
+    narrowed to the batch's keys with a semi-join whose small side can be broadcast,
+    so the anti-join never shuffles the whole log. For whole tables the direct
+    anti-join is cheaper.
     """
     judged = materialize(judge(deliveries))
     accepted = judged.where(F.col("valid") & F.col("event_id").isNotNull())
     keys = accepted.groupBy("source", "event_id").agg(F.min("seq").alias("first_seq"))
-    # Semi-join reduction: the log side is filtered by the batch's keys first (the keys,
-    # small for a micro-batch, can be broadcast), so the anti-join never needs the
-    # whole log shuffled.
-    logged = log.select("source", "event_id").join(keys.select("source", "event_id"), ["source", "event_id"], "left_semi")
+    logged = log.select("source", "event_id")
+    if reduce_log:
+        logged = logged.join(keys.select("source", "event_id"), ["source", "event_id"], "left_semi")
     first_seen = keys.join(logged, ["source", "event_id"], "left_anti").select(
         F.col("first_seq").alias("seq"), F.lit(True).alias("is_new")
     )

@@ -45,7 +45,7 @@ def _max(df: DataFrame, column: str) -> int:
 def admit_batch(ws: Workspace, base_log: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Admit one micro-batch of deliveries against the log as of earlier batches."""
     log = base_log.unionByName(earlier(ws, "log", batch_id, WEBHOOK_LOG))
-    verdicts = admission.classify_deliveries(batch, log.select("source", "event_id"))
+    verdicts = admission.classify_deliveries(batch, log.select("source", "event_id"), reduce_log=True)
     verdicts = write_batch(ws, "_verdicts", verdicts, batch_id)
     fresh = verdicts.where(F.col("outcome") == admission.OUTCOME_NEW).select("seq", "event_id")
     bodies = batch.select("seq", "source", "received_at", F.col("body").cast("string").alias("raw_body"), "headers")
