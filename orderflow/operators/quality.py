@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.config import MARKETPLACE_NAMES, ORDER_STATUSES
@@ -141,6 +143,24 @@ def check_model(model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]],
     return rows, int(counts["_rows"])
 
 
+def stage_checked(ws: Workspace, model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]], int, DataFrame]:
+    """Write a model to this run's staging folder and check its contract while writing.
+
+    The row count and the NULL counts of the required columns are observed during the
+    write itself, so checking costs no extra pass over the data.
+    """
+    _, required = MODEL_CONTRACTS[model]
+    present = [c for c in required if c in df.columns]
+    observation = Observation(f"contract-{model}-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(
+        observation, F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in present]
+    )
+    staged = ws.overwrite(observed, "_staging/" + model)
+    counts = observation.get
+    violations = _schema_violations(model, staged) + [(model, c, "null") for c in present if counts[c] > 0]
+    return violations, int(counts["_rows"]), staged
+
+
 def contract_violations(model: str, df: DataFrame) -> list[tuple[str, str, str]]:
     """Violations of one model's contract: names and types, then NOT NULL (one pass)."""
     return check_model(model, df)[0]
@@ -168,8 +188,7 @@ def refresh_marts(ws: Workspace, as_of: dt.datetime | str) -> DataFrame:
     published: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        staged = ws.overwrite(df, "_staging/" + name)
-        violations, count = check_model(name, staged)
+        violations, count, staged = stage_checked(ws, name, df)
         if violations:
             results.append((name, None))
             return staged
