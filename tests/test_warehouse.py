@@ -71,3 +71,33 @@ def test_gold_edge_cases(spark):
     empty = spark.createDataFrame([], RAW_ORDERS)
     assert gold.sla_by_marketplace(silver.orders_normalized(empty), exact=True).count() == 0
     assert gold.dlq_root_causes(silver.orders_normalized(empty), AS_OF).count() == 0
+
+
+def test_planted_violations_are_found_and_block_publishing(spark):
+    from orderflow.operators import silver
+
+    # Made-up bronze rows, each planting one violation.
+    orders = [
+        (1, 1, "paris", "a", "delivered", at(0), at(1), at(1), at(2)),
+        (2, 2, None, "b", "pending", None, at(0), at(0), at(1)),
+        (3, 3, "paris", "c", "paid", None, at(0), at(0), at(1)),
+    ]
+    hooks = [
+        (7, "e1", "paris", at(0), "{}", "{}", at(0)),
+        (7, "e2", "paris", at(0), "{}", "{}", at(0)),
+        (8, None, "shopify", at(0), None, None, at(0)),
+    ]
+    ws = _workspace(spark, {"raw_orders": (orders, RAW_ORDERS), "raw_webhooks": (hooks, RAW_WEBHOOKS)})
+    raw_orders, raw_webhooks = ws.read("raw_orders"), ws.read("raw_webhooks")
+    assert {(r.table, r.column) for r in quality.bronze_not_null(raw_webhooks, raw_orders).collect()} == {
+        ("raw_webhooks", "event_id"), ("raw_orders", "marketplace")
+    }
+    sla = gold.sla_by_marketplace(silver.orders_normalized(raw_orders), exact=True)
+    assert [(r.table, r.value) for r in quality.unique_keys(raw_webhooks.select("id"), sla).collect()] == [("raw_webhooks", "7")]
+    bad = {(r.table, r.column, r.value) for r in quality.accepted_values(raw_orders, raw_webhooks, silver.orders_normalized(raw_orders)).collect()}
+    assert bad == {("raw_orders", "status", "paid"), ("raw_webhooks", "source", "shopify"), ("orders_normalized", "status", "paid")}
+    assert [r.key for r in quality.non_negative(sla, gold.daily_throughput(silver.events_normalized(raw_webhooks), silver.orders_normalized(raw_orders))).collect()] == ["paris"]
+    report = {r.table: r.rows for r in quality.refresh_marts(ws, AS_OF).collect()}
+    assert report["orders_normalized"] is None and report["events_normalized"] is None
+    violations = {(r.model, r.column, r.kind) for r in quality.check_contracts(quality.build_models(raw_orders, raw_webhooks, AS_OF)).collect()}
+    assert ("orders_normalized", "marketplace", "null") in violations and ("events_normalized", "event_id", "null") in violations
