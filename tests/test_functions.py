@@ -9,6 +9,7 @@ from orderflow.functions.text import odoo_ref_id, py_int
 
 
 def test_hmac_matches_python_for_short_long_and_non_ascii(spark):
+    # Made-up keys and bodies for the test, including a key longer than the hash block.
     bodies = [b"{}", '{"x":"é中"}'.encode(), b"a" * 5000]
     for key in (b"k", b"whsec-paris-5c1e7a93d2", b"x" * 100):
         df = spark.createDataFrame([(b,) for b in bodies], "b binary")
@@ -17,6 +18,7 @@ def test_hmac_matches_python_for_short_long_and_non_ascii(spark):
 
 
 def test_parse_object_is_strict(spark):
+    # Deliberately malformed JSON texts, made up for the test.
     cases = {
         '{"a":1}': True,
         '  {"a": {"b": [1, {"c": 2}]}}  ': True,
@@ -37,6 +39,7 @@ def test_parse_object_is_strict(spark):
 
 
 def test_invalid_utf8_is_not_an_object(spark):
+    # A made-up body with a byte that is not valid UTF-8.
     df = spark.createDataFrame([(b'{"a":"\xff"}',), (b'{"a":"\xc3\xa9"}',)], "b binary")
     got = [r[0] for r in df.select(J.parse_utf8_object(F.col("b")).isNotNull()).collect()]
     assert got == [False, True]
