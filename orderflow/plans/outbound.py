@@ -121,7 +121,8 @@ def drain_outbox_until_quiet(
     failures or one success to leave ``pending``, so the loop ends within that many
     cycles plus one; ``max_cycles`` is a safety net. Each cycle's state is written and
     read back, which cuts the lineage. Returns one row per cycle:
-    ``cycle, clock, pushed, done, retry, dlq``.
+    ``cycle, clock, pushed, done, retry, dlq, due_without_reply``; the last row is the
+    cycle in which no due row had a reply left (rows enqueued by this run have none).
     """
     spark = ws.spark
     replies = ob.classify_responses(responses)
@@ -134,7 +135,10 @@ def drain_outbox_until_quiet(
     for cycle in range(1, max_cycles + 1):
         due = ob.due(state, clock).select("id", (F.col("_pushes") + 1).alias("push"))
         answers = replies.join(due, (replies["outbox_id"] == due["id"]) & (replies["push"] == due["push"]), "left_semi")
-        if answers.isEmpty():
+        answered = answers.count()
+        unanswered = due.count() - answered
+        if answered == 0:
+            report.append((cycle, clock, 0, 0, 0, 0, unanswered))
             break
         applied = ob.apply_attempts(state.select(*OUTBOX.fieldNames()), answers, clock)
         pushed = answers.select(F.col("outbox_id").alias("id"), F.lit(1).alias("_pushed"))
@@ -148,13 +152,15 @@ def drain_outbox_until_quiet(
         state = ws.overwrite(nxt, f"_state_{cycle}")
         counts = applied.attempts.groupBy("outcome").count().collect()
         tally = {r["outcome"]: r["count"] for r in counts}
-        report.append((cycle, clock, sum(tally.values()), tally.get("done", 0), tally.get("retry", 0), tally.get("dlq", 0)))
+        report.append(
+            (cycle, clock, sum(tally.values()), tally.get("done", 0), tally.get("retry", 0), tally.get("dlq", 0), unanswered)
+        )
         latest = state.where(F.col("status") == "pending").agg(F.max(F.unix_micros("next_attempt_at"))).first()[0]
         if latest is not None:
             clock = max(clock, dt.datetime.fromtimestamp(latest / 1_000_000, dt.timezone.utc))
     ws.overwrite(state.select(*OUTBOX.fieldNames()), "outbox_state")
     return spark.createDataFrame(
-        report, "cycle int, clock timestamp, pushed bigint, done bigint, retry bigint, dlq bigint"
+        report, "cycle int, clock timestamp, pushed bigint, done bigint, retry bigint, dlq bigint, due_without_reply bigint"
     )
 
 
