@@ -1,0 +1 @@
+"""Declared schemas, typed table reads, job workspaces, serial ids and bronze loads."""

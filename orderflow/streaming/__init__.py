@@ -1,0 +1 @@
+"""Structured Streaming jobs whose final state equals their batch forms."""
