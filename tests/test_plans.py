@@ -33,3 +33,16 @@ def test_no_python_or_all_pairs(spark, data_dir, job):
 def test_scan_prunes_columns(spark, data_dir):
     plan = _plan(operations.outbox_depth_job(spark, os.path.join(data_dir, "sf0.01")))
     assert "ReadSchema: struct<status:string>" in plan
+
+
+def test_top_k_per_key_is_limited_before_the_shuffle(spark, data_dir):
+    from orderflow.operators import outbox as ob
+    from orderflow.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    trace = _plan(operations.trace_orders_job(spark, root))
+    applied = ob.apply_attempts(
+        read_table(spark, root, "outbox"), ob.classify_responses(read_table(spark, root, "responses")), "2024-04-02T00:00:00"
+    )
+    for plan in (trace, _plan(applied.state)):
+        assert plan.count("WindowGroupLimit") >= 2
