@@ -46,3 +46,10 @@ def test_top_k_per_key_is_limited_before_the_shuffle(spark, data_dir):
     )
     for plan in (trace, _plan(applied.state)):
         assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_latest_per_key_aggregates_map_side(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for job in (warehouse.orders_normalized_job, warehouse.events_normalized_job):
+        plan = _plan(job(spark, root))
+        assert "partial_max" in plan and "Window" not in plan
