@@ -70,3 +70,13 @@ def test_python_integer_parsing(spark):
     assert got == [42, 42, 7, -3, 42, None, None, 34, None, None, None, None]
     refs = spark.createDataFrame([("odoo-42",), ("odoo-x",), ("ODOO-1",), ("odoo- 7",)], "r string")
     assert [r[0] for r in refs.select(odoo_ref_id(F.col("r"))).collect()] == [42, None, None, 7]
+
+
+def test_ascii_escape_matches_python_json(spark):
+    import json
+
+    # Made-up texts: astral-plane emoji (surrogate pairs), accented and CJK text, a line separator.
+    texts = ['{"a":"\U0001F600x"}', '{"a":"é中"}', '{"a":"plain"}', '{"a":" "}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(J.ascii_escape(F.col("t"))).collect()]
+    assert got == [json.dumps(json.loads(t), separators=(",", ":")) for t in texts]
