@@ -68,6 +68,28 @@ _OK = """(transport_error IS NULL AND status_code IS NOT NULL AND status_code <
 _LATENCY_BOUNDS = [("0.05", "0.05"), ("0.1", "0.1"), ("0.25", "0.25"), ("0.5", "0.5"), ("1", "1"),
                    ("2.5", "2.5"), ("5", "5"), ("10", "10"), ("+Inf", None)]
 
+def _hmac_sql(secret: str, body: str) -> str:
+    """HMAC-SHA256 hex of ``body`` (a BLOB expression) in DuckDB, from the key's pads."""
+    key = secret.encode().ljust(64, b"\0")
+    inner = bytes(b ^ 0x36 for b in key).hex()
+    outer = bytes(b ^ 0x5C for b in key).hex()
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || {body})))"
+
+
+def _verify_sql() -> str:
+    from orderflow.config import MARKETPLACES
+
+    names = " ".join(f"WHEN '{m.name}' THEN '{m.signature_header.lower()}'" for m in MARKETPLACES)
+    checks = " ".join(f"WHEN '{m.name}' THEN sig = {_hmac_sql(m.secret, 'body')}" for m in MARKETPLACES)
+    return f"""
+        WITH h AS (SELECT seq, source, body, headers, CASE source {names} END AS hname FROM deliveries),
+        s AS (SELECT seq, source, body,
+                     (SELECT json_extract_string(headers, '$."' || k || '"')
+                        FROM (SELECT unnest(json_keys(headers)) AS k) WHERE lower(k) = hname LIMIT 1) AS sig
+                FROM h)
+        SELECT seq, coalesce(CASE source {checks} END, false) AS valid FROM s"""
+
+
 QUERIES: dict[str, str] = {
     "orders_normalized": f"SELECT * FROM {_ORDERS}",
     "events_normalized": f"SELECT * FROM {_EVENTS}",
@@ -340,4 +362,5 @@ QUERIES: dict[str, str] = {
                error_message,
                CAST(trunc(elapsed_seconds * 1000) AS BIGINT) AS latency_ms
           FROM calls""",
+    "verify_signatures": _verify_sql(),
 }
