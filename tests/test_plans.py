@@ -4,9 +4,14 @@ import os
 
 import pytest
 
-from orderflow.plans import monitoring, operations, outbound, warehouse
+from orderflow.plans import inbound, monitoring, operations, outbound, warehouse
 
 JOBS = [
+    inbound.classify_deliveries_job,
+    inbound.normalize_mercadolibre_job,
+    inbound.resolve_envelopes_job,
+    outbound.validate_payloads_job,
+    outbound.classify_responses_job,
     warehouse.sla_by_marketplace_exact_job,
     warehouse.daily_throughput_job,
     warehouse.dlq_root_causes_job,
