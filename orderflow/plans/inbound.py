@@ -130,7 +130,7 @@ def process_events(ws: Workspace, log_rows: DataFrame, state: DataFrame, erp_ord
     rows, ``id, note``, so a large ERP table is not rewritten), and counts upserts per
     marketplace. Returns the new order state.
     """
-    events = ws.overwrite(normalize.normalize_events(log_rows), "_normalized")
+    events = normalize.normalize_events(log_rows)
     ws.overwrite(normalize.route_poison(events), "poison")
     changes = normalize.order_changes(events)
     new_state = ws.overwrite(orders.upsert_orders(state, changes), "order_state")

@@ -87,7 +87,7 @@ def stream_ingest_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_batch(ws: Workspace, base_state: DataFrame, base_erp: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of logged events into order state, poison and ERP notes."""
-    events = write_batch(ws, "_normalized", normalize.normalize_events(batch), batch_id)
+    events = normalize.normalize_events(batch)
     write_batch(ws, "poison", normalize.route_poison(events), batch_id)
     changes = normalize.order_changes(events)
     keyed = F.col("marketplace_order_id").isNotNull()
