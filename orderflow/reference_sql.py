@@ -90,6 +90,58 @@ def _verify_sql() -> str:
         SELECT seq, coalesce(CASE source {checks} END, false) AS valid FROM s"""
 
 
+# Event id of every paris or mercadolibre delivery: strict UTF-8 JSON object with no
+# repeated top-level key, Python truthiness for ``_id``, ``resource:sent`` fallback.
+_EXTRACT = """
+WITH t AS (
+  SELECT seq, source, try(decode(body)) AS txt FROM deliveries WHERE source IN ('paris', 'mercadolibre')),
+d AS (
+  SELECT seq, source,
+         CASE WHEN txt IS NOT NULL AND coalesce(json_valid(txt), false) THEN
+              CASE WHEN json_type(txt) = 'OBJECT' AND len(json_keys(txt)) = len(list_distinct(json_keys(txt))) THEN txt END END AS doc
+    FROM t),
+f AS (
+  SELECT seq, source, doc,
+         json_type(doc, '$.event_id') AS te, json_type(doc, '$._id') AS ti,
+         json_type(doc, '$.resource') AS tr, json_type(doc, '$.sent') AS ts
+    FROM d)
+SELECT seq, source,
+  CASE WHEN doc IS NULL THEN NULL
+       WHEN source = 'paris' THEN
+         CASE WHEN te IS NULL OR te = 'NULL' THEN NULL
+              WHEN te = 'BOOLEAN' THEN CASE WHEN json_extract_string(doc, '$.event_id') = 'true' THEN 'True' ELSE 'False' END
+              ELSE json_extract_string(doc, '$.event_id') END
+       ELSE
+         CASE WHEN coalesce(CASE
+                WHEN ti IS NULL OR ti = 'NULL' THEN false
+                WHEN ti = 'BOOLEAN' THEN json_extract_string(doc, '$._id') = 'true'
+                WHEN ti IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(doc, '$._id') AS DOUBLE) <> 0
+                WHEN ti = 'VARCHAR' THEN json_extract_string(doc, '$._id') <> ''
+                WHEN ti = 'ARRAY' THEN json_array_length(doc, '$._id') > 0
+                WHEN ti = 'OBJECT' THEN len(json_keys(doc, '$._id')) > 0
+                ELSE true END, false)
+              THEN CASE WHEN ti = 'BOOLEAN' THEN 'True' ELSE json_extract_string(doc, '$._id') END
+              ELSE coalesce(CASE WHEN tr = 'NULL' THEN NULL ELSE json_extract_string(doc, '$.resource') END, '') || ':' ||
+                   coalesce(CASE WHEN ts = 'NULL' THEN NULL ELSE json_extract_string(doc, '$.sent') END, '')
+         END
+  END AS event_id
+FROM f
+"""
+
+_VERDICTS = f"""
+        WITH v AS ({_verify_sql()}),
+        e AS ({_EXTRACT}),
+        j AS (SELECT d.seq, d.source, d.received_at, v.valid, e.event_id
+                FROM deliveries d JOIN v USING (seq) LEFT JOIN e USING (seq)),
+        acc AS (SELECT source, event_id, min(seq) AS first_seq FROM j
+                 WHERE valid AND event_id IS NOT NULL GROUP BY 1, 2),
+        fresh AS (SELECT a.* FROM acc a WHERE NOT EXISTS (
+                    SELECT 1 FROM webhook_log l WHERE l.source = a.source AND l.event_id = a.event_id))
+        SELECT j.*, CASE WHEN NOT valid THEN 'invalid_signature' WHEN event_id IS NULL THEN 'malformed'
+                         WHEN seq IN (SELECT first_seq FROM fresh) THEN 'new' ELSE 'duplicate' END AS outcome
+          FROM j"""
+
+
 QUERIES: dict[str, str] = {
     "orders_normalized": f"SELECT * FROM {_ORDERS}",
     "events_normalized": f"SELECT * FROM {_EVENTS}",
@@ -363,4 +415,11 @@ QUERIES: dict[str, str] = {
                CAST(trunc(elapsed_seconds * 1000) AS BIGINT) AS latency_ms
           FROM calls""",
     "verify_signatures": _verify_sql(),
+    "extract_event_ids": f"SELECT seq, source, event_id FROM ({_EXTRACT})",
+    "classify_deliveries": f"""
+        SELECT seq, CAST(CASE outcome WHEN 'invalid_signature' THEN 401 WHEN 'malformed' THEN 400 ELSE 200 END AS BIGINT)
+               AS status_code, outcome
+          FROM ({_VERDICTS})""",
+    "dedup_first_seen": f"""
+        SELECT source, event_id, seq, received_at FROM ({_VERDICTS}) WHERE outcome = 'new'""",
 }
