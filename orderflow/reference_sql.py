@@ -142,6 +142,52 @@ _VERDICTS = f"""
           FROM j"""
 
 
+# Logged bodies that normalize into order changes (both marketplaces): strict JSON
+# object, Python truthiness for the MercadoLibre order id, resource-path fallback, and
+# the ERP id after a leading "odoo-" when it reads as a Python integer.
+_NORMALIZED = """
+WITH d AS (
+  SELECT id, source,
+         CASE WHEN coalesce(json_valid(raw_body), false) THEN
+              CASE WHEN json_type(raw_body) = 'OBJECT' AND len(json_keys(raw_body)) = len(list_distinct(json_keys(raw_body)))
+                   THEN raw_body END END AS doc
+    FROM webhook_log),
+f AS (
+  SELECT id, source, doc,
+         json_type(doc, '$.order_id') AS t_o, json_type(doc, '$.status') AS t_s, json_type(doc, '$.resource') AS t_r,
+         CASE WHEN source = 'paris' THEN json_type(doc, '$.external_ref') ELSE json_type(doc, '$.external_reference') END AS t_ref,
+         CASE WHEN source = 'paris' THEN json_extract_string(doc, '$.external_ref')
+              ELSE json_extract_string(doc, '$.external_reference') END AS ref
+    FROM d WHERE doc IS NOT NULL),
+x AS (
+  SELECT id, source,
+         CASE WHEN t_o IS NULL OR t_o = 'NULL' THEN NULL WHEN t_o = 'BOOLEAN'
+              THEN CASE WHEN json_extract_string(doc, '$.order_id') = 'true' THEN 'True' ELSE 'False' END
+              ELSE json_extract_string(doc, '$.order_id') END AS o_text,
+         coalesce(CASE WHEN t_o IS NULL OR t_o = 'NULL' THEN false
+              WHEN t_o = 'BOOLEAN' THEN json_extract_string(doc, '$.order_id') = 'true'
+              WHEN t_o IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(doc, '$.order_id') AS DOUBLE) <> 0
+              WHEN t_o = 'VARCHAR' THEN json_extract_string(doc, '$.order_id') <> ''
+              WHEN t_o = 'ARRAY' THEN json_array_length(doc, '$.order_id') > 0
+              WHEN t_o = 'OBJECT' THEN len(json_keys(doc, '$.order_id')) > 0 ELSE true END, false) AS o_truthy,
+         CASE WHEN t_s IS NULL OR t_s = 'NULL' THEN NULL WHEN t_s = 'BOOLEAN'
+              THEN CASE WHEN json_extract_string(doc, '$.status') = 'true' THEN 'True' ELSE 'False' END
+              ELSE json_extract_string(doc, '$.status') END AS s_text,
+         CASE WHEN t_r IS NULL OR t_r = 'NULL' THEN NULL ELSE regexp_extract(json_extract_string(doc, '$.resource'), '[^/]*$') END AS tail,
+         CASE WHEN t_ref = 'VARCHAR' AND starts_with(ref, 'odoo-')
+                   AND regexp_full_match(trim(substr(ref, 6)), '[+-]?[0-9]+(_[0-9]+)*')
+              THEN TRY_CAST(replace(trim(substr(ref, 6)), '_', '') AS BIGINT) END AS odoo_order_id
+    FROM f)
+SELECT id, source AS marketplace,
+       CASE WHEN source = 'paris' THEN o_text WHEN o_truthy THEN o_text ELSE tail END AS marketplace_order_id,
+       odoo_order_id,
+       CASE WHEN source = 'paris' THEN s_text ELSE coalesce(s_text, 'unknown') END AS status
+  FROM x
+ WHERE (source = 'paris' AND o_text IS NOT NULL AND s_text IS NOT NULL)
+    OR (source = 'mercadolibre' AND coalesce(CASE WHEN o_truthy THEN o_text ELSE tail END, '') <> '')
+"""
+
+
 QUERIES: dict[str, str] = {
     "orders_normalized": f"SELECT * FROM {_ORDERS}",
     "events_normalized": f"SELECT * FROM {_EVENTS}",
@@ -422,4 +468,6 @@ QUERIES: dict[str, str] = {
           FROM ({_VERDICTS})""",
     "dedup_first_seen": f"""
         SELECT source, event_id, seq, received_at FROM ({_VERDICTS}) WHERE outcome = 'new'""",
+    "normalize_paris": f"SELECT * FROM ({_NORMALIZED}) WHERE marketplace = 'paris'",
+    "normalize_mercadolibre": f"SELECT * FROM ({_NORMALIZED}) WHERE marketplace = 'mercadolibre'",
 }
