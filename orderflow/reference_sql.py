@@ -187,6 +187,32 @@ SELECT id, source AS marketplace,
     OR (source = 'mercadolibre' AND coalesce(CASE WHEN o_truthy THEN o_text ELSE tail END, '') <> '')
 """
 
+_UPSERT = f"""
+        WITH c AS (SELECT n.*, l.received_at FROM ({_NORMALIZED}) n JOIN webhook_log l USING (id)),
+        r AS (SELECT *, row_number() OVER (PARTITION BY marketplace, marketplace_order_id ORDER BY id DESC) AS rn,
+                     first_value(received_at) OVER (PARTITION BY marketplace, marketplace_order_id ORDER BY id) AS first_at,
+                     min(id) OVER (PARTITION BY marketplace, marketplace_order_id) AS first_id
+                FROM c),
+        last AS (SELECT marketplace, marketplace_order_id, status, odoo_order_id, received_at AS last_at, first_at, first_id
+                   FROM r WHERE rn = 1),
+        kept AS (
+          SELECT s.internal_id,
+                 CASE WHEN l.last_at IS NULL THEN s.odoo_order_id ELSE l.odoo_order_id END AS odoo_order_id,
+                 s.marketplace, s.marketplace_order_id,
+                 coalesce(l.status, s.status) AS status,
+                 CASE WHEN l.last_at IS NULL THEN s.last_sync_at ELSE l.last_at END AS last_sync_at,
+                 s.created_at,
+                 CASE WHEN l.last_at IS NULL THEN s.updated_at ELSE l.last_at END AS updated_at
+            FROM order_state s LEFT JOIN last l
+              ON s.marketplace = l.marketplace AND s.marketplace_order_id = l.marketplace_order_id),
+        fresh AS (
+          SELECT (SELECT coalesce(max(internal_id), 0) FROM order_state) + row_number() OVER (ORDER BY first_id) AS internal_id,
+                 odoo_order_id, marketplace, marketplace_order_id, status, last_at AS last_sync_at, first_at AS created_at,
+                 last_at AS updated_at
+            FROM last l WHERE NOT EXISTS (
+              SELECT 1 FROM order_state s WHERE s.marketplace = l.marketplace AND s.marketplace_order_id = l.marketplace_order_id))
+        SELECT * FROM kept UNION ALL SELECT * FROM fresh"""
+
 
 QUERIES: dict[str, str] = {
     "orders_normalized": f"SELECT * FROM {_ORDERS}",
@@ -470,4 +496,6 @@ QUERIES: dict[str, str] = {
         SELECT source, event_id, seq, received_at FROM ({_VERDICTS}) WHERE outcome = 'new'""",
     "normalize_paris": f"SELECT * FROM ({_NORMALIZED}) WHERE marketplace = 'paris'",
     "normalize_mercadolibre": f"SELECT * FROM ({_NORMALIZED}) WHERE marketplace = 'mercadolibre'",
+    "upsert_orders": _UPSERT,
+    "process_order_events": _UPSERT,
 }
