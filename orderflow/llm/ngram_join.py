@@ -25,6 +25,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ TILE_MEMBERS = 1024
 
 
 def bitmap(keys: np.ndarray, size: int) -> np.ndarray:
-    """Parity signature of a set: bit ``h mod width`` flips once per key, about 2 bits per shingle."""
-    width = max(64, 1 << (2 * size - 1).bit_length())
+    """Parity signature of a set: bit ``h mod width`` flips once per key; 8 to 16 bits per shingle."""
+    width = max(64, 1 << (8 * size - 1).bit_length())
     spots, times = np.unique(tb.mix(keys.view(np.uint64)) & np.uint64(width - 1), return_counts=True)
     bits = np.zeros(width, np.uint8)
     bits[spots[times % 2 == 1].astype(np.int64)] = 1
@@ -91,12 +92,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch
 
         return run
 
-    kind = dict(pairs.dtypes)["a"]
-    near = sides(pairs, "bits").mapInArrow(check(False), f"a {kind}, b {kind}")
-    return scratch.store(sides(near, "keys").mapInArrow(check(True), f"a {kind}, b {kind}"), name)
+    near = sides(pairs, "bits").mapInArrow(check(False), "a long, b long")
+    return scratch.store(sides(near, "keys").mapInArrow(check(True), "a long, b long"), name)
 
 
-def _cross_pairs(members: DataFrame, counts: DataFrame, ratio: Fraction) -> DataFrame:
+def _cross_pairs(members: DataFrame, counts: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of one tile in different components whose bitmaps allow a link.
 
     A tile of more than ``TILE_MEMBERS`` is cut into blocks, and every pair of blocks is a
@@ -105,22 +105,21 @@ def _cross_pairs(members: DataFrame, counts: DataFrame, ratio: Fraction) -> Data
     cut = F.ceil(F.col("members") / TILE_MEMBERS).cast("int")
     spread = (
         members.join(counts, "tile")
+        .join(sets.select("node", "size", F.size("keys").alias("held"), "bits"), "node")
         .withColumn("cut", cut)
         .withColumn("own", F.pmod(F.xxhash64("node"), "cut").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cut") - 1)))
         .select(
             "tile", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-            "node", "component", "size", F.size("keys").alias("held"), "bits",
+            "node", "component", "size", "held", "bits",
         )
     )
-    kind = dict(members.dtypes)["node"]
-
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
         own = group["own"].to_numpy()
         size, held = group["size"].to_numpy().astype(np.int64), group["held"].to_numpy().astype(np.int64)
-        component = np.unique(np.array([str(c) for c in group["component"].to_pylist()]), return_inverse=True)[1]
+        component = group["component"].to_numpy()
         raw = [np.frombuffer(b, np.uint8)[None] for b in group["bits"].to_pylist()]
         width = min(r.shape[1] for r in raw)
         bits = np.concatenate([fold(r, width) for r in raw])
@@ -135,12 +134,12 @@ def _cross_pairs(members: DataFrame, counts: DataFrame, ratio: Fraction) -> Data
             rest = rest[reaches(shared, size[rest] + size[k], ratio)]
             found.append((np.full(len(rest), k), rest))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        nodes = group["node"].combine_chunks()
-        return pa.table({"a": nodes.take(pa.array(a, pa.int64())), "b": nodes.take(pa.array(b, pa.int64()))})
+        nodes = group["node"].to_numpy()
+        return pa.table({"a": nodes[a], "b": nodes[b]})
 
     return (
         spread.groupBy("tile", "i", "j")
-        .applyInArrow(compare, f"a {kind}, b {kind}")
+        .applyInArrow(compare, "a long, b long")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -174,31 +173,43 @@ def similar_documents(
         ),
         "profiles",
     )
-    # A set that holds an unshared shingle equals no other, so its class is its own.
-    single = F.when(F.size("keys") < F.col("size"), F.col("id"))
-    able = profiles.where("keys IS NOT NULL").withColumn(
-        "digest", F.struct(F.xxhash64("keys"), F.hash("keys", "size"), F.coalesce(single, F.lit(-1)))
+    able = profiles.where("keys IS NOT NULL").select(
+        "id",
+        "size",
+        "keys",
+        F.xxhash64("keys").alias("d1"),
+        # A set that holds an unshared shingle equals no other, so its class is its own.
+        F.xxhash64(F.reverse("keys"), F.when(F.size("keys") < F.col("size"), F.col("id"))).alias("d2"),
+    )
+    last = F.lit(2**63 - 1)
+    members = able.select("id", "size", "d1", "d2")
+    classes = scratch.store(
+        members.groupBy("d1", "d2")
+        .agg(F.min(F.coalesce("id", last)).alias("id"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "classes",
     )
-    last = F.coalesce("id", F.lit(2**63 - 1))
-    classes = able.groupBy("digest").agg(F.min(last).alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys"))
 
     @F.pandas_udf("binary")
-    def signature(keys, sizes):
+    def signature(keys: pd.Series, sizes: pd.Series) -> pd.Series:
         return keys.combine(sizes, lambda k, n: bitmap(np.asarray(k, np.int64), int(n)).tobytes())
 
     sets = scratch.store(
-        classes.select(
-            F.struct("id", "digest").alias("node"),
+        able.withColumn("id", F.coalesce("id", last))
+        .join(classes, ["d1", "d2", "id"])
+        .dropDuplicates(["node"])
+        .select(
+            "node",
             "size",
             signature("keys", "size").alias("bits"),
-            F.slice("keys", F.lit(1), (needed * -1 + F.size("keys") + 1).cast("int")).alias("prefix"),
+            F.slice("keys", F.lit(1), (F.size("keys") + 1 - needed).cast("int")).alias("prefix"),
             F.array_sort("keys").alias("keys"),
         ),
         "sets",
     )
-    band = F.floor(F.log("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)).cast("int") if threshold < 1 else F.col("size")
+    band = F.floor(F.log("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)) if threshold < 1 else F.col("size")
     tiles = sets.select("node", F.explode("prefix").alias("k"), band.alias("band")).select(
-        "node", F.explode(F.array(F.struct("k", "band"), F.struct("k", (F.col("band") + 1).alias("band")))).alias("tile")
+        "node", F.explode(F.array(F.xxhash64("k", "band"), F.xxhash64("k", F.col("band") + 1))).alias("tile")
     )
     heads = tiles.groupBy("tile").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
     tiles = scratch.store(tiles.join(heads, "tile"), "tiles")
@@ -207,29 +218,26 @@ def similar_documents(
         sets, ratio, scratch, "links",
     )
     groups = scratch.store(connected_components(links, scratch), "groups")
-    component = F.coalesce("component", "node").alias("component")
-    placed = tiles.join(groups, "node", "left").select("tile", "node", component, "members")
+    placed = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = (
         placed.groupBy("tile")
         .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.first("members").alias("members"))
         .where("lo != hi")
         .select("tile", "members")
     )
-    members = placed.drop("members").join(sets.drop("prefix"), "node")
-    more = _verify(_cross_pairs(members, apart, ratio), sets, ratio, scratch, "more")
-    scratch.drop("tiles")
+    crossing = _cross_pairs(placed.select("tile", "node", "component"), apart, sets, ratio)
+    more = _verify(crossing, sets, ratio, scratch, "more")
     final = connected_components(links.union(more), scratch)
-    named = final.select(F.col("node.digest").alias("digest"), F.col("component.id").alias("found"))
-    alone = classes.select("digest", F.col("id").alias("own"))
-    of_class = scratch.store(
-        alone.join(named, "digest", "left").select("digest", F.coalesce("found", "own").alias("found")), "classes"
-    )
-    grouped = able.select("id", "size", "digest").join(of_class, "digest").select("id", "size", "found")
+    whole = classes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = whole.groupBy("component").agg(F.min("id").alias("found"))
+    of_class = scratch.store(whole.join(named, "component").select("d1", "d2", "found"), "named")
+    scratch.drop("classes", "sets", "tiles", "links", "groups", "more")
+    grouped = members.join(of_class, ["d1", "d2"]).select("id", "size", "found")
     rest = profiles.where("keys IS NULL").select("id", "size", F.col("id").alias("found"))
     return grouped.union(rest).select(
         F.col("id").alias(key),
         F.col("size").cast("long").alias("n_shingles"),
-        F.when(F.col("found") < F.lit(2**63 - 1), F.col("found")).alias("component_id"),
+        F.when(F.col("found") < last, F.col("found")).alias("component_id"),
     )
 
 

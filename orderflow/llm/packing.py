@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,46 +24,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderflow.llm import textblocks as tb
+
 WINDOW = 4096
 END_ID = 2
-POOL = 2048
-CACHED_WORDS = 300_000
+POOL = 512
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 48
 
+# Punctuation that may end a word, and control characters at which only Python splits.
+_ENDINGS = ".,;:!?*#$%&|"
+_AFTER_LATIN = "\u0250"
+# Byte-level vocabularies write bytes that do not print as characters from 256 on, in order.
+_BYTE_SIGNS = {byte: 290 + k for k, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
+_CONTROLS = "\x1c\x1d\x1e\x1f"
+
 _SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
     " sequence_tokens long"
 )
 
 
-def word_tokenizer(path: str) -> Callable[[str], np.ndarray]:
-    """Token ids of a text for tokenizers that never join characters across white space.
+@lru_cache
+def word_tokenizer(path: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """Token ids of texts, for lower-casing byte-level tokenizers that split words and punctuation.
 
-    Word by word, repeated words are looked up rather than tokenized again. The table of
-    known words starts over when it is full, which bounds its memory.
+    Words seen before are looked up, not tokenized again, also over the tasks of one worker.
+    Two generations of ``CACHED_WORDS`` each are kept, so words in use stay and memory is
+    bounded.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {}
-    # Python splits at these control characters, tokenizers do not.
-    odd = dict.fromkeys(range(0x1C, 0x20))
+    older: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    def tokenize(text: str) -> np.ndarray:
-        if len(text.translate(odd)) != len(text):
-            return np.frombuffer(encode([text])[0], np.uint32)
-        words = text.split()
-        new = {w for w in words if w not in known}
-        own = dict(zip(new, encode(list(new)), strict=True)) if new else {}
-        if len(known) + len(own) > CACHED_WORDS:
-            own.update((w, known[w]) for w in set(words) - new)
-            known.clear()
-        ids = b"".join([known[w] if w in known else own[w] for w in words])
-        known.update((w, v) for w, v in own.items() if len(w) <= CACHED_LENGTH)
-        return np.frombuffer(ids, np.uint32)
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def letters(core: str) -> bytes:
+        """Ids of a word of plain Latin letters, without the steps that cannot change it."""
+        mapped = core if core.isascii() else core.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [token.id for token in tokenizer.model.tokenize(mapped)]).tobytes()
+
+    def learn(words: list[str]) -> None:
+        """Tokenize ``words``, those of plain letters without the punctuation that ends them."""
+        rest = []
+        for word in words:
+            core = word.rstrip(_ENDINGS)
+            low, end = core.lower(), word[len(core) :]
+            if not low.isalpha() or not (low.isascii() or max(core) < _AFTER_LATIN):
+                rest.append(word)
+                continue
+            ids = known.get(low) or older.get(low) or letters(low)
+            if end:
+                if end not in known:
+                    known[end] = encode([end])[0]
+                if len(low) <= CACHED_LENGTH:
+                    known[low] = ids
+                ids += known[end]
+            known[word] = ids
+        if rest:
+            known.update(zip(rest, encode(rest), strict=True))
+
+    def tokenize(texts: list[str]) -> list[np.ndarray]:
+        nonlocal known, older
+        if len(known) > CACHED_WORDS:
+            known, older = {}, known
+        split = [[] if any(c in text for c in _CONTROLS) else text.split() for text in texts]
+        unseen = []
+        for word in set().union(*split).difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                unseen.append(word)
+        learn(unseen)
+        found = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
+        for k, text in enumerate(texts):
+            if any(c in text for c in _CONTROLS):
+                found[k] = np.frombuffer(encode([text])[0], np.uint32)
+        for word in unseen:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return found
 
     return tokenize
 
@@ -176,10 +220,12 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
         for batch in batches:
-            for k in range(len(batch)):
-                ids = np.append(tokenize(batch.column(1)[k].as_py() or ""), np.uint32(END_ID)).astype(np.uint32)
-                packer.add(batch.column(0)[k].as_py(), ids)
-                if len(packer.rows) >= 4 * POOL:
+            for first, end, _, _ in tb.blocks(batch.column(1)):
+                some = batch.slice(first, end - first)
+                texts = [text or "" for text in some.column(1).to_pylist()]
+                for doc_id, ids in zip(some.column(0).to_pylist(), tokenize(texts), strict=True):
+                    packer.add(doc_id, np.append(ids, np.uint32(END_ID)))
+                if packer.rows:
                     yield rows()
         packer.finish()
         if packer.rows:

@@ -147,7 +147,8 @@ def judge_quality(
     nothing can be judged, so all other texts are kept. Columns of these names are replaced.
     """
     scratch = Scratch(docs.sparkSession, "quality")
-    ids = trusted_ids.select(F.col(key).alias("_id")).distinct()
+    # Labels grow with the corpus, so they are never broadcast.
+    ids = trusted_ids.select(F.col(key).alias("_id")).distinct().hint("merge")
     model = train(docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text), text)
     scored = with_perplexity(docs.select(key, lang, text), model, text).select(key, lang, "perplexity")
     trusted = scratch.store(scored.join(ids, F.col(key) == F.col("_id"), "left_semi"), "trusted")
