@@ -44,12 +44,17 @@ class Scratch:
         self.path = f"{checkpoint_root(spark)}/orderflow/scratch/{label}-{uuid.uuid4().hex}"
         self._tables: dict[str, str] = {}
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return the written table."""
+    def folder(self, name: str) -> str:
+        """A new path for files that the job writes in another format."""
         path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
         _OPEN[path] = self.spark
-        df.write.option("compression", "zstd").parquet(path)
         self._tables[name] = path
+        return path
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and return the written table."""
+        path = self.folder(name)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
