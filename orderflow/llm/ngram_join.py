@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import textblocks as tb
 from orderflow.llm.components import connected_components
-from orderflow.llm.repeats import repeated_keys
+from orderflow.llm.repeats import Kernel, repeated_keys
 from orderflow.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -146,7 +146,12 @@ def _cross_pairs(members: DataFrame, counts: DataFrame, sets: DataFrame, ratio:
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS, text: str = "text", key: str = "doc_id"
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    words: int = SHINGLE_WORDS,
+    text: str = "text",
+    key: str = "doc_id",
+    kernel: Kernel | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
 
@@ -154,7 +159,8 @@ def similar_documents(
     A-Z count as lower case; words are runs of anything but ASCII white space. Null, empty
     and blank texts have no shingles and link with nothing. Rows that repeat a key are
     documents of their own. A row without a key takes part but never names a component with
-    keyed members. Other columns of ``docs`` are ignored.
+    keyed members. Other columns of ``docs`` are ignored. ``kernel`` replaces word shingles by
+    other sets of 64-bit keys.
     """
     ratio = Fraction(threshold).limit_denominator(1000)
     scratch = Scratch(docs.sparkSession, "similar")
@@ -164,7 +170,7 @@ def similar_documents(
 
     # The prefix holds one shingle more than a partner may miss; unshared ones stand first in it.
     needed = F.ceil(F.col("size") * F.lit(ratio.numerator) / F.lit(ratio.denominator))
-    profiles = repeated_keys(docs, shingles, text, key).withColumn("held", F.size("keys"))
+    profiles = repeated_keys(docs, kernel or shingles, text, key).withColumn("held", F.size("keys"))
     profiles = scratch.store(
         profiles.select(
             F.col(key).alias("id"),

@@ -17,7 +17,7 @@ BLOCK_BYTES = 1 << 20
 _RNG = np.random.default_rng(20240201)
 _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLE_FACTORS = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
+SHINGLE_FACTORS = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 # Bytes that separate words: space and tab to carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -97,14 +97,14 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     at = np.flatnonzero(full)
     hashes = np.zeros(len(at), np.uint64)
     for k in range(size):
-        hashes += words[at + k] * _SHINGLE_FACTORS[k]
+        hashes += words[at + k] * SHINGLE_FACTORS[k]
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     count = np.diff(np.append(first, len(rows)))
     short = np.flatnonzero(count < size)
     extra = count[short].astype(np.uint64)
     for k in range(size - 1):
         has = count[short] > k
-        extra[has] += words[first[short][has] + k] * _SHINGLE_FACTORS[k]
+        extra[has] += words[first[short][has] + k] * SHINGLE_FACTORS[k]
     hashes = mix(np.concatenate([hashes, extra * np.uint64(3)]))
     owner = np.concatenate([rows[at], rows[first[short]]])
     order = np.lexsort((hashes, owner))
