@@ -9,7 +9,7 @@ A document is the set of its distinct shingles of five words. Two documents link
 3. A class's rarest shingles form its prefix: two similar sets must share one of them. Each
    prefix shingle and size band is a tile. Bands are a factor ``1 / threshold`` wide, so a
    partner is in the same band or the next.
-4. Members of a tile are compared with its smallest member first. That joins a group of
+4. Every class is first compared with the smallest members of its tiles. That joins a group of
    copies with as many comparisons as it has members, however large it is.
 5. Only tiles whose members are still in different components compare them all, in blocks.
 
@@ -38,6 +38,9 @@ from orderflow.sources.scratch import Scratch
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TILE_MEMBERS = 1024
+LOW_TILES = 8
+FIRST_HEADS = 3
+NO_PAIRS = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def bitmap(keys: np.ndarray, size: int) -> np.ndarray:
@@ -96,28 +99,31 @@ def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch
     return scratch.store(sides(near, "keys").mapInArrow(check(True), "a long, b long"), name)
 
 
-def _cross_pairs(members: DataFrame, counts: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _cross_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of one tile in different components whose bitmaps allow a link.
 
     A tile of more than ``TILE_MEMBERS`` is cut into blocks, and every pair of blocks is a
-    group of its own, so no task holds a whole hot tile.
+    group of its own, so no task holds a whole hot tile. Members that share many tiles meet in
+    each; the lowest tile they share reports them, as far as their lowest tiles tell it.
     """
     cut = F.ceil(F.col("members") / TILE_MEMBERS).cast("int")
     spread = (
-        members.join(counts, "tile")
-        .join(sets.select("node", "size", F.size("keys").alias("held"), "bits"), "node")
+        members.join(sets.select("node", "size", F.size("keys").alias("held"), "bits", F.slice("tiles", 1, LOW_TILES).alias("low")), "node")
         .withColumn("cut", cut)
         .withColumn("own", F.pmod(F.xxhash64("node"), "cut").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cut") - 1)))
         .select(
             "tile", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-            "node", "component", "size", "held", "bits",
+            "node", "component", "size", "held", "bits", "low",
         )
     )
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
-        own = group["own"].to_numpy()
+        own, tile, none = group["own"].to_numpy(), group["tile"][0].as_py(), np.iinfo(np.int64).max
+        values, counts = tb.flat(group["low"], np.int64)
+        low = np.full((len(counts), LOW_TILES), none)
+        low[np.arange(LOW_TILES) < counts[:, None]] = values
         size, held = group["size"].to_numpy().astype(np.int64), group["held"].to_numpy().astype(np.int64)
         component = group["component"].to_numpy()
         raw = [np.frombuffer(b, np.uint8)[None] for b in group["bits"].to_pylist()]
@@ -132,8 +138,12 @@ def _cross_pairs(members: DataFrame, counts: DataFrame, sets: DataFrame, ratio:
             shared = (held[rest] + held[k] - np.bitwise_count(bits[rest] ^ bits[k]).sum(1, dtype=np.int64)) // 2
             shared = np.minimum(shared, np.minimum(held[rest], held[k]))
             rest = rest[reaches(shared, size[rest] + size[k], ratio)]
+            if not len(rest):
+                continue
+            common = np.where(np.isin(low[rest], low[k]), low[rest], none).min(1, initial=none)
+            rest = rest[(common == none) | (common == tile)]
             found.append((np.full(len(rest), k), rest))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else NO_PAIRS
         nodes = group["node"].to_numpy()
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
@@ -200,6 +210,10 @@ def similar_documents(
     def signature(keys: pd.Series, sizes: pd.Series) -> pd.Series:
         return keys.combine(sizes, lambda k, n: bitmap(np.asarray(k, np.int64), int(n)).tobytes())
 
+    band = F.floor(F.log("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)) if threshold < 1 else F.col("size")
+    prefix = F.slice("keys", F.lit(1), (F.size("keys") + 1 - needed).cast("int"))
+    in_band = F.transform(prefix, lambda k: F.xxhash64(k, band))
+    in_next = F.transform(prefix, lambda k: F.xxhash64(k, band + 1))
     sets = scratch.store(
         able.withColumn("id", F.coalesce("id", last))
         .join(classes, ["d1", "d2", "id"])
@@ -208,30 +222,25 @@ def similar_documents(
             "node",
             "size",
             signature("keys", "size").alias("bits"),
-            F.slice("keys", F.lit(1), (F.size("keys") + 1 - needed).cast("int")).alias("prefix"),
+            F.array_sort(F.array_union(in_band, in_next)).alias("tiles"),
             F.array_sort("keys").alias("keys"),
         ),
         "sets",
     )
-    band = F.floor(F.log("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)) if threshold < 1 else F.col("size")
-    tiles = sets.select("node", F.explode("prefix").alias("k"), band.alias("band")).select(
-        "node", F.explode(F.array(F.xxhash64("k", "band"), F.xxhash64("k", F.col("band") + 1))).alias("tile")
-    )
+    tiles = sets.select("node", F.explode("tiles").alias("tile"))
     heads = tiles.groupBy("tile").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
     tiles = scratch.store(tiles.join(heads, "tile"), "tiles")
     links = _verify(
-        tiles.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(),
+        tiles.where("node != head")
+        .groupBy(F.col("node").alias("b"))
+        .agg(F.slice(F.array_sort(F.collect_set("head")), 1, FIRST_HEADS).alias("heads"))
+        .select(F.explode("heads").alias("a"), "b"),
         sets, ratio, scratch, "links",
     )
     groups = scratch.store(connected_components(links, scratch), "groups")
     placed = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = (
-        placed.groupBy("tile")
-        .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.first("members").alias("members"))
-        .where("lo != hi")
-        .select("tile", "members")
-    )
-    crossing = _cross_pairs(placed.select("tile", "node", "component"), apart, sets, ratio)
+    apart = placed.groupBy("tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    crossing = _cross_pairs(placed.join(apart, "tile", "left_semi"), sets, ratio)
     more = _verify(crossing, sets, ratio, scratch, "more")
     final = connected_components(links.union(more), scratch)
     whole = classes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
