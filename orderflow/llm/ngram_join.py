@@ -99,6 +99,32 @@ def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch
     return scratch.store(sides(near, "keys").mapInArrow(check(True), "a long, b long"), name)
 
 
+def _still_apart(tiles: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``tile, node, component, members`` for the tiles that ``links`` leave in several components."""
+    placed = tiles.join(connected_components(links, scratch), "node", "left").select(
+        "tile", "node", F.coalesce("component", "node").alias("component")
+    )
+    range_of = [F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("members")]
+    apart = placed.groupBy("tile").agg(*range_of).where("lo != hi").select("tile", "members")
+    return placed.join(apart, "tile")
+
+
+def _other_heads(tiles: DataFrame) -> DataFrame:
+    """Pairs of every node with a few members of other components, drawn by hash from its tiles."""
+    draw = F.xxhash64("tile", "node")
+    heads = tiles.groupBy("tile").agg(F.min_by("node", draw).alias("head"), F.min_by("component", draw).alias("of"))
+    drawn = F.transform(F.collect_set("head"), lambda h: F.struct(F.xxhash64("node", h), h.alias("head")))
+    return (
+        tiles.join(heads, "tile")
+        .where("component != of")
+        .groupBy("node")
+        .agg(F.slice(F.array_sort(drawn), 1, FIRST_HEADS).alias("heads"))
+        .select("node", F.explode("heads.head").alias("head"))
+        .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
+        .distinct()
+    )
+
+
 def _cross_pairs(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of one tile in different components whose bitmaps allow a link.
 
@@ -237,16 +263,15 @@ def similar_documents(
         .select(F.explode("heads").alias("a"), "b"),
         sets, ratio, scratch, "links",
     )
-    groups = scratch.store(connected_components(links, scratch), "groups")
-    placed = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    crossing = _cross_pairs(placed.join(apart, "tile", "left_semi"), sets, ratio)
+    tiles = scratch.store(_still_apart(tiles.select("tile", "node"), links, scratch), "apart")
+    links = links.union(_verify(_other_heads(tiles), sets, ratio, scratch, "second"))
+    crossing = _cross_pairs(_still_apart(tiles.select("tile", "node"), links, scratch), sets, ratio)
     more = _verify(crossing, sets, ratio, scratch, "more")
     final = connected_components(links.union(more), scratch)
     whole = classes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = whole.groupBy("component").agg(F.min("id").alias("found"))
     of_class = scratch.store(whole.join(named, "component").select("d1", "d2", "found"), "named")
-    scratch.drop("classes", "sets", "tiles", "links", "groups", "more")
+    scratch.drop("classes", "sets", "tiles", "apart", "links", "second", "more")
     grouped = members.join(of_class, ["d1", "d2"]).select("id", "size", "found")
     rest = profiles.where("keys IS NULL").select("id", "size", F.col("id").alias("found"))
     return grouped.union(rest).select(
