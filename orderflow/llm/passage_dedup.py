@@ -133,6 +133,9 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     def scan(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by([(c, "ascending") for c in ("doc_id", "digest", "start")])
+        # Rows that repeat both id and text are one document.
+        place = np.stack([group[c].to_numpy() for c in ("doc_id", "digest", "start")])
+        group = group.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(0)))).combine_chunks()
         family, found = SuffixFamily(), []
         count = group["windows"].to_numpy()
         cuts = np.searchsorted(np.cumsum(count), np.arange(0, count.sum() + BATCH, BATCH), side="left")

@@ -75,7 +75,8 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """Log probability of the last symbol of every n-gram given the ones before it.
 
     ``counts`` has one axis per position. The full order uses occurrences, lower orders the
-    number of different symbols seen before. Discounts come from the counts of counts.
+    number of different symbols seen before. Discounts come from the counts of counts, and
+    stay above 0 in small tables, so that nothing is impossible.
     """
     levels = [counts.astype(np.float64)]
     while levels[-1].ndim > 1:
@@ -84,7 +85,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     for c in reversed(levels):
         n1, n2, n3, n4 = (max(1, int((c == k).sum())) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
-        cut = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.9, 1.9, 2.9])
+        cut = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
         discount = cut[np.minimum(c, 3).astype(int)]
         total = c.sum(-1, keepdims=True)
         rest = np.where(total > 0, discount.sum(-1, keepdims=True) / np.maximum(total, 1), 1)
