@@ -34,7 +34,16 @@ def ascii_digits(text: Column) -> Column:
 
 def is_decimal_digits(text: Column) -> Column:
     """Non-empty and made only of decimal digits (Unicode ``Nd``)."""
-    return F.coalesce(text.rlike("(?U)^\\d+$"), F.lit(False))
+    return F.coalesce(text.rlike("(?U)^\\d+\\z"), F.lit(False))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.regexp_replace(text, "(?U)^\\s+|\\s+$", "")
+
+
+def is_py_int(text: Column) -> Column:
+    """Whether ``int(text)`` would succeed, however large the number is."""
+    return F.coalesce(_trimmed(text).rlike("(?U)^[+-]?\\d+(?:_\\d+)*\\z"), F.lit(False))
 
 
 def py_int(text: Column) -> Column:
@@ -44,10 +53,8 @@ def py_int(text: Column) -> Column:
     Unicode decimal digit, and single underscores may separate digits. Values outside
     the 64-bit range are NULL.
     """
-    trimmed = F.regexp_replace(text, "(?U)^\\s+|\\s+$", "")
-    well_formed = trimmed.rlike("(?U)^[+-]?\\d+(?:_\\d+)*$")
-    digits = F.regexp_replace(ascii_digits(trimmed), "_", "")
-    return F.when(well_formed, digits.try_cast("bigint"))
+    digits = F.regexp_replace(ascii_digits(_trimmed(text)), "_", "")
+    return F.when(is_py_int(text), digits.try_cast("bigint"))
 
 
 def lstrip_underscores(text: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import ascii_digits, is_decimal_digits, lstrip_underscores, py_int
+from orderflow.functions.text import ascii_digits, is_decimal_digits, is_py_int, lstrip_underscores, py_int
 from orderflow.functions.timefmt import parse_lookback, to_utc, utc_literal
 from orderflow.operators.normalize import normalize_events
 
@@ -231,12 +231,14 @@ def replay_dlq(outbox: DataFrame, requests: DataFrame, as_of: dt.datetime | str)
     Python integer, ``not_found`` without a matching row, ``wrong_status`` when that
     row is not in ``dlq``, else ``replayed``. Requests apply together.
     """
-    parsed = requests.select("requested", py_int(F.col("requested")).alias("_oid"))
+    parsed = requests.select(
+        "requested", is_py_int(F.col("requested")).alias("_valid"), py_int(F.col("requested")).alias("_oid")
+    )
     rows = outbox.select(F.col("id").alias("_oid"), F.col("status").alias("_status"))
     judged = parsed.join(rows, "_oid", "left").select(
         "requested",
         "_oid",
-        F.when(F.col("_oid").isNull(), "invalid")
+        F.when(~F.col("_valid"), "invalid")
         .when(F.col("_status").isNull(), "not_found")
         .when(F.col("_status") != "dlq", "wrong_status")
         .otherwise("replayed")

@@ -173,6 +173,14 @@ def check_contracts(models: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "model string, column string, kind string")
 
 
+def publish(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
+    """Write one model under its contract; a violation raises and publishes nothing."""
+    violations, _, _ = stage_checked(ws, name, df)
+    if violations:
+        raise ValueError(f"{name} breaks its contract: {violations}")
+    return ws.promote("_staging/" + name, name).select(*df.columns)
+
+
 def refresh_marts(ws: Workspace, as_of: dt.datetime | str) -> DataFrame:
     """Rebuild the six models from the workspace's bronze tables.
 

@@ -134,9 +134,7 @@ def process_events(ws: Workspace, log_rows: DataFrame, state: DataFrame, erp_ord
     ws.overwrite(normalize.route_poison(events), "poison")
     changes = normalize.order_changes(events)
     new_state = ws.overwrite(orders.upsert_orders(state, changes), "order_state")
-    touched = changes.select("marketplace", "marketplace_order_id").distinct()
-    delivered = new_state.join(touched, ["marketplace", "marketplace_order_id"], "left_semi")
-    drift = reconcile.detect_drift(delivered, erp_orders)
+    drift = reconcile.detect_drift(new_state, erp_orders)
     ws.overwrite(reconcile.note_updates(drift), "erp_note_updates")
     ws.overwrite(orders.upsert_counts(changes), "upsert_counts")
     return new_state

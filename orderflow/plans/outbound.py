@@ -158,6 +158,8 @@ def drain_outbox_until_quiet(
         latest = state.where(F.col("status") == "pending").agg(F.max(F.unix_micros("next_attempt_at"))).first()[0]
         if latest is not None:
             clock = max(clock, dt.datetime.fromtimestamp(latest / 1_000_000, dt.timezone.utc))
+    else:
+        raise RuntimeError(f"rows were still due after {max_cycles} cycles")
     ws.overwrite(state.select(*OUTBOX.fieldNames()), "outbox_state")
     return spark.createDataFrame(
         report, "cycle int, clock timestamp, pushed bigint, done bigint, retry bigint, dlq bigint, due_without_reply bigint"

@@ -43,9 +43,10 @@ def events_normalized_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sla_by_marketplace_job(spark: SparkSession, root: str) -> DataFrame:
-    """SLA mart with sketch quantiles."""
+    """SLA mart with sketch quantiles, published as a gold table once it meets its contract."""
     apply_required_conf(spark)
-    return gold.sla_by_marketplace(_orders(spark, root), exact=False)
+    ws = Workspace.fresh(spark, root, "sla-by-marketplace")
+    return quality.publish(ws, "sla_by_marketplace", gold.sla_by_marketplace(_orders(spark, root), exact=False))
 
 
 def sla_by_marketplace_exact_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,18 +88,24 @@ def high_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _reported(ws: Workspace, load: bronze.Load) -> DataFrame:
+    """Write how many rows a load appended to ``load_report`` and return the rows."""
+    ws.overwrite(ws.spark.createDataFrame([(load.table, load.written)], "table string, rows bigint"), "load_report")
+    return load.rows
+
+
 def load_bronze_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
     """Incremental copy of new log rows into bronze; returns the appended rows."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "load-bronze-webhooks")
-    return bronze.load_webhooks(ws, AS_OF).rows
+    return _reported(ws, bronze.load_webhooks(ws, AS_OF))
 
 
 def load_bronze_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Incremental append of changed order snapshots; returns the appended rows."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "load-bronze-orders")
-    return bronze.load_orders(ws, AS_OF).rows
+    return _reported(ws, bronze.load_orders(ws, AS_OF))
 
 
 def backfill_bronze_job(spark: SparkSession, root: str) -> DataFrame:

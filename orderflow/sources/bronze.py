@@ -32,8 +32,12 @@ class Load:
 
 
 def watermark_value(df: DataFrame, column: str) -> dt.datetime | None:
-    """Latest value of ``column``; None for an empty table."""
-    return df.agg(F.max(column)).first()[0]
+    """Latest value of ``column`` in UTC; None for an empty table.
+
+    Fetched as microseconds: a timestamp would arrive in the driver's own time zone.
+    """
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def high_watermarks(raw_webhooks: DataFrame, raw_orders: DataFrame) -> DataFrame:

@@ -25,17 +25,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """A directory written by Spark is readable once its commit marker or files exist."""
-    return path_exists(spark, path) and (
-        path_exists(spark, path + "/_SUCCESS") or not path_exists(spark, path + "/_temporary")
-    )
-
-
 def table_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Location of a table under ``root``, or None when it does not exist."""
     for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        if _has_data(spark, candidate):
+        if path_exists(spark, candidate):
             return candidate
     return None
 
@@ -46,13 +39,17 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     where: Column | None = None,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Typed scan of a table with optional projection and filter.
 
-    A missing table reads as empty with its declared schema.
+    A table that is being appended to reads as far as it is committed. A missing one is an
+    error, or empty with its declared schema where the caller says ``missing_ok``.
     """
     schema = TABLES[name]
     path = table_path(spark, root, name)
+    if path is None and not missing_ok:
+        raise FileNotFoundError(f"no table {name} under {root}")
     if path is None:
         df = spark.createDataFrame([], schema)
     else:
@@ -121,7 +118,7 @@ class Workspace:
         return f"{self.root}/runs/{self.run_id}/{name}"
 
     def exists(self, name: str) -> bool:
-        return _has_data(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """Input snapshot plus appended parts (declared tables only)."""

@@ -94,7 +94,7 @@ def order_batch(ws: Workspace, base_state: DataFrame, base_erp: DataFrame, batch
     current = state_before(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
     touched = changes.select(*KEY).distinct()
     subset = current.join(touched, KEY, "left_semi")
-    start = max(_max(base_state, "internal_id"), _max(everything(ws, "order_state", ORDER_STATE), "internal_id"))
+    start = max(_max(base_state, "internal_id"), _max(earlier(ws, "order_state", batch_id, ORDER_STATE), "internal_id"))
     updated = upsert_orders(subset, changes, start_id=start)
     written = write_batch(ws, "order_state", updated, batch_id)
     maybe_snapshot(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
@@ -223,7 +223,9 @@ def finish_webhook_rate(spark: SparkSession, ws: Workspace) -> DataFrame:
     if not ws.exists("webhook_rate"):
         return closing
     emitted = spark.read.parquet(ws.path("webhook_rate")).select(*closing.columns)
-    return emitted.unionByName(closing)
+    # A run without new input has no final watermark; windows in the sink stay as they are.
+    written = emitted.select("window_end").distinct()
+    return emitted.unionByName(closing.join(written, "window_end", "left_anti").select(*closing.columns))
 
 
 def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:

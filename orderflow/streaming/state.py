@@ -13,23 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sources.tables import Workspace, path_exists
+from orderflow.sources.tables import Workspace, table_path
 
 BATCH = "batch_id"
+FILES_PER_BATCH = 256
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A streaming read of a table under ``root`` (a folder, or a single exported file)."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if path_exists(spark, f"{root}/{name}.parquet") and not path_exists(spark, f"{root}/{name}.parquet/_SUCCESS"):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(path):
-            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-        return reader.parquet(f"{root}/{name}.parquet")
-    return reader.parquet(f"{root}/{name}")
+    """A streaming read of a table under ``root`` (a folder, or a single exported file).
+
+    A micro-batch takes ``max_files`` files, so the first one does not hold the whole table.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
+    found = table_path(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(found)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(path):
+        return reader.option("pathGlobFilter", path.getName()).parquet(root)
+    return reader.parquet(found)
 
 
 def write_batch(ws: Workspace, table: str, df: DataFrame, batch_id: int) -> DataFrame:

@@ -86,3 +86,15 @@ def test_internal_id_key_mode_reproduces_older_lookups(spark):
     rows = timeline.collect()
     assert [r.layer for r in rows] == ["bronze", "outbox", "silver"]
     assert [r.in_dlq for r in rows] == [False, True, False]
+
+
+def test_identifiers_end_where_their_text_ends_and_long_numbers_are_numbers(spark):
+    requests = spark.createDataFrame([("1",), ("1\n",), ("9" * 20,), ("x",)], "requested string")
+    state = spark.createDataFrame([(1, "paris", "PO-1")], "internal_id long, marketplace string, marketplace_order_id string")
+    found = {r.requested: r.internal_id for r in ops.lookup_orders(state, requests).collect()}
+    assert found == {"1": 1, "1\n": None, "9" * 20: None, "x": None}
+    outbox = spark.createDataFrame([], OUTBOX)
+    results = ops.replay_dlq(outbox, requests, "2024-04-02T00:00:00+00:00")[0]
+    assert {r.requested: r.result for r in results.collect()} == {
+        "1": "not_found", "1\n": "not_found", "9" * 20: "not_found", "x": "invalid",
+    }
