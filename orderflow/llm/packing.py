@@ -29,7 +29,7 @@ from orderflow.llm import textblocks as tb
 WINDOW = 4096
 END_ID = 2
 POOL = 512
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 48
 
 # Punctuation that may end a word, and control characters at which only Python splits.

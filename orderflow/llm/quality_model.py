@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ ORDER = 4
 QUANTILE = 0.99
 SLACK = 1.25
 PRIOR = 100
+SCORED_BYTES = 1 << 18
 
 # Classes: 0 white space, 1-26 a to z, then capitals, digits, other letters, sentence
 # punctuation and all other signs. Bytes that continue a character count as none.
@@ -100,7 +100,7 @@ def train(trusted: DataFrame, text: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for _, _, data, offsets in tb.blocks(batch.column(0)):
+            for _, _, data, offsets in tb.blocks(batch.column(0), SCORED_BYTES):
                 gram, _, stuck = grams(data, offsets)
                 total += np.bincount(gram[~stuck], minlength=size)
         seen = np.flatnonzero(total)
@@ -122,16 +122,16 @@ def with_perplexity(docs: DataFrame, model: np.ndarray, text: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
     usual = float(np.log(SYMBOLS) / 2)
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         out = np.full(len(column), np.nan)
-        for first, end, data, offsets in tb.blocks(pa.array(column, pa.large_string())):
+        for first, end, data, offsets in tb.blocks(column, SCORED_BYTES):
             gram, rows, _ = grams(data, offsets)
             n = np.bincount(rows, minlength=end - first)
             loss = np.bincount(rows, -shared.value[gram].astype(np.float64), end - first)
             words = np.bincount(rows, gram & (SYMBOLS - 1), end - first)
             out[first:end] = np.where(words > 0, np.exp((loss + PRIOR * usual) / (n + PRIOR)), np.nan)
-        return pd.Series(out)
+        return pa.array(out)
 
     return docs.withColumn("perplexity", F.nanvl(score(F.col(text).cast("string")), F.lit(None).cast("double")))
 
