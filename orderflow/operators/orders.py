@@ -48,9 +48,8 @@ def upsert_orders(state: DataFrame, changes: DataFrame, start_id: int | None = N
     keyed = state.where(F.col("marketplace_order_id").isNotNull())
     unkeyed = state.where(F.col("marketplace_order_id").isNull()).select(*STATE_COLUMNS)
 
-    merged = keyed.join(latest, KEY, "full")
     has_change = F.col("last").isNotNull()
-    updated = merged.where(F.col("internal_id").isNotNull()).select(
+    updated = keyed.join(latest, KEY, "left").select(
         "internal_id",
         F.when(has_change, F.col("last.odoo_order_id")).otherwise(F.col("odoo_order_id")).alias("odoo_order_id"),
         *KEY,
@@ -59,7 +58,10 @@ def upsert_orders(state: DataFrame, changes: DataFrame, start_id: int | None = N
         "created_at",
         F.when(has_change, F.col("last.processed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    fresh = merged.where(F.col("internal_id").isNull()).select(
+    # The changes are the smaller side: they find their known keys first, so that the
+    # anti-join never moves the state, and both joins can broadcast a small batch.
+    known = keyed.select(*KEY).join(latest.select(*KEY), KEY, "left_semi")
+    fresh = latest.join(known, KEY, "left_anti").select(
         F.col("last.odoo_order_id").alias("odoo_order_id"),
         *KEY,
         F.col("last.status").alias("status"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from orderflow.config import (
     PARIS,
 )
 from orderflow.functions import json as J
+from orderflow.functions.jsontext import JsonText, canonical_json, sorted_json
 from orderflow.functions.timefmt import add_seconds, utc_literal
 from orderflow.sources.ids import assign_ids, max_id
 from orderflow.sources.schemas import OUTBOX
@@ -44,25 +46,67 @@ def assemble_orders(erp_orders: DataFrame, erp_lines: DataFrame, erp_products: D
     truncated toward zero, and a document with a quantity below 1 is flagged invalid
     rather than failing the run.
     """
-    confirmed = erp_orders.where(F.col("state").isin(*CONFIRMED_ERP_STATES)).select(
+    confirmed = confirmed_orders(erp_orders)
+    lines = order_lines(confirmed, erp_lines, erp_products)
+    items = lines.groupBy("order_id").agg(F.array_sort(F.array_distinct(F.collect_list("line"))).alias("lines"))
+    buyer, external_ref = document_names()
+    return confirmed.join(items, "order_id").select(
+        F.col("order_id").alias("odoo_order_id"),
+        buyer,
+        F.transform("lines", lambda x: F.struct(x["sku"].alias("sku"), x["qty"].alias("qty"))).alias("items"),
+        external_ref,
+        (~F.exists("lines", lambda x: x["qty"] < 1)).alias("valid"),
+    )
+
+
+def confirmed_orders(erp_orders: DataFrame) -> DataFrame:
+    """``order_id, partner_name`` of the ERP orders that may be sent."""
+    return erp_orders.where(F.col("state").isin(*CONFIRMED_ERP_STATES)).select(
         F.col("id").alias("order_id"), "partner_name"
     )
+
+
+def document_names() -> list[Column]:
+    """Buyer and external reference of the document of a confirmed order."""
+    return [
+        F.coalesce(F.col("partner_name"), F.lit("unknown")).alias("buyer"),
+        F.concat(F.lit("odoo-"), F.col("order_id").cast("string")).alias("external_ref"),
+    ]
+
+
+def order_lines(confirmed: DataFrame, erp_lines: DataFrame, erp_products: DataFrame) -> DataFrame:
+    """``order_id, line`` for every line of a confirmed order that has a product.
+
+    ``line`` holds ``position, sku, qty`` (truncated toward zero) and the ``quantity`` as entered.
+    """
     products = erp_products.select(F.col("id").alias("product_id"), "default_code")
     code_ok = F.col("default_code").isNotNull() & (F.col("default_code") != "")
     sku = F.when(code_ok, F.col("default_code")).otherwise(F.concat(F.lit("PID-"), F.col("product_id").cast("string")))
-    lines = (
+    quantity = F.col("product_uom_qty")
+    return (
         erp_lines.where(F.col("product_id").isNotNull())
         .join(confirmed.select("order_id"), "order_id", "left_semi")
         .join(products, "product_id", "left")
-        .select("order_id", F.struct("position", sku.alias("sku"), F.col("product_uom_qty").cast("long").alias("qty")).alias("line"))
+        .select(
+            "order_id",
+            F.struct("position", sku.alias("sku"), quantity.cast("long").alias("qty"), quantity.alias("quantity")).alias("line"),
+        )
     )
-    items = lines.groupBy("order_id").agg(F.array_sort(F.array_distinct(F.collect_list("line"))).alias("lines"))
+
+
+def invalid_documents(erp_orders: DataFrame, erp_lines: DataFrame, erp_products: DataFrame) -> DataFrame:
+    """Confirmed orders that cannot be sent because an item's quantity is below 1.
+
+    Returns ``odoo_order_id, buyer, external_ref, bad_items``; the items carry the quantity
+    as entered, so that the lines can be corrected. Only faulty lines are gathered, so an
+    order with very many good lines costs nothing here.
+    """
+    confirmed = confirmed_orders(erp_orders)
+    faulty = order_lines(confirmed, erp_lines.where(F.col("product_uom_qty") < 1), erp_products)
+    items = faulty.groupBy("order_id").agg(F.array_sort(F.array_distinct(F.collect_list("line"))).alias("lines"))
+    bad = F.transform("lines", lambda x: F.struct(x["position"].alias("position"), x["sku"].alias("sku"), x["quantity"].alias("quantity")))
     return confirmed.join(items, "order_id").select(
-        F.col("order_id").alias("odoo_order_id"),
-        F.coalesce(F.col("partner_name"), F.lit("unknown")).alias("buyer"),
-        F.transform("lines", lambda x: F.struct(x["sku"].alias("sku"), x["qty"].alias("qty"))).alias("items"),
-        F.concat(F.lit("odoo-"), F.col("order_id").cast("string")).alias("external_ref"),
-        (~F.exists("lines", lambda x: x["qty"] < 1)).alias("valid"),
+        F.col("order_id").alias("odoo_order_id"), *document_names(), bad.alias("bad_items")
     )
 
 
@@ -111,14 +155,13 @@ def enqueue_outbox(
 # ---------------------------------------------------------------- payloads and requests
 
 
-def payload_valid(payload: Column) -> Column:
-    """True when the payload is a valid order document; never NULL.
+def document_valid(doc: Column) -> Column:
+    """True when a parsed payload is a valid order document; never NULL.
 
     Required: integer ``odoo_order_id``, string ``buyer`` and ``external_ref``, and a
     non-empty ``items`` list whose elements are objects with a non-empty string ``sku``
     and an integer ``qty`` above 0. Extra keys are allowed.
     """
-    doc = J.parse_object(payload)
     items = F.try_variant_get(doc, "$.items", "array<variant>")
 
     def item_ok(x: Column) -> Column:
@@ -144,12 +187,11 @@ def payload_valid(payload: Column) -> Column:
 
 def validate_payloads(outbox: DataFrame) -> DataFrame:
     """``id, valid`` for every outbox row."""
-    return outbox.select("id", payload_valid(F.col("payload")).alias("valid"))
+    return outbox.select("id", document_valid(J.parse_object(F.col("payload"))).alias("valid"))
 
 
-def render_body(target: Column, payload: Column) -> Column:
-    """Marketplace-specific request JSON built from a valid payload."""
-    doc = F.try_parse_json(payload)
+def render_body(target: Column, doc: Column) -> Column:
+    """Marketplace-specific request JSON built from a valid parsed payload."""
     items = F.try_variant_get(doc, "$.items", f"array<{ITEM}>")
     buyer = F.try_variant_get(doc, "$.buyer", "string")
     ref = F.try_variant_get(doc, "$.external_ref", "string")
@@ -171,24 +213,37 @@ def render_body(target: Column, payload: Column) -> Column:
 
 
 def render_requests(outbox: DataFrame) -> DataFrame:
-    """``id, target_adapter, body`` for rows with a valid payload and a known target."""
-    ok = payload_valid(F.col("payload")) & F.col("target_adapter").isin(*MARKETPLACE_NAMES)
-    return outbox.where(ok).select(
-        "id", "target_adapter", render_body(F.col("target_adapter"), F.col("payload")).alias("body")
+    """``id, target_adapter, body`` for rows with a valid payload and a known target.
+
+    The body is NULL exactly for the other rows, so the filter on it comes last and the
+    payload is parsed in one projection.
+    """
+    parsed = outbox.where(F.col("target_adapter").isin(*MARKETPLACE_NAMES)).select(
+        "id", "target_adapter", J.parse_object(F.col("payload")).alias("_doc")
+    )
+    doc = F.col("_doc")
+    return parsed.select(
+        "id", "target_adapter", F.when(document_valid(doc), render_body(F.col("target_adapter"), doc)).alias("body")
+    ).where(F.col("body").isNotNull())
+
+
+def no_adapter(target: Column) -> Column:
+    """The error of a push to an unknown target; NULL for known ones."""
+    return F.when(
+        ~target.isin(*MARKETPLACE_NAMES), F.concat(F.lit("no adapter registered for '"), target, F.lit("'"))
     )
 
 
+def push_fault(outbox: DataFrame) -> Column:
+    """Why a row can never be pushed (unknown target or invalid payload), else NULL."""
+    invalid = F.when(~document_valid(J.parse_object(outbox["payload"])), F.lit("invalid payload"))
+    return F.coalesce(no_adapter(outbox["target_adapter"]), invalid)
+
+
 def unsendable(outbox: DataFrame) -> DataFrame:
     """Rows that cannot be pushed: invalid payload or unknown target, with the reason."""
-    valid = payload_valid(F.col("payload"))
-    known = F.col("target_adapter").isin(*MARKETPLACE_NAMES)
-    return outbox.where(~valid | ~known).select(
-        "id",
-        "aggregate_id",
-        "target_adapter",
-        F.when(~known, F.concat(F.lit("no adapter registered for '"), F.col("target_adapter"), F.lit("'")))
-        .otherwise(F.lit("invalid payload"))
-        .alias("reason"),
+    return outbox.select("id", "aggregate_id", "target_adapter", push_fault(outbox).alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
@@ -223,12 +278,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     permanent = F.coalesce(~ok & code.between(400, 499) & (code != 429), F.lit(False))
     error = (
         F.when(ok, F.lit(None).cast("string"))
+        .when(no_adapter(target).isNotNull(), no_adapter(target))
         .when(F.col("transport_error").isNotNull(), F.col("transport_error"))
         .when(code.isNull(), F.lit("no response"))
-        .when(code == 429, F.lit("rate limited (status 429)"))
-        .when(code >= 400, F.concat(target, F.lit(" push_order -> "), code.cast("string")))
-        .when(doc.isNull(), F.lit("invalid response body"))
-        .when(~J.is_present(id_v), F.lit("'id'"))
+        .when(code == 429, F.lit("rate limited (retry after 1.0s)"))
+        .when(code >= 400, F.concat(target, F.when(target == PARIS.name, " POST /orders -> ").otherwise(" push_order -> "), code.cast("string")))
+        .when(doc.isNull() | ~J.is_present(id_v), F.lit("'id'"))
         .otherwise(F.lit("'status'"))
     )
     status = F.when(target == MERCADOLIBRE.name, F.coalesce(J.py_text(status_v), F.lit("created"))).otherwise(
@@ -261,96 +316,100 @@ def backoff_seconds(outbox_id: Column, attempts: Column) -> Column:
 
 @dataclass
 class Applied:
-    """Result of applying push results: new outbox state, dead letters, and attempts."""
+    """Result of applying push results.
+
+    ``state`` is the new outbox, ``dead_letters`` the rows that reached the dead-letter
+    status, ``attempts`` one row per applied result and ``pushes`` their number per row.
+    """
 
     state: DataFrame
     dead_letters: DataFrame
     attempts: DataFrame
+    pushes: DataFrame
 
 
-def apply_attempts(
-    outbox: DataFrame, results: DataFrame, as_of: dt.datetime | str, max_attempts: int = MAX_ATTEMPTS
-) -> Applied:
-    """Fold push results into outbox state.
-
-    Only ``pending`` rows change. Per row, results apply in ``seq`` order until the
-    first success or the failure that reaches ``max_attempts``; later ones are
-    ignored. Each failure sets ``n = attempts + 1``: below the limit the row stays
-    pending and is due at the result time plus backoff; at the limit it becomes
-    ``dlq`` with ``next_attempt_at`` unchanged. A success marks it ``done``. The
-    ``permanent`` flag does not shorten retries.
-
-    No row can need more than ``max_attempts`` failures, so failures are cut to the
-    first ``max_attempts`` per row with a window limit that Spark applies before the
-    shuffle; an outbox row with millions of logged replies costs no more than one
-    with five.
+def transitions(outbox: DataFrame, results: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """What the push results do to each pending outbox row that has any.
+
+    Per row, results apply in ``seq`` order until the first success or the failure that
+    reaches ``max_attempts``; later ones are ignored. Each failure sets ``n = attempts + 1``:
+    below the limit the row stays pending and is due at the result time plus backoff; at the
+    limit it becomes ``dlq`` with ``next_attempt_at`` unchanged. A success marks it ``done``.
+    The ``permanent`` flag does not shorten retries.
+
+    A row needs at most ``max_attempts`` failures less its own attempts. The lowest attempts
+    of all rows give a bound for a window limit that Spark applies before the shuffle, so an
+    outbox row with millions of logged replies costs no more than one with five.
     """
-    when = utc_literal(as_of)
-    first_ok = results.where(F.col("ok")).groupBy("outbox_id").agg(F.min("seq").alias("ok_seq"))
+    pending = outbox.where(F.col("status") == "pending").select("id", "target_adapter", "attempts", "next_attempt_at")
+    lowest = pending.agg(F.min("attempts")).first()[0] or 0
     by_row = Window.partitionBy("outbox_id").orderBy("seq")
+    result = F.struct("seq", "ts", "error", "duration_seconds")
+    first_ok = results.where(F.col("ok")).groupBy("outbox_id").agg(F.min_by(result, "seq").alias("success"))
     failures = (
         results.where(~F.col("ok"))
         .withColumn("_rank", F.row_number().over(by_row))
-        .where(F.col("_rank") <= max_attempts)
+        .where(F.col("_rank") <= max_attempts - min(lowest, 0))
         .groupBy("outbox_id")
-        .agg(F.array_sort(F.collect_list(F.struct("seq", "ts", "error", "duration_seconds"))).alias("fails"))
+        .agg(F.array_sort(F.collect_list(result)).alias("fails"))
     )
-    pending = outbox.where(F.col("status") == "pending")
-    joined = (
-        pending.join(first_ok, pending["id"] == first_ok["outbox_id"], "left")
-        .drop("outbox_id")
-        .join(failures, pending["id"] == failures["outbox_id"], "left")
-        .drop("outbox_id")
-        .where(F.col("ok_seq").isNotNull() | F.col("fails").isNotNull())
+    replied = first_ok.join(failures, "outbox_id", "full").withColumnRenamed("outbox_id", "id")
+    earlier = F.filter(
+        F.coalesce("fails", F.array().cast("array<struct<seq:bigint,ts:timestamp,error:string,duration_seconds:double>>")),
+        lambda x: F.col("success").isNull() | (x["seq"] < F.col("success.seq")),
     )
     a0 = F.col("attempts")
-    k = F.greatest(F.lit(max_attempts) - a0, F.lit(1))
-    no_fails = F.array().cast("array<struct<seq:bigint,ts:timestamp,error:string,duration_seconds:double>>")
-    before = F.filter(
-        F.coalesce("fails", no_fails), lambda x: F.col("ok_seq").isNull() | (x["seq"] < F.col("ok_seq"))
+    allowed = F.greatest(F.lit(max_attempts) - a0, F.lit(1))
+    dead = F.size("_earlier") >= F.col("_allowed")
+    counted = (
+        pending.join(replied, "id")
+        .withColumns({"_earlier": earlier, "_allowed": allowed})
+        .withColumns({"to_dlq": dead, "failed": F.when(dead, F.col("_allowed")).otherwise(F.size("_earlier")).cast("int")})
+        .withColumns(
+            {
+                "applied": F.slice("_earlier", F.lit(1), F.col("failed")),
+                "done": ~F.col("to_dlq") & F.col("success").isNotNull(),
+                # The failure that reaches the limit schedules no retry.
+                "_retries": F.col("failed") - F.col("to_dlq").cast("int"),
+            }
+        )
     )
-    staged = joined.withColumn("_before", before).withColumn("_m", F.size("_before")).withColumn("_k", k)
-
-    def retry_at(index: Column, n: Column) -> Column:
-        fail = F.element_at(F.col("_before"), index.cast("int"))
-        return add_seconds(fail["ts"], backoff_seconds(F.col("id"), n))
-
-    m, kk = F.col("_m"), F.col("_k")
-    to_dlq = m >= kk
-    done = ~to_dlq & F.col("ok_seq").isNotNull()
-    # Failures applied, and how many of them scheduled a retry (the one reaching the
-    # limit does not). The last retry sets next_attempt_at; with none it is unchanged.
-    applied_fails = F.when(to_dlq, kk).otherwise(m)
-    retries = applied_fails - F.when(to_dlq, 1).otherwise(0)
-    last_retry_next = F.when(retries >= 1, retry_at(retries, a0 + retries)).otherwise(F.col("next_attempt_at"))
-    changed = staged.select(
+    last_retry = F.try_element_at("applied", F.greatest("_retries", F.lit(1)))["ts"]
+    retry_at = add_seconds(last_retry, backoff_seconds(F.col("id"), a0 + F.col("_retries")))
+    return counted.select(
         "id",
-        F.when(to_dlq, "dlq").when(done, "done").otherwise("pending").alias("new_status"),
-        (a0 + applied_fails).alias("new_attempts"),
-        last_retry_next.alias("new_next"),
-        F.when(done, F.lit(None).cast("string")).otherwise(F.element_at("_before", applied_fails.cast("int"))["error"]).alias("new_error"),
-        F.slice("_before", 1, applied_fails.cast("int")).alias("_applied"),
-        to_dlq.alias("_dlq"),
-        done.alias("_done"),
-        "ok_seq",
+        "target_adapter",
+        F.when(F.col("to_dlq"), "dlq").when(F.col("done"), "done").otherwise("pending").alias("new_status"),
+        (a0 + F.col("failed")).alias("new_attempts"),
+        F.when(F.col("_retries") >= 1, retry_at).otherwise(F.col("next_attempt_at")).alias("new_next"),
+        F.when(~F.col("done"), F.try_element_at("applied", F.greatest("failed", F.lit(1)))["error"]).alias("new_error"),
+        "applied",
+        "to_dlq",
+        F.when(F.col("done"), F.col("success")).alias("success"),
     )
-    state = (
-        outbox.join(changed, "id", "left")
-        .select(
-            "id",
-            "aggregate_type",
-            "aggregate_id",
-            "payload",
-            "target_adapter",
-            F.coalesce("new_status", "status").alias("status"),
-            F.coalesce("new_attempts", "attempts").alias("attempts"),
-            F.when(F.col("new_status").isNotNull(), F.col("new_next")).otherwise(F.col("next_attempt_at")).alias("next_attempt_at"),
-            F.when(F.col("new_status").isNotNull(), F.col("new_error")).otherwise(F.col("error_log")).alias("error_log"),
-            "created_at",
-            F.when(F.col("new_status").isNotNull(), when).otherwise(F.col("updated_at")).alias("updated_at"),
-        )
+
+
+def apply_attempts(
+    outbox: DataFrame, results: DataFrame, as_of: dt.datetime | str, max_attempts: int = MAX_ATTEMPTS
+) -> Applied:
+    """Fold push results into outbox state; see ``transitions`` for the rules.
+
+    The transitions are stored once, as the new state, the dead letters and the attempts
+    all derive from them.
+    """
+    when = utc_literal(as_of)
+    changed = materialize(transitions(outbox, results, max_attempts))
+    moved = F.col("new_status").isNotNull()
+    state = outbox.join(changed.drop("target_adapter"), "id", "left").withColumns(
+        {
+            "status": F.coalesce("new_status", "status"),
+            "attempts": F.coalesce("new_attempts", "attempts"),
+            "next_attempt_at": F.when(moved, F.col("new_next")).otherwise(F.col("next_attempt_at")),
+            "error_log": F.when(moved, F.col("new_error")).otherwise(F.col("error_log")),
+            "updated_at": F.when(moved, when).otherwise(F.col("updated_at")),
+        }
     )
-    dead = changed.where("_dlq").join(outbox.select("id", "aggregate_id", "target_adapter", "payload"), "id").select(
+    dead = changed.where("to_dlq").join(outbox.select("id", "aggregate_id", "payload"), "id").select(
         F.col("id").alias("outbox_id"),
         "aggregate_id",
         "target_adapter",
@@ -358,39 +417,138 @@ def apply_attempts(
         F.col("new_error").alias("error"),
         "payload",
     )
-    attempts = _attempt_outcomes(changed, outbox, results)
-    return Applied(state.select(*OUTBOX.fieldNames()), dead, attempts)
+    pushes = changed.select("id", (F.size("applied") + F.col("success").isNotNull().cast("int")).cast("long").alias("pushes"))
+    return Applied(state.select(*OUTBOX.fieldNames()), dead, _attempt_outcomes(changed), pushes)
 
 
-def _attempt_outcomes(changed: DataFrame, outbox: DataFrame, results: DataFrame) -> DataFrame:
+def _attempt_outcomes(changed: DataFrame) -> DataFrame:
     """``ts, target_adapter, outcome, duration_seconds`` per applied result."""
-    fails = changed.select(
-        "id", "_dlq", F.size("_applied").alias("_n"), F.posexplode("_applied").alias("_pos", "f")
-    ).select(
-        "id",
-        F.col("f.ts").alias("ts"),
-        F.when(F.col("_dlq") & (F.col("_pos") == F.col("_n") - 1), "dlq").otherwise("retry").alias("outcome"),
-        F.col("f.duration_seconds").alias("duration_seconds"),
+    last = F.size("applied") - 1
+
+    def outcome(result: Column, name: Column) -> Column:
+        return F.struct(result["ts"].alias("ts"), name.alias("outcome"), result["duration_seconds"].alias("duration_seconds"))
+
+    failed = F.transform(
+        "applied", lambda x, i: outcome(x, F.when(F.col("to_dlq") & (i == last), "dlq").otherwise("retry"))
+    )
+    succeeded = F.filter(F.array(outcome(F.col("success"), F.lit("done"))), lambda x: F.col("success").isNotNull())
+    return changed.select("target_adapter", F.explode(F.concat(failed, succeeded)).alias("x")).select(
+        "x.ts", "target_adapter", "x.outcome", "x.duration_seconds"
+    )
+
+
+def drain(outbox: DataFrame, results: DataFrame, as_of: dt.datetime | str, max_attempts: int = MAX_ATTEMPTS) -> Applied:
+    """Push every pending row until it is done, dead-lettered or has no reply left.
+
+    The n-th push of a row gets its n-th result, and a retry always comes due in the end, so
+    the cycles of a worker collapse into one pass over the results. Rows that can never be
+    pushed fail every attempt whatever was logged for them, and end as dead letters.
+    """
+    judged = materialize(outbox.withColumn("_fault", push_fault(outbox)))
+    applied = apply_attempts(judged.where(F.col("_fault").isNull()), results, as_of, max_attempts)
+    faulty = judged.where(F.col("_fault").isNotNull())
+    stuck = F.col("status") == "pending"
+    failing = F.greatest(F.lit(max_attempts) - F.col("attempts"), F.lit(1)).cast("long")
+    pushes = faulty.where(stuck).select("id", failing.alias("pushes"))
+    dead = faulty.where(stuck).select(
+        F.col("id").alias("outbox_id"),
+        "aggregate_id",
+        "target_adapter",
+        (F.col("attempts") + failing).alias("attempts"),
+        F.col("_fault").alias("error"),
+        "payload",
     )
-    oks = (
-        changed.where("_done")
-        .join(results.where("ok"), (F.col("id") == F.col("outbox_id")) & (F.col("seq") == F.col("ok_seq")))
-        .select("id", "ts", F.lit("done").alias("outcome"), "duration_seconds")
+    state = faulty.select(
+        *[c for c in OUTBOX.fieldNames() if c not in ("status", "attempts", "error_log", "updated_at")],
+        F.when(stuck, "dlq").otherwise(F.col("status")).alias("status"),
+        F.when(stuck, F.col("attempts") + failing).otherwise(F.col("attempts")).alias("attempts"),
+        F.when(stuck, F.col("_fault")).otherwise(F.col("error_log")).alias("error_log"),
+        F.when(stuck, utc_literal(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    return Applied(
+        applied.state.unionByName(state),
+        applied.dead_letters.unionByName(dead),
+        applied.attempts,
+        applied.pushes.unionByName(pushes),
     )
-    targets = outbox.select("id", "target_adapter")
-    return fails.unionByName(oks).join(targets, "id").select("ts", "target_adapter", "outcome", "duration_seconds")
 
 
 def dead_letter_records(applied: Applied) -> DataFrame:
-    """Dead-letter messages for rows that reached ``dlq`` in this application."""
-    return applied.dead_letters.select("outbox_id", "aggregate_id", "target_adapter", "attempts", "payload")
+    """Dead letters of the rows that reached ``dlq`` in this application, with the tipping error."""
+    return applied.dead_letters.select("outbox_id", "aggregate_id", "target_adapter", "attempts", "error", "payload")
 
 
 def dead_letter_messages(dead_letters: DataFrame) -> DataFrame:
-    """Dead letters as compact JSON with sorted keys, as published to the failed-sync topic."""
+    """Dead letters as published to the failed-sync topic: ``outbox_id, aggregate_id, target_adapter, message``.
+
+    The message nests the payload as JSON with every number as it was written, which Spark's
+    own JSON types do not keep, so the text is built by a small Python helper in Arrow batches.
+    """
+
+    @F.pandas_udf("string")
+    def message(outbox_id: pd.Series, aggregate_id: pd.Series, target: pd.Series, attempts: pd.Series,
+                error: pd.Series, payload: pd.Series) -> pd.Series:
+        rows = zip(outbox_id, aggregate_id, target, attempts, error, payload)
+        return pd.Series(
+            [
+                sorted_json(
+                    {
+                        "outbox_id": JsonText(number),
+                        "aggregate_id": aggregate,
+                        "target_adapter": to,
+                        "attempts": JsonText(tries),
+                        "error": reason,
+                        "payload": canonical_json(text),
+                    }
+                )
+                for number, aggregate, to, tries, reason, text in rows
+            ],
+            dtype=object,
+        )
+
     return dead_letters.select(
         "outbox_id",
-        J.ascii_escape(
-            J.compact_json(F.struct("aggregate_id", "attempts", "error", "outbox_id", "payload", "target_adapter"))
+        "aggregate_id",
+        "target_adapter",
+        message(
+            F.col("outbox_id").cast("string"), "aggregate_id", "target_adapter", F.col("attempts").cast("string"), "error", "payload"
         ).alias("message"),
     )
+
+
+def order_sync_status(
+    erp_orders: DataFrame, erp_lines: DataFrame, outbox: DataFrame, order_state: DataFrame
+) -> DataFrame:
+    """How far the sync of each confirmed ERP order got, per marketplace.
+
+    Returns ``odoo_order_id, target_adapter, stage, error_log, marketplace_status``. ``stage``
+    is the status of the order's newest outbox row, or why there is none: ``no_items``,
+    ``invalid_document`` or ``not_enqueued``.
+    """
+    confirmed = confirmed_orders(erp_orders).select("order_id")
+    lines = erp_lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
+        F.min(F.col("product_uom_qty").cast("long")).alias("lowest")
+    )
+    queued = outbox.groupBy("aggregate_id", "target_adapter").agg(
+        F.max_by(F.struct("status", "error_log"), "id").alias("queued")
+    )
+    reported = order_state.where(F.col("odoo_order_id").isNotNull()).groupBy(
+        F.col("odoo_order_id").alias("order_id"), F.col("marketplace").alias("target_adapter")
+    ).agg(F.max_by("status", F.struct("updated_at", "internal_id")).alias("marketplace_status"))
+    unqueued = (
+        F.when(F.col("lowest").isNull(), "no_items").when(F.col("lowest") < 1, "invalid_document").otherwise("not_enqueued")
+    )
+    return (
+        confirmed.join(lines, "order_id", "left")
+        .withColumn("target_adapter", F.explode(F.array(*[F.lit(m) for m in MARKETPLACE_NAMES])))
+        .withColumn("aggregate_id", F.col("order_id").cast("string"))
+        .join(queued, ["aggregate_id", "target_adapter"], "left")
+        .join(reported, ["order_id", "target_adapter"], "left")
+        .select(
+            F.col("order_id").alias("odoo_order_id"),
+            "target_adapter",
+            F.coalesce("queued.status", unqueued).alias("stage"),
+            F.col("queued.error_log").alias("error_log"),
+            "marketplace_status",
+        )
+    )

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.config import MAX_ATTEMPTS
 from orderflow.operators import outbox as ob
 from orderflow.operators import reconcile as drift_ops
 from orderflow.session import apply_required_conf
-from orderflow.sources.schemas import OUTBOX
 from orderflow.sources.tables import Workspace, read_table
 
 AS_OF = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
@@ -91,7 +89,7 @@ def apply_results(ws: Workspace, outbox: DataFrame, responses: DataFrame, as_of:
     state = ws.overwrite(applied.state, "outbox_state")
     dead = ws.overwrite(applied.dead_letters, "failed_syncs")
     ws.overwrite(ob.dead_letter_messages(dead), "failed_sync_messages")
-    return ob.Applied(state, dead, applied.attempts)
+    return ob.Applied(state, dead, applied.attempts, applied.pushes)
 
 
 def apply_attempts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -110,68 +108,59 @@ def dead_letter_records_job(spark: SparkSession, root: str) -> DataFrame:
     return ob.dead_letter_records(applied)
 
 
-def drain_outbox_until_quiet(
-    ws: Workspace, outbox: DataFrame, responses: DataFrame, as_of: dt.datetime, max_cycles: int = 50
+def dead_letter_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed-sync message of every row that reaches the DLQ, as written to the topic's table."""
+    apply_required_conf(spark)
+    ws = Workspace.fresh(spark, root, "dead-letter-messages")
+    apply_results(ws, read_table(spark, root, "outbox"), read_table(spark, root, "responses"), AS_OF)
+    return ws.read_written("failed_sync_messages")
+
+
+def invalid_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed orders that cannot be enqueued, with the lines to correct."""
+    apply_required_conf(spark)
+    tables = [read_table(spark, root, name) for name in ("erp_orders", "erp_lines", "erp_products")]
+    return ob.invalid_documents(*tables)
+
+
+def order_sync_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sync of every confirmed order got, per marketplace."""
+    apply_required_conf(spark)
+    tables = [read_table(spark, root, name) for name in ("erp_orders", "erp_lines", "outbox", "order_state")]
+    return ob.order_sync_status(*tables)
+
+
+def drain_outbox(
+    ws: Workspace, outbox: DataFrame, fresh: DataFrame, responses: DataFrame, push_replies: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
-    """Run outbound cycles until no due row has a reply left to apply.
-
-    Each cycle pushes every due row once: its next logged reply (by ``seq``) is the
-    answer to that push. The clock then moves to the latest retry time, so every
-    pending row is due again in the next cycle. A row needs at most ``MAX_ATTEMPTS``
-    failures or one success to leave ``pending``, so the loop ends within that many
-    cycles plus one; ``max_cycles`` is a safety net. Each cycle's state is written and
-    read back, which cuts the lineage. Returns one row per cycle:
-    ``cycle, clock, pushed, done, retry, dlq, due_without_reply``; the last row is the
-    cycle in which no due row had a reply left (rows enqueued by this run have none).
+    """Push all pending rows until only rows without a further reply are pending.
+
+    Replies to the rows of ``outbox`` come from ``responses`` by outbox id, those to the
+    newly enqueued rows ``fresh`` from ``push_replies`` by ERP id and target. Writes the final
+    ``outbox_state``, its ``failed_syncs`` and their messages. Returns ``aggregate_id,
+    target_adapter, status, attempts, pushes`` for every row.
     """
-    spark = ws.spark
-    replies = ob.classify_responses(responses)
-    by_row = Window.partitionBy("outbox_id").orderBy("seq")
-    replies = replies.withColumn("push", F.row_number().over(by_row)).where(F.col("push") <= MAX_ATTEMPTS + 1)
-    replies = ws.overwrite(replies, "_replies")
-    state = ws.overwrite(outbox.withColumn("_pushes", F.lit(0)), "_state_0")
-    clock = as_of
-    report = []
-    for cycle in range(1, max_cycles + 1):
-        due = ob.due(state, clock).select("id", (F.col("_pushes") + 1).alias("push"))
-        answers = replies.join(due, (replies["outbox_id"] == due["id"]) & (replies["push"] == due["push"]), "left_semi")
-        answered = answers.count()
-        unanswered = due.count() - answered
-        if answered == 0:
-            report.append((cycle, clock, 0, 0, 0, 0, unanswered))
-            break
-        applied = ob.apply_attempts(state.select(*OUTBOX.fieldNames()), answers, clock)
-        pushed = answers.select(F.col("outbox_id").alias("id"), F.lit(1).alias("_pushed"))
-        nxt = (
-            applied.state.join(state.select("id", "_pushes"), "id")
-            .join(pushed, "id", "left")
-            .withColumn("_pushes", F.col("_pushes") + F.coalesce("_pushed", F.lit(0)))
-            .drop("_pushed")
-        )
-        ws.overwrite(applied.dead_letters, f"failed_syncs/cycle={cycle}")
-        state = ws.overwrite(nxt, f"_state_{cycle}")
-        counts = applied.attempts.groupBy("outcome").count().collect()
-        tally = {r["outcome"]: r["count"] for r in counts}
-        report.append(
-            (cycle, clock, sum(tally.values()), tally.get("done", 0), tally.get("retry", 0), tally.get("dlq", 0), unanswered)
-        )
-        latest = state.where(F.col("status") == "pending").agg(F.max(F.unix_micros("next_attempt_at"))).first()[0]
-        if latest is not None:
-            clock = max(clock, dt.datetime.fromtimestamp(latest / 1_000_000, dt.timezone.utc))
-    else:
-        raise RuntimeError(f"rows were still due after {max_cycles} cycles")
-    ws.overwrite(state.select(*OUTBOX.fieldNames()), "outbox_state")
-    return spark.createDataFrame(
-        report, "cycle int, clock timestamp, pushed bigint, done bigint, retry bigint, dlq bigint, due_without_reply bigint"
+    ids = fresh.select(F.col("id").alias("outbox_id"), "aggregate_id", "target_adapter")
+    new_replies = push_replies.withColumn("aggregate_id", F.col("order_id").cast("string")).join(
+        ids, ["aggregate_id", "target_adapter"]
+    )
+    old = ob.drain(outbox, ob.classify_responses(responses), as_of)
+    new = ob.drain(fresh, ob.classify_responses(new_replies), as_of)
+    dead = ws.overwrite(old.dead_letters.unionByName(new.dead_letters), "failed_syncs")
+    ws.overwrite(ob.dead_letter_messages(dead), "failed_sync_messages")
+    state = ws.overwrite(old.state.unionByName(new.state), "outbox_state")
+    return state.join(old.pushes.unionByName(new.pushes), "id", "left").select(
+        "aggregate_id", "target_adapter", "status", "attempts", F.coalesce("pushes", F.lit(0).cast("long")).alias("pushes")
     )
 
 
 def drain_outbox_until_quiet_job(spark: SparkSession, root: str) -> DataFrame:
-    """Enqueue, then push and apply replies cycle after cycle until nothing is due."""
+    """Enqueue, then push and apply replies until no row can be pushed any more."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "drain-outbox")
-    enqueue(ws, _documents(spark, root), AS_OF)
-    return drain_outbox_until_quiet(ws, ws.read("outbox"), read_table(spark, root, "responses"), AS_OF)
+    fresh = enqueue(ws, _documents(spark, root), AS_OF)
+    tables = [read_table(spark, root, name) for name in ("responses", "push_replies")]
+    return drain_outbox(ws, read_table(spark, root, "outbox"), fresh, *tables, AS_OF)
 
 
 def detect_drift_job(spark: SparkSession, root: str) -> DataFrame:

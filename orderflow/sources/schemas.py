@@ -60,6 +60,10 @@ RESPONSES = _schema(
     "outbox_id bigint, seq bigint, target_adapter string, ts timestamp, duration_seconds double, "
     "status_code bigint, body string, transport_error string"
 )
+PUSH_REPLIES = _schema(
+    "order_id bigint, target_adapter string, seq bigint, ts timestamp, duration_seconds double, "
+    "status_code bigint, body string, transport_error string"
+)
 CALLS = _schema(
     "ts timestamp, api_token string, tool string, params string, scope string, error_class string, "
     "error_message string, elapsed_seconds double"
@@ -82,6 +86,7 @@ TABLES: dict[str, StructType] = {
     "erp_lines": ERP_LINES,
     "erp_products": ERP_PRODUCTS,
     "responses": RESPONSES,
+    "push_replies": PUSH_REPLIES,
     "calls": CALLS,
     "samples": SAMPLES,
     "audit_log": AUDIT_LOG,

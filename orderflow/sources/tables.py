@@ -10,19 +10,23 @@ A job never writes over its input; new state goes to a new location.
 
 from __future__ import annotations
 
+import atexit
+import logging
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.sources.schemas import TABLES
 
 
+log = logging.getLogger(__name__)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    files, found = _filesystem(spark, path)
+    return bool(files.exists(found))
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str | None:
@@ -69,13 +73,29 @@ def materialize(df: DataFrame) -> DataFrame:
     nested JSON expression into them, which grows the plan far faster than the data.
     The copy is a Parquet table in the shared folder, written by one job (an RDD
     checkpoint of an unpersisted plan would compute it twice), so a lost executor
-    does not force a re-parse and later reads prune columns.
+    does not force a re-parse and later reads prune columns. The copy is removed when the
+    process ends, as results that derive from it may be read until then.
     """
     path = f"{checkpoint_root(df.sparkSession)}/orderflow/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    atexit.register(_remove_copy, *_filesystem(df.sparkSession, path))
     return df.sparkSession.read.parquet(path)
 
 
+def _filesystem(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects of ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def _remove_copy(files, copy) -> None:
+    """Remove one stored intermediate of this process."""
+    try:
+        files.delete(copy, True)
+    except (Py4JError, OSError):
+        log.warning("the stored intermediate was not removed, as Spark had ended before")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
