@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.config import STUCK_STATUSES, SYNCED_STATUSES
 from orderflow.functions.timefmt import hours_between, seconds_between, utc_literal
+from orderflow.operators.silver import order_key, orders_normalized
 
 
 def _round_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
@@ -116,3 +117,23 @@ def dlq_root_causes(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     return agg.withColumn(
         "max_age_hours", hours_between(F.col("oldest_stuck_at"), utc_literal(as_of))
     ).orderBy(F.col("stuck_orders").desc(), "marketplace", "status")
+
+
+def order_latency(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Per order, the seconds from its first webhook to its creation and on to its last sync.
+
+    ``events`` are the normalized events of the bronze webhooks. Returns ``marketplace,
+    order_key, status, first_webhook_at, webhook_to_creation_seconds, creation_to_sync_seconds``;
+    seconds are truncated toward zero and NULL where an end is missing.
+    """
+    first = events.where(F.col("reason").isNull()).groupBy("marketplace", "marketplace_order_id").agg(
+        F.min("received_at").alias("first_webhook_at")
+    )
+    return orders_normalized(raw_orders).join(first, ["marketplace", "marketplace_order_id"], "left").select(
+        "marketplace",
+        order_key().alias("order_key"),
+        "status",
+        "first_webhook_at",
+        seconds_between(F.col("first_webhook_at"), F.col("created_at")).alias("webhook_to_creation_seconds"),
+        seconds_between(F.col("created_at"), F.col("last_sync_at")).alias("creation_to_sync_seconds"),
+    )

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.config import MAX_ATTEMPTS
+from orderflow.sources.tables import materialize
+
 
 # ---------------------------------------------------------------- building blocks
 
@@ -317,11 +320,12 @@ ALERT_RULES = (
 )
 
 
-def sustained_alerts(samples: DataFrame) -> DataFrame:
+def sustained_alerts(samples: DataFrame, ratios: DataFrame | None = None) -> DataFrame:
     """Alert episodes for DLQ depth, outbox backlog (per series) and the sync error ratio.
 
     All rules are evaluated in one pass: every evaluation carries its rule, hold and
-    allowed gap, and runs are found per rule and series together.
+    allowed gap, and runs are found per rule and series together. ``ratios`` is the result of
+    ``sync_error_ratio`` where the caller has it already.
     """
     rules = None
     for alert, metric, threshold, hold, severity in ALERT_RULES:
@@ -335,7 +339,7 @@ def sustained_alerts(samples: DataFrame) -> DataFrame:
             F.lit(20).alias("gap"),
         )
         rules = evals if rules is None else rules.unionByName(evals)
-    ratio = sync_error_ratio(samples).select(
+    ratio = (ratios or sync_error_ratio(samples)).select(
         F.lit("SyncErrorRateHigh").alias("alert"),
         F.lit("critical").alias("severity"),
         F.lit("{}").alias("labels"),
@@ -347,3 +351,82 @@ def sustained_alerts(samples: DataFrame) -> DataFrame:
     evaluations = rules.unionByName(ratio).dropDuplicates(["alert", "labels", "ts"])
     found = episodes(evaluations, ["alert", "severity", "labels"], "hold", "gap")
     return found.select("alert", "severity", "labels", "started_at", "firing_at", "ended_at")
+
+
+def oncall_status(samples: DataFrame) -> DataFrame:
+    """Every operational gauge with its value, band and the alert that fires on it now.
+
+    Returns ``panel, labels, value, band, alert``. To the gauges of ``gauge_status`` comes the
+    sync error ratio of the latest window that had ended at the last outcome sample. "Now" is
+    the time of a series' last sample, NULLs included; for the ratio, the start of its window.
+    """
+    ratios = materialize(sync_error_ratio(samples))
+    last_sample = samples.where(F.col("metric") == "order_sync_total").agg(F.max("ts").alias("last"))
+    ended = ratios.join(F.broadcast(last_sample), F.col("window_end") <= F.col("last"))
+    shown = ended.agg(F.max_by("ratio", "window_start").alias("value"), F.max("window_start").alias("now")).where(
+        F.col("now").isNotNull()
+    )
+    ratio = shown.select(
+        F.lit("sync_error_ratio").alias("panel"), F.lit("{}").alias("labels"), "value", _band(F.col("value"), 0.02, 0.05).alias("band")
+    )
+    series = samples.where(F.col("metric").isin(*[rule[1] for rule in ALERT_RULES])).groupBy(
+        F.col("metric").alias("panel"), "labels"
+    ).agg(F.max("ts").alias("now"))
+    now = series.unionByName(shown.select(F.lit("sync_error_ratio").alias("panel"), F.lit("{}").alias("labels"), "now"))
+    panel = F.lit("sync_error_ratio")
+    for alert, metric, *_ in ALERT_RULES:
+        panel = F.when(F.col("alert") == alert, metric).otherwise(panel)
+    firing = (
+        sustained_alerts(samples, ratios)
+        .withColumn("panel", panel)
+        .join(now, ["panel", "labels"])
+        .where(F.col("now").between(F.col("firing_at"), F.col("ended_at")))
+        # The board shows one row for the dead-letter depth of all series.
+        .select("panel", F.when(F.col("panel") == "dlq_depth", "{}").otherwise(F.col("labels")).alias("labels"), "alert")
+        .distinct()
+    )
+    return gauge_status(samples).unionByName(ratio).join(firing, ["panel", "labels"], "left").select(
+        "panel", "labels", "value", "band", "alert"
+    )
+
+
+# ---------------------------------------------------------------- push outcomes from replies
+
+
+BUCKETS = [f"b{i}" for i in range(len(LATENCY_BOUNDS))]
+
+
+def reply_panes(results: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Classified replies counted per minute, target and outcome, with cumulative latency buckets.
+
+    A failed push is a ``retry``, or ``dlq`` from the ``max_attempts``-th push of its row on.
+    """
+    outcome = F.when(F.col("ok"), "done").when(F.col("seq") < max_attempts, "retry").otherwise("dlq")
+    d = F.col("duration_seconds")
+    return results.groupBy(pane(F.col("ts")).alias("pane"), "target_adapter", outcome.alias("outcome")).agg(
+        *[
+            (F.count(F.lit(1)) if bound is None else F.count_if(d <= bound)).alias(name)
+            for name, (_, bound) in zip(BUCKETS, LATENCY_BOUNDS)
+        ]
+    )
+
+
+def sync_metrics(panes: DataFrame, minutes: int = 5) -> DataFrame:
+    """Outcome rates, dead-letter ratio and latency buckets over sliding windows of reply panes.
+
+    The last bucket holds every reply. The ratio is over all targets of a window, which has one
+    row per target and outcome.
+    """
+    windows = slide(panes, ["target_adapter", "outcome"], BUCKETS, minutes)
+    replies = F.col(BUCKETS[-1])
+    whole = Window.partitionBy("window_start")
+    dead = F.sum(F.when(F.col("outcome") == "dlq", replies).otherwise(0)).over(whole)
+    return windows.select(
+        "window_start",
+        "window_end",
+        "target_adapter",
+        "outcome",
+        (replies / F.lit(float(minutes))).alias("per_minute"),
+        (dead / F.sum(replies).over(whole)).alias("dlq_ratio"),
+        F.array(*BUCKETS).alias("buckets"),
+    )

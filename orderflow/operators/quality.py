@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderflow.config import MARKETPLACE_NAMES, ORDER_STATUSES
 from orderflow.operators import gold, silver
 from orderflow.sources.schemas import MODEL_CONTRACTS
-from orderflow.sources.tables import Workspace
+from orderflow.sources.tables import Workspace, materialize
 
 BRONZE_REQUIRED = {
     "raw_webhooks": ["id", "event_id", "source", "received_at", "ingested_at"],
@@ -104,9 +104,9 @@ def non_negative(sla: DataFrame, throughput: DataFrame) -> DataFrame:
 
 
 def build_models(raw_orders: DataFrame, raw_webhooks: DataFrame, as_of: dt.datetime | str) -> dict[str, DataFrame]:
-    """The two silver and four gold models over bronze, as lazy DataFrames."""
-    orders = silver.orders_normalized(raw_orders)
-    events = silver.events_normalized(raw_webhooks)
+    """The two silver and four gold models over bronze. Silver is stored once, as all gold reads it."""
+    orders = materialize(silver.orders_normalized(raw_orders))
+    events = materialize(silver.events_normalized(raw_webhooks))
     return _gold_models(orders, events, as_of)
 
 
@@ -249,3 +249,35 @@ def report(
         [(name, n, "pass" if n == 0 else "fail") for name, n in rows],
         "test string, violations bigint, status string",
     )
+
+
+# Each reference: referring table and column, and the table and column it must be found in.
+REFERENCES = (
+    ("erp_lines", "order_id", "erp_orders", "id"),
+    ("order_state", "odoo_order_id", "erp_orders", "id"),
+    ("outbox", "aggregate_id", "erp_orders", "id"),
+    ("erp_lines", "product_id", "erp_products", "id"),
+    ("responses", "outbox_id", "outbox", "id"),
+    ("raw_orders", "internal_id", "order_state", "internal_id"),
+    ("raw_webhooks", "id", "webhook_log", "id"),
+)
+
+
+def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
+    """``reference, value, row_count`` for every value that the table it refers to lacks.
+
+    Rows are counted per value before the join, so a value in very many rows costs one row.
+    """
+    found = None
+    for table, column, target, target_column in REFERENCES:
+        # Text columns are compared with the exact decimal text of the id.
+        kind = tables[table].schema[column].dataType
+        known = tables[target].select(F.col(target_column).cast(kind).alias("value"))
+        used = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        lost = used.join(known, "value", "left_anti").select(
+            F.lit(f"{table}.{column}").alias("reference"), F.col("value").cast("string").alias("value"), "row_count"
+        )
+        found = lost if found is None else found.unionByName(lost)
+    return found

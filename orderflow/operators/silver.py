@@ -9,7 +9,7 @@ lands whole in one task, unlike a ``row_number`` window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = [
@@ -36,19 +36,43 @@ def orders_normalized(raw_orders: DataFrame) -> DataFrame:
     """One row per ``(marketplace, coalesce(marketplace_order_id, internal_id text))``.
 
     The winner has the latest ``updated_at``, then ``ingested_at``, then the highest
-    ``internal_id``; exact repeats count once. The fallback key can merge an order
+    ``internal_id``, then the latest sync; exact repeats count once. The fallback key can merge an order
     without marketplace id into one whose marketplace id is the same digits; that is
     intended.
     """
-    key = F.coalesce(F.col("marketplace_order_id"), F.col("internal_id").cast("string")).alias("_key")
     return _latest(
-        raw_orders.select(*ORDER_COLUMNS, key),
+        raw_orders.select(*ORDER_COLUMNS, order_key().alias("_key")),
         ["marketplace", "_key"],
-        ["updated_at", "ingested_at", "internal_id"],
+        ["updated_at", "ingested_at", "internal_id", "last_sync_at"],
         ORDER_COLUMNS,
     )
 
 
+def order_key() -> Column:
+    """What identifies an order within its marketplace: its id there, else the internal id."""
+    return F.coalesce(F.col("marketplace_order_id"), F.col("internal_id").cast("string"))
+
+
+def order_status_history(raw_orders: DataFrame) -> DataFrame:
+    """The periods in which each order kept one status.
+
+    Returns ``marketplace, order_key, status, valid_from, valid_to``; the last period of an order
+    is open. Of several snapshots of one ``updated_at`` the latest load counts, then the highest
+    ``internal_id``. Repeats are merged before the shuffle that orders the snapshots.
+    """
+    key = ["marketplace", "order_key"]
+    snapshots = raw_orders.groupBy("marketplace", order_key().alias("order_key"), "updated_at").agg(
+        F.max(F.struct("ingested_at", "internal_id", "status"))["status"].alias("status")
+    )
+    in_time = Window.partitionBy(*key).orderBy("updated_at")
+    changed = snapshots.withColumn("_before", F.lag("status").over(in_time)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("status"))
+    )
+    return changed.select(
+        *key, "status", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to")
+    )
+
+
 def events_normalized(raw_webhooks: DataFrame) -> DataFrame:
     """One row per ``(source, event_id)``: latest ``received_at``, then ``ingested_at``, then id."""
     return _latest(

@@ -64,6 +64,12 @@ def counter_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return metrics.counter_rate(read_table(spark, root, "samples"))
 
 
+def oncall_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """The on-call board: gauges, their bands and the alerts that fire now."""
+    apply_required_conf(spark)
+    return metrics.oncall_status(read_table(spark, root, "samples"))
+
+
 def gauge_status_job(spark: SparkSession, root: str) -> DataFrame:
     """Current DLQ depth, backlog and up state with their bands."""
     apply_required_conf(spark)

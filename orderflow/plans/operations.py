@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import operations as ops
+from orderflow.operators import repairs
 from orderflow.session import apply_required_conf
+from orderflow.sources.schemas import AUDIT_LOG
 from orderflow.sources.tables import Workspace, read_table
 
 AS_OF = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
@@ -105,6 +107,19 @@ def drain_dlq_job(spark: SparkSession, root: str, dry_run: bool = True) -> DataF
     return listing
 
 
+def audited_repairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Carry out every logged repair call in time order; audit each with the rows it reset."""
+    apply_required_conf(spark)
+    ws = Workspace.fresh(spark, root, "audited-repairs")
+    audited, new_outbox = repairs.audited_repairs(
+        read_table(spark, root, "calls"), read_table(spark, root, "outbox"), read_table(spark, root, "order_state")
+    )
+    audited = ws.overwrite(audited, "repairs")
+    ws.overwrite(new_outbox, "outbox")
+    ws.append(audited.select(*AUDIT_LOG.fieldNames()), "audit_log")
+    return audited.select("ts", "user_id", "tool_name", "scope_used", "result_status", "rows_reset")
+
+
 def audit_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows for every tool call, appended to the audit log."""
     apply_required_conf(spark)

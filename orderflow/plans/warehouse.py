@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import gold, quality, silver
+from orderflow.operators.normalize import normalize_events
 from orderflow.session import apply_required_conf
 from orderflow.sources import bronze
 from orderflow.sources.tables import Workspace, read_table
@@ -79,6 +80,26 @@ def dlq_root_causes_job(spark: SparkSession, root: str) -> DataFrame:
     return gold.dlq_root_causes(_orders(spark, root), AS_OF)
 
 
+def order_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The periods each order spent in every status."""
+    apply_required_conf(spark)
+    return silver.order_status_history(read_table(spark, root, "raw_orders"))
+
+
+def order_timeline_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from first webhook to creation and from creation to last sync, per order."""
+    apply_required_conf(spark)
+    events = normalize_events(read_table(spark, root, "raw_webhooks"))
+    return gold.order_latency(read_table(spark, root, "raw_orders"), events)
+
+
+def check_relationships_job(spark: SparkSession, root: str) -> DataFrame:
+    """References between the tables that lead nowhere."""
+    apply_required_conf(spark)
+    names = {name for reference in quality.REFERENCES for name in (reference[0], reference[2])}
+    return quality.check_relationships({name: read_table(spark, root, name) for name in names})
+
+
 def high_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     """Latest loaded timestamp of each bronze table."""
     apply_required_conf(spark)
