@@ -339,7 +339,7 @@ def sustained_alerts(samples: DataFrame, ratios: DataFrame | None = None) -> Dat
             F.lit(20).alias("gap"),
         )
         rules = evals if rules is None else rules.unionByName(evals)
-    ratio = (ratios or sync_error_ratio(samples)).select(
+    ratio = (sync_error_ratio(samples) if ratios is None else ratios).select(
         F.lit("SyncErrorRateHigh").alias("alert"),
         F.lit("critical").alias("severity"),
         F.lit("{}").alias("labels"),

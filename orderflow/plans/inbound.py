@@ -60,8 +60,8 @@ def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
     """Admit a batch of deliveries against the workspace's log.
 
     Writes the verdicts (rejections included) as ``admissions``, appends one log row per
-    new event with the body and headers unchanged, and writes one envelope per appended
-    log row, derived from the written log. New log ids continue after the largest
+    new event with the body and headers unchanged, and announces the appended rows. New log
+    ids continue after the largest
     existing id in arrival order. Returns ``seq, source, event_id, outcome, log_id``.
     Rerunning on the same input adds nothing, since every key is then already logged.
     """
@@ -74,12 +74,24 @@ def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
     numbered = assign_ids(fresh.join(bodies, "seq"), ["seq"], max_id(log, "id"), "id")
     numbered = ws.overwrite(numbered, "_new_log")
     ws.append(numbered.select(*WEBHOOK_LOG.fieldNames()), "webhook_log")
-    ws.overwrite(admission.build_envelopes(numbered.select(*WEBHOOK_LOG.fieldNames())), "envelopes")
+    announce(ws)
     ids = numbered.select("seq", F.col("id").alias("log_id"))
     result = verdicts.join(ids, "seq", "left").select("seq", "source", "event_id", "outcome", "log_id")
     return ws.overwrite(result, "admissions")
 
 
+def announce(ws: Workspace) -> int:
+    """Write an envelope for every row appended to the log that has none; returns their number.
+
+    The written log decides, not the batch at hand. So a run that stopped after logging its
+    events is made good by the next one.
+    """
+    appended = ws.appended("webhook_log", ["id", "event_id", "source", "received_at"])
+    if ws.exists("envelopes"):
+        appended = appended.join(ws.appended("envelopes", ["id"]), "id", "left_anti")
+    return ws.append(admission.build_envelopes(appended), "envelopes")
+
+
 def ingest_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
     """Verify, deduplicate, log and announce a batch of deliveries."""
     apply_required_conf(spark)

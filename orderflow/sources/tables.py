@@ -157,6 +157,12 @@ class Workspace:
             df = df.unionByName(part)
         return df
 
+    def appended(self, name: str, columns: list[str]) -> DataFrame:
+        """Columns of the rows that jobs in this workspace appended to a shared table."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], TABLES[name]).select(*columns)
+        return self.spark.read.parquet(self.path(name)).select(*columns)
+
     def read_written(self, name: str) -> DataFrame:
         """A table this run wrote, with the schema it was written with."""
         return self.spark.read.parquet(self.run_path(name))

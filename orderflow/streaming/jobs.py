@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import admission, metrics, normalize, reconcile
@@ -236,6 +236,76 @@ def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return finish_webhook_rate(spark, ws)
 
 
+# ---------------------------------------------------------------- live push outcomes
+
+
+PANES = "pane timestamp, target_adapter string, outcome string, " + ", ".join(f"{b} bigint" for b in metrics.BUCKETS)
+
+
+def _horizon(ws: Workspace, batch_id: int, lateness: dt.timedelta) -> Column:
+    """The time up to which windows are final after the batches before ``batch_id``; NULL at first."""
+    latest = earlier(ws, "reply_times", batch_id, _schema("latest timestamp")).agg(F.unix_micros(F.max("latest"))).first()[0]
+    if latest is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(latest - lateness // dt.timedelta(microseconds=1)))
+
+
+def _windows(ws: Workspace, batch_id: int, after: Column) -> DataFrame:
+    """Windows that end later than ``after``, from the panes of the batches before ``batch_id``."""
+    panes = earlier(ws, "reply_panes", batch_id, _schema(PANES))
+    # Older panes only reach windows that are final already.
+    open_panes = panes.where(after.isNull() | (F.col("pane") > after - F.make_dt_interval(mins=F.lit(10))))
+    return metrics.sync_metrics(open_panes).where(after.isNull() | (F.col("window_end") > after))
+
+
+def reply_batch(ws: Workspace, batch: DataFrame, batch_id: int, lateness: dt.timedelta) -> None:
+    """Count one micro-batch of replies per minute, and emit the windows that it makes final."""
+    write_batch(ws, "reply_panes", metrics.reply_panes(ob.classify_responses(batch)), batch_id)
+    write_batch(ws, "reply_times", batch.agg(F.max("ts").alias("latest")), batch_id)
+    before, now = _horizon(ws, batch_id, lateness), _horizon(ws, batch_id + 1, lateness)
+    final = _windows(ws, batch_id + 1, before).where(F.col("window_end") <= now)
+    write_batch(ws, "sync_metrics", final, batch_id)
+
+
+def start_sync_metrics(
+    spark: SparkSession,
+    root: str,
+    ws: Workspace,
+    lateness: dt.timedelta = dt.timedelta(minutes=10),
+    max_files: int | None = None,
+):
+    """Start the stream of push outcomes over ``responses``; returns the running query.
+
+    Files are expected in the order of their replies' ``ts``. A window is emitted once, when a
+    reply more than ``lateness`` after its end has been read; replies that come later still
+    count in windows that are open.
+    """
+    source = stream_table(spark, root, "responses", RESPONSES, max_files)
+    return (
+        source.writeStream.foreachBatch(lambda batch, batch_id: reply_batch(ws, batch, batch_id, lateness))
+        .option("checkpointLocation", ws.path("_checkpoints/sync_metrics"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def final_sync_metrics(ws: Workspace, lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Every emitted window, and those still open as they stand after the last reply."""
+    end = 1 << 62
+    open_windows = _windows(ws, end, _horizon(ws, end, lateness))
+    if not ws.exists("sync_metrics"):
+        return open_windows
+    return ws.spark.read.parquet(ws.path("sync_metrics")).select(*open_windows.columns).unionByName(open_windows)
+
+
+def stream_sync_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live outcome rates, dead-letter ratio and latency buckets of marketplace pushes."""
+    apply_required_conf(spark)
+    ws = Workspace.fresh(spark, root, "stream-sync-metrics")
+    run_available(start_sync_metrics(spark, root, ws))
+    return final_sync_metrics(ws)
+
+
 def _schema(ddl: str):
     from pyspark.sql.types import StructType
 
