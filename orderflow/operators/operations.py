@@ -329,16 +329,24 @@ def audit_failures(audit: DataFrame, limit: int = 50) -> DataFrame:
     )
 
 
-def request_audit_rows(requests: DataFrame, tool: str, param: str, as_of: dt.datetime | str) -> DataFrame:
-    """One audit row per request handled by a repair job."""
-    return requests.select(
+def request_audit_rows(
+    results: DataFrame, calls: DataFrame, tool: str, param: str, as_of: dt.datetime | str, error: Column
+) -> DataFrame:
+    """One audit row per request that a repair job handled, in the name of its latest caller.
+
+    ``error`` says over ``results`` why a request changed nothing; NULL means that it was carried out.
+    """
+    given = F.try_element_at(F.from_json("params_json", "map<string,string>"), F.lit(param))
+    callers = audit_records(calls).where(F.col("tool_name") == tool).groupBy(given.alias("requested")).agg(
+        F.max_by(F.struct("user_id", "scope_used", "latency_ms"), "ts").alias("caller")
+    )
+    return results.withColumn("error_message", error).join(callers, "requested").select(
         utc_literal(as_of).alias("ts"),
-        F.lit("token:anonymous").alias("user_id"),
+        "caller.user_id",
         F.lit(tool).alias("tool_name"),
         F.to_json(F.create_map(F.lit(param), F.col("requested"))).alias("params_json"),
-        F.lit("outbox.write").alias("scope_used"),
-        F.when(F.col("result").isin("replayed", "reset"), "ok").otherwise("error").alias("result_status"),
-        F.when(~F.col("result").isin("replayed", "reset"), F.col("result")).alias("error_message"),
-        F.lit(0).cast("long").alias("latency_ms"),
+        "caller.scope_used",
+        F.when(F.col("error_message").isNull(), "ok").otherwise("error").alias("result_status"),
+        "error_message",
+        "caller.latency_ms",
     )
-

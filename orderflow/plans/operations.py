@@ -74,11 +74,13 @@ def replay_dlq_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay the dead-lettered rows operators asked for; audit every request."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "replay-dlq")
-    requests = ops.tool_requests(read_table(spark, root, "calls"), ("replay_dlq_message",), "outbox_id")
+    calls = read_table(spark, root, "calls")
+    requests = ops.tool_requests(calls, (repairs.REPLAY,), "outbox_id")
     results, new_outbox = ops.replay_dlq(read_table(spark, root, "outbox"), requests, AS_OF)
     results = ws.overwrite(results, "replay_results")
     ws.overwrite(new_outbox, "outbox")
-    ws.append(ops.request_audit_rows(results, "replay_dlq_message", "outbox_id", AS_OF), "audit_log")
+    refused = F.when(F.col("result") != "replayed", F.col("result"))
+    ws.append(ops.request_audit_rows(results, calls, repairs.REPLAY, "outbox_id", AS_OF, refused), "audit_log")
     return results
 
 
@@ -86,12 +88,15 @@ def retry_failed_sync_job(spark: SparkSession, root: str) -> DataFrame:
     """Reset the open outbox rows of the orders operators asked to retry."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "retry-failed-sync")
-    requests = ops.tool_requests(read_table(spark, root, "calls"), ("retry_failed_sync",), "order_id")
+    calls = read_table(spark, root, "calls")
+    requests = ops.tool_requests(calls, (repairs.RETRY,), "order_id")
     results, new_outbox = ops.retry_failed_sync(
         read_table(spark, root, "outbox"), read_table(spark, root, "order_state"), requests, AS_OF
     )
     results = ws.overwrite(results, "retry_results")
     ws.overwrite(new_outbox, "outbox")
+    refused = F.when(~F.col("found"), "order not found")
+    ws.append(ops.request_audit_rows(results, calls, repairs.RETRY, "order_id", AS_OF, refused), "audit_log")
     return results
 
 

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators import admission
 from orderflow.operators.masterdata import upsert_by_key
+from orderflow.plans import inbound
 from orderflow.plans.inbound import admit
 from orderflow.sources.tables import Workspace, read_table
 
@@ -27,6 +29,26 @@ def test_second_admission_of_the_same_deliveries_adds_nothing(spark, data_dir):
     }
 
 
+def test_an_interrupted_run_leaves_no_event_unannounced(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "odd")
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="orderflow-ws-"), root)
+    deliveries = read_table(spark, root, "deliveries")
+
+    def stop(ws):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(inbound, "announce", stop)
+        with pytest.raises(KeyboardInterrupt):
+            admit(ws, deliveries)
+    logged = {r.id for r in ws.appended("webhook_log", ["id"]).collect()}
+    assert logged and not ws.exists("envelopes")
+    for _ in range(2):
+        admit(Workspace(spark, ws.root, root), deliveries)
+        announced = [r.id for r in ws.appended("envelopes", ["id"]).collect()]
+        assert sorted(announced) == sorted(logged)
+
+
 def test_product_merge_is_idempotent(spark):
     # Made-up products and feed for the test.
     target = spark.createDataFrame(

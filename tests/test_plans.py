@@ -46,13 +46,20 @@ def test_top_k_per_key_is_limited_before_the_shuffle(spark, data_dir):
 
     root = os.path.join(data_dir, "sf0.01")
     trace = _plan(operations.trace_orders_job(spark, root))
-    applied = ob.apply_attempts(
-        read_table(spark, root, "outbox"), ob.classify_responses(read_table(spark, root, "responses")), "2024-04-02T00:00:00"
-    )
-    for plan in (trace, _plan(applied.state)):
+    changes = ob.transitions(read_table(spark, root, "outbox"), ob.classify_responses(read_table(spark, root, "responses")))
+    for plan in (trace, _plan(changes)):
         assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_upsert_moves_no_state_through_a_full_outer_join(spark, data_dir):
+    from orderflow.operators import normalize, orders
+    from orderflow.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    changes = normalize.order_changes(normalize.normalize_events(read_table(spark, root, "webhook_log")))
+    assert "FullOuter" not in _plan(orders.upsert_orders(read_table(spark, root, "order_state"), changes))
+
+
 def test_latest_per_key_aggregates_map_side(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     for job in (warehouse.orders_normalized_job, warehouse.events_normalized_job):

@@ -100,3 +100,25 @@ def test_metrics_stream_equals_batch_rates(spark, data_dir):
     log = read_table(spark, root, "webhook_log", ["source", "event_id"])
     expected = metrics.webhook_rate(admission.classify_deliveries(deliveries, log))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.select(got.columns).collect()), key=str)
+
+
+def test_push_outcome_stream_equals_batch_across_restart(spark, data_dir):
+    from orderflow.operators import metrics
+    from orderflow.operators import outbox as ob
+
+    root = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
+    responses = read_table(spark, root, "responses")
+    ws = Workspace(spark, f"{scratch}/ws", root)
+    order = ["ts", "outbox_id", "seq"]
+    _write_parts(responses, order, 4, scratch, "responses", [1, 2])
+    streams.start_sync_metrics(spark, f"{scratch}/input", ws, max_files=1).awaitTermination()
+    emitted = spark.read.parquet(ws.path("sync_metrics")).drop("batch_id").collect()
+    assert emitted
+    _write_parts(responses, order, 4, scratch, "responses", [3, 4])
+    for _ in range(2):
+        streams.start_sync_metrics(spark, f"{scratch}/input", ws, max_files=1).awaitTermination()
+        got = list(map(str, streams.final_sync_metrics(ws).collect()))
+        expected = metrics.sync_metrics(metrics.reply_panes(ob.classify_responses(responses))).collect()
+        assert sorted(got) == sorted(map(str, expected))
+        assert set(map(str, emitted)) <= set(got)
