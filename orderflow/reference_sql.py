@@ -498,4 +498,54 @@ QUERIES: dict[str, str] = {
     "normalize_mercadolibre": f"SELECT * FROM ({_NORMALIZED}) WHERE marketplace = 'mercadolibre'",
     "upsert_orders": _UPSERT,
     "process_order_events": _UPSERT,
+    "order_status_history": """
+        WITH snapshots AS (
+            SELECT marketplace, coalesce(marketplace_order_id, CAST(internal_id AS VARCHAR)) AS order_key, updated_at, status
+            FROM raw_orders
+            QUALIFY row_number() OVER (
+                PARTITION BY marketplace, order_key, updated_at ORDER BY ingested_at DESC, internal_id DESC, status DESC) = 1),
+        starts AS (
+            SELECT * FROM snapshots
+            QUALIFY lag(status) OVER (PARTITION BY marketplace, order_key ORDER BY updated_at) IS DISTINCT FROM status)
+        SELECT marketplace, order_key, status, updated_at,
+               lead(updated_at) OVER (PARTITION BY marketplace, order_key ORDER BY updated_at)
+        FROM starts
+    """,
+    "check_relationships": """
+        WITH used AS (
+            SELECT 'erp_lines.order_id' AS reference, CAST(order_id AS VARCHAR) AS value FROM erp_lines
+            UNION ALL SELECT 'order_state.odoo_order_id', CAST(odoo_order_id AS VARCHAR) FROM order_state
+            UNION ALL SELECT 'outbox.aggregate_id', aggregate_id FROM outbox
+            UNION ALL SELECT 'erp_lines.product_id', CAST(product_id AS VARCHAR) FROM erp_lines
+            UNION ALL SELECT 'responses.outbox_id', CAST(outbox_id AS VARCHAR) FROM responses
+            UNION ALL SELECT 'raw_orders.internal_id', CAST(internal_id AS VARCHAR) FROM raw_orders
+            UNION ALL SELECT 'raw_webhooks.id', CAST(id AS VARCHAR) FROM raw_webhooks),
+        known AS (
+            SELECT unnest(['erp_lines.order_id', 'order_state.odoo_order_id', 'outbox.aggregate_id']) AS reference,
+                   CAST(id AS VARCHAR) AS value FROM erp_orders
+            UNION ALL SELECT 'erp_lines.product_id', CAST(id AS VARCHAR) FROM erp_products
+            UNION ALL SELECT 'responses.outbox_id', CAST(id AS VARCHAR) FROM outbox
+            UNION ALL SELECT 'raw_orders.internal_id', CAST(internal_id AS VARCHAR) FROM order_state
+            UNION ALL SELECT 'raw_webhooks.id', CAST(id AS VARCHAR) FROM webhook_log)
+        SELECT reference, value, count(*) FROM used
+        WHERE value IS NOT NULL AND (reference, value) NOT IN (SELECT (reference, value) FROM known)
+        GROUP BY ALL
+    """,
+    "order_sync_status": """
+        SELECT o.id, t.target,
+               coalesce(b.status, CASE WHEN l.lowest IS NULL THEN 'no_items' WHEN l.lowest < 1 THEN 'invalid_document'
+                                       ELSE 'not_enqueued' END),
+               b.error_log, s.status
+        FROM erp_orders o
+        CROSS JOIN (SELECT unnest(['paris', 'mercadolibre']) AS target) t
+        LEFT JOIN (SELECT order_id, min(trunc(product_uom_qty)) AS lowest FROM erp_lines
+                   WHERE product_id IS NOT NULL GROUP BY ALL) l ON l.order_id = o.id
+        LEFT JOIN (SELECT * FROM outbox QUALIFY row_number() OVER (
+                       PARTITION BY aggregate_id, target_adapter ORDER BY id DESC) = 1) b
+            ON b.aggregate_id = CAST(o.id AS VARCHAR) AND b.target_adapter = t.target
+        LEFT JOIN (SELECT * FROM order_state QUALIFY row_number() OVER (
+                       PARTITION BY marketplace, odoo_order_id ORDER BY updated_at DESC, internal_id DESC) = 1) s
+            ON s.odoo_order_id = o.id AND s.marketplace = t.target
+        WHERE o.state IN ('sale', 'done')
+    """,
 }

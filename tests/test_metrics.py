@@ -93,3 +93,20 @@ def test_episodes_match_brute_force_across_buckets(spark, data_dir):
                 run = [ts] if cond else []
             prev = ts
     assert expected and got == expected
+
+
+def test_oncall_board_names_the_alert_that_fires_now(spark):
+    # Made-up samples: one backlog above its limit until the end, another that recovered.
+    rows = [(at(s), "outbox_pending", "a", 60.0) for s in range(0, 401, 10)]
+    rows += [(at(s), "outbox_pending", "b", 60.0 if s < 390 else 1.0) for s in range(0, 401, 10)]
+    rows += [(at(s), "dlq_depth", i, v) for s in range(0, 401, 10) for i, v in (("a", 11.0), ("b", 3.0))]
+    counter = '{{"status":"{}","target_adapter":"paris"}}'
+    rows += [(at(s), "order_sync_total", counter.format(k), s * f) for s in range(0, 901, 10) for k, f in (("done", 0.97), ("dlq", 0.03))]
+    board = {(r.panel, r.labels): r for r in metrics.oncall_status(spark.createDataFrame(rows, SAMPLES)).collect()}
+    assert {k: (r.band, r.alert) for k, r in board.items()} == {
+        ("outbox_pending", "a"): ("red", "OutboxBacklogHigh"),
+        ("outbox_pending", "b"): ("green", None),
+        ("dlq_depth", "{}"): ("red", "DLQDepthHigh"),
+        ("sync_error_ratio", "{}"): ("orange", None),
+    }
+    assert abs(board[("sync_error_ratio", "{}")].value - 0.03) < 1e-9
