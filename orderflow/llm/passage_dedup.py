@@ -6,7 +6,9 @@ document with a smaller id, or further up in the same one.
 Not all suffixes need an index. The least hash of the short strings in a window of
 ``LENGTH`` bytes is its anchor; equal windows have equal anchors, and about one position in 32
 is one. Anchors that occur once in the corpus are done. Windows of the others go to the
-shard of their anchor, where equal windows must meet.
+shard of their anchor, where equal windows must meet. Of equal runs of windows within a block
+of documents only the earliest does; the others are known to go, so a line in very many
+documents sends a shard one run per block.
 
 A shard takes its windows in document order, in batches, and keeps a logarithmic family of
 suffix arrays. Every batch gets an array, sorted as far as ``LENGTH`` bytes count, that is by
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,23 +118,43 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
         names = ["bucket", "doc_id", "digest", "start", "windows", "bytes"]
         for batch in batches:
             keys, per_row = tb.flat(batch.column(3), np.int64)
+            ids, digests = (batch.column(k).to_numpy() for k in range(2))
             ends = np.cumsum(per_row)
             for first, end, data, offsets in tb.blocks(batch.column(2)):
                 start, count, anchor, rows = anchor_runs(data, offsets)
                 known = np.unique(keys[ends[first] - per_row[first] : ends[end - 1]])
                 keep = np.isin(anchor.view(np.int64), known)
                 start, count, anchor, rows = start[keep], count[keep], anchor[keep], rows[keep]
-                texts = [data[s : s + c + LENGTH - 1].tobytes() for s, c in zip(start, count, strict=True)]
+                place = np.stack([ids[rows + first], digests[rows + first], start - offsets[rows]])
+                order = np.lexsort(place[::-1])
+                # Rows that repeat both id and text are one document.
+                order = order[np.append(True, (np.diff(place[:, order]) != 0).any(0))[: len(order)]]
+                start, count, anchor, rows = start[order], count[order], anchor[order], rows[order]
+                earlier: set[bytes] = set()
+                texts: list[bytes | None] = []
+                for s, c in zip(start.tolist(), count.tolist(), strict=True):
+                    run = data[s : s + c + LENGTH - 1].tobytes()
+                    texts.append(None if run in earlier else run)
+                    earlier.add(run)
+                # Runs without text are decided; they only pass through, spread by document.
+                decided = np.array([t is None for t in texts], bool)
+                home = np.where(decided, digests[rows + first].view(np.uint64), anchor) % np.uint64(buckets)
                 owner = pa.array(rows + first)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((anchor % np.uint64(buckets)).astype(np.int32)), batch.column(0).take(owner),
+                        pa.array(home.astype(np.int32)), batch.column(0).take(owner),
                         batch.column(1).take(owner), pa.array(start - offsets[rows]), pa.array(count), pa.array(texts, pa.binary()),
                     ],
                     names=names,
                 )
 
     def scan(group: pa.Table) -> pa.Table:
+        decided = group.filter(pc.is_null(group["bytes"]))
+        stop = pc.add(pc.add(decided["start"], decided["windows"]), LENGTH - 1)
+        decided = decided.select(["doc_id", "digest", "start"]).append_column("stop", stop)
+        group = group.filter(pc.is_valid(group["bytes"]))
+        if not len(group):
+            return decided
         group = group.combine_chunks().sort_by([(c, "ascending") for c in ("doc_id", "digest", "start")])
         # Rows that repeat both id and text are one document.
         place = np.stack([group[c].to_numpy() for c in ("doc_id", "digest", "start")])
@@ -156,12 +179,13 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
         entry, at, length = (np.concatenate(x) for x in zip(*found, strict=True))
         start = group["start"].to_numpy()[entry] + at
         rows = pa.array(entry)
-        return pa.table(
+        met = pa.table(
             {
                 "doc_id": group["doc_id"].take(rows), "digest": group["digest"].take(rows),
                 "start": start, "stop": start + length + LENGTH - 1,
             }
         )
+        return pa.concat_tables([decided, met])
 
     return (
         docs.join(shared, "doc_id")
