@@ -1,13 +1,13 @@
 """Keep documents that read like trusted text, by n-gram perplexity.
 
-An interpolated modified Kneser-Ney model is trained on all trusted documents. It works on
-characters, reduced to ``SYMBOLS`` classes, so it needs no word list and judges words it has
-never seen. Tasks count the n-grams of their texts and Spark adds the counts up per n-gram.
+An interpolated modified Kneser-Ney model of word pairs is trained on all trusted documents.
+Words it has never seen are spelled out by a second model of the same kind, over characters.
 A document is kept when its perplexity is no higher than nearly all trusted documents of its
-language have.
+language have; their own words do not count for them, or they would look too good.
 
-The alphabet bounds the model: ``SYMBOLS ** ORDER`` numbers (4 MB), whatever the size of the
-corpus. So it travels to the tasks, and texts are scored where they lie.
+Pairs and words grow with the corpus, so their counts lie in shards. A block of documents asks
+the shards once for each of its different pairs and words, and is scored where the answers
+meet its texts. Only the character model, whose size is fixed, travels to all tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import textblocks as tb
+from orderflow.llm.repeats import bucket_count
 from orderflow.sources.scratch import Scratch
 
 SYMBOLS = 32
@@ -28,6 +29,9 @@ QUANTILE = 0.99
 SLACK = 1.25
 PRIOR = 100
 SCORED_BYTES = 1 << 18
+BLOCK_TEXT_BYTES = 4 << 20
+COUNTED_PAIRS = 1 << 20
+LOOP = 8  # words
 
 # Classes: 0 white space, 1-26 a to z, then capitals, digits, other letters, sentence
 # punctuation and all other signs. Bytes that continue a character count as none.
@@ -40,104 +44,332 @@ _CLASS[0xC0:] = 29
 _CLASS[[ord(c) for c in ".,;:'\"-?()"]] = 30
 _SKIP = np.zeros(256, bool)
 _SKIP[0x80:0xC0] = True
+# What it costs to tell a character from the others of its class. Letters of two bytes
+# have a model of their own, by the letter before.
+_WITHIN = np.zeros(256)
+_WITHIN[65:91] = np.log(26)
+_WITHIN[48:58] = np.log(10)
+_WITHIN[0xE0:] = np.log(1 << 16)
+_LETTERS = 1 << 11
+_CLASS_GRAMS = SYMBOLS**ORDER
 
+# ASCII punctuation parts words.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram that ends at every character, its row, and whether it is in a stuck word.
+_LOW = np.uint64(0xFFFFFFFF)
+_HALF = np.uint64(32)
 
-    Texts begin after white space. A word that repeats the one before it is stuck: letters
-    alone would not tell it from a normal one, so it counts as signs and digits in turn, and
-    the model is not trained on it.
+
+def looping(words: np.ndarray, rows: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Words that end a run of up to ``LOOP`` words which repeats the run just before it.
+
+    Doubled ``single`` characters are normal in scripts without spaces.
     """
-    classes = _CLASS[data]
-    words, owner, start, length = tb.word_spans(data, offsets)
-    again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
-    edges = np.zeros(len(data) + 1, np.int8)
-    edges[start[again]] += 1
-    edges[start[again] + length[again]] -= 1
-    stuck = np.cumsum(edges[:-1], dtype=np.int8) > 0
-    turn = np.arange(len(data)) % 2
-    classes[stuck] = np.where(turn[stuck], 28, SYMBOLS - 1)
-    keep = ~_SKIP[data]
-    blank = tb.IS_SPACE[data]
-    keep[1:] &= ~(blank[1:] & blank[:-1])
-    at = np.flatnonzero(keep)
-    rows = np.searchsorted(offsets, at, side="right") - 1
-    symbols = classes[at].astype(np.int32)
-    gram = symbols.copy()
-    for back in range(1, ORDER):
-        same = rows[back:] == rows[:-back]
-        gram[back:] += np.where(same, symbols[:-back], 0) << (5 * back)
-    return gram, rows, stuck[at]
+    out = np.zeros(len(words), bool)
+    for span in range(1, min(LOOP, len(words) - 1) + 1):
+        same = np.append(np.zeros(span, bool), (words[span:] == words[:-span]) & (rows[span:] == rows[:-span]))
+        if span == 1:
+            same &= ~single
+        place = np.arange(len(words))
+        out |= place - np.maximum.accumulate(np.where(same, -1, place)) >= span
+    return out
+
+
+class Characters:
+    """Words and characters of a block of texts.
+
+    Words in a loop are stuck: their letters count as signs and digits in turn, and the
+    models are not trained on them.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.words, self.owner, start, length = tb.word_spans(_PLAIN[data], offsets, single=True)
+        self.stuck = looping(self.words, self.owner, data[start] >= 0xE0)
+        classes = _CLASS[data]
+        stuck, inside = (self._cover(len(data), start[w], length[w]) for w in (self.stuck, ~self.stuck))
+        turn = np.arange(len(data)) % 2
+        classes[stuck] = np.where(turn[stuck], 28, SYMBOLS - 1)
+        keep = ~_SKIP[data]
+        blank = tb.IS_SPACE[data]
+        keep[1:] &= ~(blank[1:] & blank[:-1])
+        at = np.flatnonzero(keep)
+        self.rows = np.searchsorted(offsets, at, side="right") - 1
+        symbols = classes[at].astype(np.int32)
+        self.gram = symbols.copy()
+        for back in range(1, ORDER):
+            same = self.rows[back:] == self.rows[:-back]
+            self.gram[back:] += np.where(same, symbols[:-back], 0) << (5 * back)
+        self.symbols, self.in_stuck, self.in_word = symbols, stuck[at], inside[at]
+        self.within = np.where(self.in_stuck, 0, _WITHIN[data[at]])
+        # Letters of two bytes after the letter before, if that has two bytes as well.
+        letter = (data[at] >= 0xC0) & (data[at] < 0xE0) & ~self.in_stuck
+        code = np.where(letter, (data[at].astype(np.int32) & 31) << 6 | data[np.minimum(at + 1, len(data) - 1)] & 63, 0)
+        before = np.append(0, np.where(self.rows[1:] == self.rows[:-1], code[:-1], 0))[: len(code)]
+        self.letter = np.flatnonzero(letter)
+        self.letter_gram = _CLASS_GRAMS + before[self.letter] * _LETTERS + code[self.letter]
+        self.first, self.last = np.searchsorted(at, start), np.searchsorted(at, start + length)
+
+    @staticmethod
+    def _cover(size: int, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        edges = np.zeros(size + 1, np.int8)
+        edges[start] += 1
+        np.subtract.at(edges, start + length, 1)
+        return np.cumsum(edges[:-1], dtype=np.int8) > 0
+
+    def pairs(self) -> np.ndarray:
+        """Every word (low half) with the one before it (high half, 0 at the start of a text)."""
+        short = self.words >> _HALF
+        before = np.append(np.uint64(0), np.where(self.owner[1:] == self.owner[:-1], short[:-1], np.uint64(0)))
+        return before[: len(short)] << _HALF | short
+
+    def loss(self, model: np.ndarray) -> np.ndarray:
+        """Negative log probability of every character."""
+        out = self.within - model[self.gram]
+        out[self.letter] -= model[self.letter_gram]
+        return out
+
+
+def discounts(n: list[int]) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4.
+
+    Discounts stay above 0 in small tables, so that nothing is impossible.
+    """
+    n1, n2, n3, n4 = (max(1, k) for k in n)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """Log probability of the last symbol of every n-gram given the ones before it.
 
     ``counts`` has one axis per position. The full order uses occurrences, lower orders the
-    number of different symbols seen before. Discounts come from the counts of counts, and
-    stay above 0 in small tables, so that nothing is impossible.
+    number of different symbols seen before.
     """
     levels = [counts.astype(np.float64)]
     while levels[-1].ndim > 1:
         levels.append((levels[-1] > 0).sum(0).astype(np.float64))
     prob = np.full(counts.shape[0], 1 / counts.shape[0])
     for c in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((c == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cut = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
-        discount = cut[np.minimum(c, 3).astype(int)]
+        discount = discounts([int((c == k).sum()) for k in (1, 2, 3, 4)])[np.minimum(c, 3).astype(int)]
         total = c.sum(-1, keepdims=True)
         rest = np.where(total > 0, discount.sum(-1, keepdims=True) / np.maximum(total, 1), 1)
         prob = np.where(total > 0, (c - discount) / np.maximum(total, 1), 0) + rest * prob
     return np.log(prob)
 
 
-def train(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """The model of all texts of ``trusted``, as flat log probabilities by n-gram."""
-    size = SYMBOLS**ORDER
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sum of the values (one row each) of every key."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values[:0]
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in tb.blocks(batch.column(0), SCORED_BYTES):
-                gram, _, stuck = grams(data, offsets)
-                total += np.bincount(gram[~stuck], minlength=size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["gram", "n"])
+def _places(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of ``keys`` by shard and mark, with both. 32 bits tell the keys of a shard apart."""
+    spread = tb.mix(keys + np.uint64(1))
+    home, mark = (spread >> _HALF) % np.uint64(shards), spread & _LOW
+    order = np.argsort(home << _HALF | mark, kind="stable")
+    return order, home[order].astype(np.int32), mark[order].astype(np.uint32).view(np.int32)
 
-    counted = trusted.select(F.col(text).cast("string")).mapInArrow(count, "gram int, n long")
-    table = counted.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size, np.int64)
-    counts[table["gram"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
-    return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).reshape(-1).astype(np.float32)
+
+def _deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard with its keys and their values, ``values.shape[1]`` for each."""
+    order, home, _ = _places(keys, shards)
+    used, size = np.unique(home, return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used), tb.lists(keys[order].view(np.int64), size), tb.lists(values[order].reshape(-1), size * values.shape[1])],
+        names=["shard", "keys", "n"],
+    )
 
 
-def with_perplexity(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with ``perplexity``, null for null, empty and blank texts.
+_COUNTS = "shard int, keys array<long>, n array<long>"
 
-    ``PRIOR`` characters of average text are added, so that a few words are not judged as
-    firmly as a page.
+
+def _add_up(width: int):
+    def add(group: pa.Table) -> pa.Table:
+        keys, values = _sums(tb.flat(group["keys"], np.int64)[0].view(np.uint64), tb.flat(group["n"], np.int64)[0].reshape(-1, width))
+        size = np.array([len(keys)])
+        return pa.table({"shard": group["shard"][:1], "keys": tb.lists(keys.view(np.int64), size), "n": tb.lists(values.reshape(-1), size * width)})
+
+    return add
+
+
+class Model:
+    """Counts of the pairs and words of trusted texts, in shards, and the character model."""
+
+    def __init__(self, trusted: DataFrame, text: str, shards: int, scratch: Scratch):
+        self.shards = shards
+        size = _CLASS_GRAMS + _LETTERS**2
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size, np.int64)
+            waiting: list[np.ndarray] = []
+            for batch in batches:
+                for _, _, data, offsets in tb.blocks(batch.column(0), SCORED_BYTES):
+                    found = Characters(data, offsets)
+                    total[:_CLASS_GRAMS] += np.bincount(found.gram[~found.in_stuck], minlength=_CLASS_GRAMS)
+                    np.add.at(total, found.letter_gram, 1)
+                    waiting.append(found.pairs()[~found.stuck])
+                    if sum(map(len, waiting)) >= COUNTED_PAIRS:
+                        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+                        yield _deal(keys, n[:, None], shards)
+                        waiting = []
+            if waiting:
+                keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+                yield _deal(keys, n[:, None], shards)
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([-1], pa.int32()), tb.lists(seen, np.array([len(seen)])), tb.lists(total[seen], np.array([len(seen)]))],
+                names=["shard", "keys", "n"],
+            )
+
+        def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, n = tb.flat(batch.column(1), np.int64)[0].view(np.uint64), tb.flat(batch.column(2), np.int64)[0]
+                kind = np.minimum(n, 3)
+                none = np.zeros(len(n), np.int64)
+                before = np.stack([n, kind == 1, kind == 2, kind == 3, none], 1).astype(np.int64)
+                after = np.stack([none, none, none, none, none + 1], 1)
+                yield _deal(*_sums(np.concatenate([keys >> _HALF, keys & _LOW]), np.concatenate([before, after])), shards)
+
+        counted = scratch.store(trusted.select(F.col(text).cast("string")).mapInArrow(count, _COUNTS), "counted")
+        cells = counted.where("shard < 0").select(F.explode(F.arrays_zip("keys", "n")).alias("c"))
+        table = cells.groupBy("c.keys").agg(F.sum("c.n").alias("n")).toPandas()
+        counts = np.zeros(size, np.int64)
+        counts[table["keys"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+        classes, letters = counts[:_CLASS_GRAMS].reshape((SYMBOLS,) * ORDER), counts[_CLASS_GRAMS:].reshape(_LETTERS, _LETTERS)
+        self.characters = np.concatenate([kneser_ney(classes).reshape(-1), kneser_ney(letters).reshape(-1)]).astype(np.float32)
+        self.pairs = scratch.store(counted.where("shard >= 0").groupBy("shard").applyInArrow(_add_up(1), _COUNTS), "pairs")
+        scratch.drop("counted")
+        self.words = scratch.store(self.pairs.mapInArrow(by_word, _COUNTS).groupBy("shard").applyInArrow(_add_up(5), _COUNTS), "words")
+        kinds = self._kinds(self.pairs, F.col("n"))
+        self.discount = discounts(kinds[:4])
+        kinds = self._kinds(self.words, F.filter("n", lambda x, i: i % 5 == 4))
+        self.word_discount = discounts(kinds[:4])
+        # Every different pair makes its second word one count likelier.
+        self.total = kinds[4]
+        often = kinds[5] - kinds[0] - kinds[1]
+        self.rest = float(self.word_discount[1:] @ [kinds[0], kinds[1], often]) / self.total if self.total else 1.0
+
+    @staticmethod
+    def _kinds(table: DataFrame, n: Column) -> list[int]:
+        """How many counts are 1, 2, 3 and 4, the sum of all, and how many are above 0."""
+        one = [F.sum(F.size(F.filter(n, lambda x, k=k: x == k))) for k in (1, 2, 3, 4)]
+        total = F.sum(F.aggregate(n, F.lit(0).cast("long"), lambda a, x: a + x))
+        return [int(x or 0) for x in table.agg(*one, total, F.sum(F.size(F.filter(n, lambda x: x > 0)))).first()]
+
+
+def _block_keys(texts: pa.ChunkedArray) -> tuple[list[tuple[int, Characters]], np.ndarray, np.ndarray]:
+    """The parts of a block with their first rows, its distinct pairs and its distinct words."""
+    parts = [(first, Characters(data, offsets)) for first, _, data, offsets in tb.blocks(texts, SCORED_BYTES)]
+    pairs = np.unique(np.concatenate([p.pairs() for _, p in parts]))
+    return parts, pairs, np.unique(np.concatenate([pairs >> _HALF, pairs & _LOW]))
+
+
+def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, key: str, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` with ``perplexity``, null for null, empty and blank texts, and ``_trusted``.
+
+    ``ids`` has the ``_id`` of every document that the model was trained on. ``PRIOR``
+    characters of average text are added, so that a few words are not judged as firmly as a page.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.characters)
     usual = float(np.log(SYMBOLS) / 2)
+    shards, discount, word_discount, total, rest = model.shards, model.discount, model.word_discount, model.total, model.rest
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT_BYTES + 1)
+    body = F.col(text).cast("string")
+    name = F.when(F.col(key).isNull(), F.xxhash64(body)).otherwise(F.xxhash64(key))
+    placed = docs.select(*columns, body.alias("_text"), name.alias("_name"), F.pmod(name, F.lit(blocks)).alias("_block"))
+
+    def ask(group: pa.Table) -> pa.Table:
+        _, pairs, words = _block_keys(group["_text"].combine_chunks())
+        found = []
+        for base, keys in ((0, pairs), (shards, words)):
+            _, home, mark = _places(keys, shards)
+            used, n = np.unique(home, return_counts=True)
+            found.append(pa.table({"shard": pa.array(used + np.int32(base)), "block": pa.array(np.full(len(used), group["_block"][0].as_py())), "marks": tb.lists(mark, n)}))
+        return pa.concat_tables(found)
+
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({"block": pa.array([], pa.int64()), "shard": pa.array([], pa.int32()), "n": pa.array([], pa.list_(pa.float32())), "names": pa.array([], pa.list_(pa.int64()))})
+        marks, sizes = tb.flat(asked["marks"], np.int32)
+        width = 1 if asked["shard"][0].as_py() < shards else 3
+        out = np.zeros((len(marks), width), np.float32)
+        if len(table):
+            keys = tb.flat(table["keys"], np.int64)[0].view(np.uint64)
+            n = tb.flat(table["n"], np.int64)[0].reshape(len(keys), -1)
+            order, _, known = _places(keys, shards)
+            n, known, marks = n[order], known.view(np.uint32), marks.view(np.uint32)
+            at = np.minimum(np.searchsorted(known, marks), len(known) - 1)
+            # Of a word: how often it comes first, what its pairs were discounted, different words before it.
+            values = n if width == 1 else np.stack([n[:, 0], n[:, 1:4] @ discount[1:], n[:, 4]], 1)
+            out = np.where((known[at] == marks)[:, None], values[at], 0).astype(np.float32)
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "n": tb.lists(out.reshape(-1), sizes * width), "names": tb.lists(np.zeros(0, np.int64), np.zeros(len(sizes), np.int64))})
 
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        out = np.full(len(column), np.nan)
-        for first, end, data, offsets in tb.blocks(column, SCORED_BYTES):
-            gram, rows, _ = grams(data, offsets)
-            n = np.bincount(rows, minlength=end - first)
-            loss = np.bincount(rows, -shared.value[gram].astype(np.float64), end - first)
-            words = np.bincount(rows, gram & (SYMBOLS - 1), end - first)
-            out[first:end] = np.where(words > 0, np.exp((loss + PRIOR * usual) / (n + PRIOR)), np.nan)
-        return pa.array(out)
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        if not len(group):
+            return group.select(columns).append_column("perplexity", pa.array([], pa.float64())).append_column("_trusted", pa.array([], pa.bool_()))
+        trusted = np.isin(group["_name"].to_numpy(), tb.flat(answers["names"], np.int64)[0])
+        answers = answers.filter(pa.array(answers["shard"].to_numpy() >= 0)).sort_by("shard")
+        parts, pairs, words = _block_keys(group["_text"].combine_chunks())
+        values = tb.flat(answers["n"], np.float32)[0].astype(np.float64)
+        seen, facts = np.empty(len(pairs)), np.empty((len(words), 3))
+        seen[_places(pairs, shards)[0]] = values[: len(pairs)]
+        facts[_places(words, shards)[0]] = values[len(pairs) :].reshape(-1, 3)
+        out = np.full(len(group), np.nan)
+        for first, part in parts:
+            own = part.pairs()
+            at = np.searchsorted(pairs, own)
+            before, word = np.searchsorted(words, own >> _HALF), np.searchsorted(words, own & _LOW)
+            n, (often, taken, _), ways = seen[at], facts[before].T, facts[word, 2]
+            # What a trusted text itself added to the counts is taken off again.
+            mine = np.flatnonzero(trusted[first + part.owner] & ~part.stuck)
+            if len(mine):
+                row = part.owner[mine].astype(np.uint64) << _HALF
+                pair, one, where, times = np.unique(row | at[mine].astype(np.uint64), return_index=True, return_inverse=True, return_counts=True)
+                left = np.maximum(seen[at[mine][one]] - times, 0)
+                gone = discount[np.minimum(seen[at[mine][one]], 3).astype(int)] - discount[np.minimum(left, 3).astype(int)]
+                for side, lost in ((before, (times, gone)), (word, (left == 0,))):
+                    names, place = np.unique(row | side[mine].astype(np.uint64), return_inverse=True)
+                    sums = [np.bincount(place[one], x, len(names))[place] for x in lost]
+                    if len(sums) == 2:
+                        often[mine], taken[mine] = np.maximum(often[mine] - sums[0], 0), np.maximum(taken[mine] - sums[1], 0)
+                    else:
+                        ways[mine] = np.maximum(ways[mine] - sums[0], 0)
+                n[mine] = left[where]
+            loss = part.loss(shared.value)
+            along = np.append(0, np.cumsum(loss))
+            spelled = np.exp(along[part.first] - along[part.last])
+            alone = (ways - word_discount[np.minimum(ways, 3).astype(int)]) / max(total, 1) + rest * spelled
+            known = (n - discount[np.minimum(n, 3).astype(int)]) / np.maximum(often, 1)
+            chance = np.where(often > 0, known + taken / np.maximum(often, 1) * alone, alone)
+            free = ~part.stuck
+            rows = int(max(part.rows.max(initial=-1), part.owner.max(initial=-1))) + 1
+            cost = np.bincount(part.rows, np.where(part.in_word, 0, loss), rows)
+            cost += np.bincount(part.owner[free], -np.log(np.maximum(chance[free], 1e-300)), rows)
+            length = np.bincount(part.rows, minlength=rows)
+            filled = np.bincount(part.rows, part.symbols, rows) > 0
+            out[first : first + rows] = np.where(filled, np.exp((cost + PRIOR * usual) / (length + PRIOR)), np.nan)
+        result = group.select(columns).append_column("perplexity", pa.array(out, mask=np.isnan(out)))
+        return result.append_column("_trusted", pa.array(trusted))
 
-    return docs.withColumn("perplexity", F.nanvl(score(F.col(text).cast("string")), F.lit(None).cast("double")))
+    asked = placed.groupBy("_block").applyInArrow(ask, "shard int, block long, marks array<int>")
+    table = model.pairs.unionByName(model.words.withColumn("shard", F.col("shard") + shards))
+    answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n array<float>, names array<long>")
+    known = ids.where("_id IS NOT NULL").select(F.xxhash64("_id").alias("name"))
+    known = known.groupBy(F.pmod("name", F.lit(blocks)).alias("block")).agg(F.collect_list("name").alias("names"))
+    answers = answers.unionByName(known.select("block", F.lit(-1).alias("shard"), F.array().cast("array<float>").alias("n"), "names"))
+    schema = docs.select(*columns).withColumn("perplexity", F.lit(None).cast("double")).withColumn("_trusted", F.lit(True)).schema
+    return placed.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def judge_quality(
-    docs: DataFrame, trusted_ids: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang"
+    docs: DataFrame, trusted_ids: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang",
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with ``perplexity``, the ``perplexity_limit`` of its language and ``keep``.
 
@@ -146,24 +378,25 @@ def judge_quality(
     documents, times ``SLACK``. A language without trusted documents, or no language, takes
     the limit of all. Null, empty and blank texts are not kept. Without any trusted document
     nothing can be judged, so all other texts are kept. Columns of these names are replaced.
+    ``columns`` are those of ``docs`` to return, with ``lang`` among them; all by default.
     """
     scratch = Scratch(docs.sparkSession, "quality")
+    columns = [c for c in columns or docs.columns if c not in ("perplexity", "perplexity_limit", "keep")]
     # Labels grow with the corpus, so they are never broadcast.
     ids = trusted_ids.select(F.col(key).alias("_id")).distinct().hint("merge")
-    model = train(docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text), text)
-    scored = with_perplexity(docs.select(key, lang, text), model, text).select(key, lang, "perplexity")
-    trusted = scratch.store(scored.join(ids, F.col(key) == F.col("_id"), "left_semi"), "trusted")
+    trusted = docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text)
+    model = Model(trusted, text, bucket_count(docs, text), scratch)
+    scored = scratch.store(with_perplexity(docs, ids, model, text, key, columns), "scored")
+    scratch.drop("pairs", "words")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10000) * SLACK).alias("_limit")
-    usual = trusted.agg(limit).first()[0]
-    limits = scratch.store(trusted.groupBy(F.col(lang).alias("_lang")).agg(limit), "limits")
-    scratch.drop("trusted")
+    usual = scored.where("_trusted").agg(limit).first()[0]
+    limits = scratch.store(scored.where("_trusted").groupBy(F.col(lang).alias("_lang")).agg(limit), "limits")
     fallback = F.lit(usual).cast("double")
     return (
-        with_perplexity(docs, model, text)
-        .join(limits, F.col(lang) == F.col("_lang"), "left")
+        scored.join(limits, F.col(lang) == F.col("_lang"), "left")
         .withColumn("perplexity_limit", F.coalesce("_limit", fallback))
         .withColumn("keep", F.coalesce(F.col("perplexity") <= F.coalesce("perplexity_limit", F.lit(float("inf"))), F.lit(False)))
-        .drop("_lang", "_limit")
+        .drop("_lang", "_limit", "_trusted")
     )
 
 
@@ -175,5 +408,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every row of ``documents``, trained on those that ``labels`` calls good."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    judged = judge_quality(docs, trusted_documents(spark.read.parquet(f"{root}/labels.parquet")))
+    trusted = trusted_documents(spark.read.parquet(f"{root}/labels.parquet"))
+    judged = judge_quality(docs, trusted, columns=["doc_id", "lang"])
     return judged.select("doc_id", "lang", "perplexity", "perplexity_limit", "keep")

@@ -62,8 +62,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     return word_spans(data, offsets, lower)[:2]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, ...]:
-    """As ``word_hashes``, with the first byte and the length in bytes of every word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, lower: bool = True, single: bool = False) -> tuple[np.ndarray, ...]:
+    """As ``word_hashes``, with the first byte and the length in bytes of every word.
+
+    With ``single``, characters of three bytes or more are words of their own, as many of
+    their scripts have no spaces.
+    """
     if lower:
         data = _LOWER[data]
     inside = ~IS_SPACE[data]
@@ -71,6 +75,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tup
     starts[1:] &= ~inside[:-1]
     row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     starts[row_starts] = inside[row_starts]
+    if single:
+        wide = np.flatnonzero(data >= 0xE0)
+        after = wide + 3 + (data[wide] >= 0xF0)
+        after = after[after < len(data)]
+        starts[wide] = True
+        starts[after] = inside[after]
     at = np.flatnonzero(starts)
     if not len(at):
         return np.zeros(0, np.uint64), at, at, at
