@@ -161,7 +161,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
         group = group.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(0)))).combine_chunks()
         family, found = SuffixFamily(), []
         count = group["windows"].to_numpy()
-        cuts = np.searchsorted(np.cumsum(count), np.arange(0, count.sum() + BATCH, BATCH), side="left")
+        cuts = np.append(np.searchsorted(np.cumsum(count), np.arange(0, count.sum(), BATCH), side="left"), len(count))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a == b:
                 continue
