@@ -70,8 +70,19 @@ def start_ingest(spark: SparkSession, root: str, ws: Workspace, max_files: int |
 
 
 def admissions(ws: Workspace) -> DataFrame:
-    """Every verdict the admission stream wrote."""
-    return everything(ws, "admissions", _schema(ADMISSIONS)).drop("batch_id")
+    """Every verdict of the admission stream, settled over all batches.
+
+    Batches may arrive out of order, so the first delivery of an event that the stream
+    logged is the one with the lowest ``seq`` of all, not the one that was read first. It
+    gets the ``log_id``; the log row itself keeps the body that was read first.
+    """
+    found = everything(ws, "admissions", _schema(ADMISSIONS)).drop("batch_id")
+    accepted = F.col("outcome").isin(admission.OUTCOME_NEW, admission.OUTCOME_DUPLICATE)
+    first = found.where(accepted).groupBy("source", "event_id").agg(F.min("seq").alias("seq"), F.max("log_id").alias("_log_id"))
+    first = first.where(F.col("_log_id").isNotNull()).select("seq", "_log_id")
+    outcome = F.when(F.col("_log_id").isNotNull(), admission.OUTCOME_NEW).otherwise(admission.OUTCOME_DUPLICATE)
+    settled = found.join(first, "seq", "left").withColumn("outcome", F.when(accepted, outcome).otherwise(F.col("outcome")))
+    return settled.withColumn("log_id", F.col("_log_id")).select(*found.columns)
 
 
 def stream_ingest_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
@@ -208,24 +219,11 @@ def start_webhook_rate(spark: SparkSession, ws: Workspace, lateness: str = "10 m
 def finish_webhook_rate(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Run the windowed-rate stream over the admissions written so far and return every window.
 
-    Windows the stream finalized come from its sink. At the end of the input, windows
-    still open (ending after the final watermark) are closed from the verdicts, since
-    no later delivery can reach them.
+    The stream's sink holds each window as it stood when the watermark passed it. Deliveries
+    read later than that still count here, so the windows come from the settled verdicts.
     """
-    query = start_webhook_rate(spark, ws)
-    run_available(query)
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    closing = metrics.webhook_rate(admissions(ws))
-    if watermark:
-        cutoff = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        closing = closing.where(F.col("window_end") > F.lit(cutoff))
-    if not ws.exists("webhook_rate"):
-        return closing
-    emitted = spark.read.parquet(ws.path("webhook_rate")).select(*closing.columns)
-    # A run without new input has no final watermark; windows in the sink stay as they are.
-    written = emitted.select("window_end").distinct()
-    return emitted.unionByName(closing.join(written, "window_end", "left_anti").select(*closing.columns))
+    run_available(start_webhook_rate(spark, ws))
+    return metrics.webhook_rate(admissions(ws))
 
 
 def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -276,9 +274,9 @@ def start_sync_metrics(
 ):
     """Start the stream of push outcomes over ``responses``; returns the running query.
 
-    Files are expected in the order of their replies' ``ts``. A window is emitted once, when a
-    reply more than ``lateness`` after its end has been read; replies that come later still
-    count in windows that are open.
+    A window is emitted once, when a reply more than ``lateness`` after its end has been read.
+    Replies that come later still count in windows that are open, and in
+    ``final_sync_metrics``.
     """
     source = stream_table(spark, root, "responses", RESPONSES, max_files)
     return (
@@ -289,13 +287,9 @@ def start_sync_metrics(
     )
 
 
-def final_sync_metrics(ws: Workspace, lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """Every emitted window, and those still open as they stand after the last reply."""
-    end = 1 << 62
-    open_windows = _windows(ws, end, _horizon(ws, end, lateness))
-    if not ws.exists("sync_metrics"):
-        return open_windows
-    return ws.spark.read.parquet(ws.path("sync_metrics")).select(*open_windows.columns).unionByName(open_windows)
+def final_sync_metrics(ws: Workspace) -> DataFrame:
+    """Every window as it stands after the last reply, in whatever order replies were read."""
+    return _windows(ws, 1 << 62, F.lit(None).cast("timestamp"))
 
 
 def stream_sync_metrics_job(spark: SparkSession, root: str) -> DataFrame:

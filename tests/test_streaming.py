@@ -122,3 +122,28 @@ def test_push_outcome_stream_equals_batch_across_restart(spark, data_dir):
         expected = metrics.sync_metrics(metrics.reply_panes(ob.classify_responses(responses))).collect()
         assert sorted(got) == sorted(map(str, expected))
         assert set(map(str, emitted)) <= set(got)
+
+
+def test_streams_equal_batch_when_files_run_backwards(spark, data_dir):
+    from orderflow.operators import metrics
+    from orderflow.operators import outbox as ob
+
+    root = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="orderflow-stream-")
+    ws = Workspace(spark, f"{scratch}/ws", root)
+    responses, deliveries = read_table(spark, root, "responses"), read_table(spark, root, "deliveries")
+    _write_parts(responses, F.desc("ts"), 3, scratch, "responses", [1, 2, 3])
+    streams.start_sync_metrics(spark, f"{scratch}/input", ws, max_files=1).awaitTermination()
+    got = streams.final_sync_metrics(ws).collect()
+    expected = metrics.sync_metrics(metrics.reply_panes(ob.classify_responses(responses))).collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+
+    _write_parts(deliveries, F.desc("seq"), 3, scratch, "deliveries", [1, 2, 3])
+    streams.start_ingest(spark, root, ws, max_files=1, source_root=f"{scratch}/input").awaitTermination()
+    verdicts = admission.classify_deliveries(deliveries, read_table(spark, root, "webhook_log", ["source", "event_id"]))
+    found = streams.admissions(ws)
+    assert {r.seq: r.outcome for r in found.collect()} == {r.seq: r.outcome for r in verdicts.collect()}
+    assert found.where("outcome = 'new' AND log_id IS NULL OR outcome <> 'new' AND log_id IS NOT NULL").count() == 0
+    rates = streams.finish_webhook_rate(spark, ws)
+    expected = metrics.webhook_rate(verdicts).select(rates.columns)
+    assert sorted(map(str, rates.collect())) == sorted(map(str, expected.collect()))
