@@ -111,8 +111,9 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return anchor_runs(data, offsets)[2:]
 
-    shared = repeated_keys(docs, anchors).where(F.size("keys") > 0)
-    shared = scratch.store(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys")), "shared")
+    # By digest, as rows without an id and texts that share one have anchors of their own.
+    shared = repeated_keys(docs, anchors, key="digest").where(F.size("keys") > 0)
+    shared = scratch.store(shared.groupBy("digest").agg(F.flatten(F.collect_list("keys")).alias("keys")), "shared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "doc_id", "digest", "start", "windows", "bytes"]
@@ -188,7 +189,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
         return pa.concat_tables([decided, met])
 
     return (
-        docs.join(shared, "doc_id")
+        docs.join(shared, "digest")
         .select("doc_id", "digest", "text", "keys")
         .mapInArrow(cut, "bucket int, doc_id long, digest long, start long, windows long, bytes binary")
         .groupBy("bucket")
