@@ -2,7 +2,8 @@
 
 Every common word (an anchor) starts a chain with the next content words after it. Such
 chains come from running text, hardly from menus, tables or numbers, and an edit changes
-only the chains around it. The hashed chains of a text are its signature set; two texts are as
+only the chains around it. Where no common word stood for ``STRETCH`` words, as in languages
+outside the list, every word starts a chain. The hashed chains of a text are its signature set; two texts are as
 alike as the Jaccard index of their sets.
 """
 
@@ -21,6 +22,7 @@ from orderflow.llm import textblocks as tb
 from orderflow.llm.ngram_join import similar_documents
 
 CHAIN = 2
+STRETCH = 8  # words
 PART_BYTES = 16 << 20
 
 # Frequent function words of English, German, French and Spanish.
@@ -47,12 +49,15 @@ _ANCHOR_HASHES = _hash_words(ANCHORS.split())
 def chains(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct chain hashes (32 bits) per row of a block, sorted by row and hash.
 
-    A text without any anchor has all its words as anchors, one without words its bytes.
+    Words with no anchor among the last ``STRETCH`` words of their text are anchors too. A
+    text without words has its bytes as one.
     """
     words, rows = tb.word_hashes(_PLAIN[data], offsets)
     n = len(offsets) - 1
     anchor = np.isin(words, _ANCHOR_HASHES)
-    plain = np.bincount(rows[anchor], minlength=n)[rows] == 0
+    place = np.arange(len(words))
+    latest = np.maximum.accumulate(np.where(anchor, place, -STRETCH))
+    plain = (place - latest >= STRETCH) | (rows[latest] != rows)
     content = np.flatnonzero(~anchor)
     start = np.flatnonzero(anchor | plain)
     value = words[start] * np.uint64(3)
