@@ -21,30 +21,48 @@ STATE_COLUMNS = [
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Last change per order key by ``seq``, plus the time of its first change.
+    """Summary of the changes per order key: the last one by ``seq`` and the first one's time.
 
     ``max_by``/``min_by`` aggregate map-side, so an order with a huge share of all
-    events still costs one partial row per task before the shuffle.
+    events still costs one partial row per task before the shuffle. It does not matter in
+    which order the changes are read, nor whether some are read twice.
     """
     return changes.groupBy(*KEY).agg(
         F.max_by(F.struct("status", "odoo_order_id", "processed_at"), F.col("seq")).alias("last"),
+        F.max("seq").alias("last_seq"),
         F.min_by(F.col("processed_at"), F.col("seq")).alias("first_processed_at"),
         F.min("seq").alias("first_seq"),
     )
 
 
-def upsert_orders(state: DataFrame, changes: DataFrame, start_id: int | None = None) -> DataFrame:
-    """New order state after applying ``changes``.
+def merge_latest(summaries: DataFrame) -> DataFrame:
+    """One summary per order key from several of ``latest_changes``, which may overlap."""
+    return summaries.groupBy(*KEY).agg(
+        F.max_by("last", "last_seq").alias("last"),
+        F.max("last_seq").alias("last_seq"),
+        F.min_by("first_processed_at", "first_seq").alias("first_processed_at"),
+        F.min("first_seq").alias("first_seq"),
+    )
+
+
+def upsert_orders(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """New order state after applying ``changes``; see ``apply_latest`` for the rules.
 
     ``changes`` has ``marketplace, marketplace_order_id, odoo_order_id, status, seq,
-    processed_at``. The change with the highest ``seq`` sets status, ERP id (a NULL
+    processed_at``.
+    """
+    return apply_latest(state, latest_changes(changes))
+
+
+def apply_latest(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """New order state after the changes that ``latest`` sums up.
+
+    The change with the highest ``seq`` sets status, ERP id (a NULL
     erases a known one), ``last_sync_at`` and ``updated_at``. Existing orders keep
     ``internal_id`` and ``created_at``; state rows without a marketplace id never match.
     New keys get ``created_at`` from their first change and fresh serial ids.
-    Applying the same changes twice gives the same state. ``start_id`` is the largest
-    id in use when ``state`` is only part of the full state.
+    Applying the same changes twice gives the same state.
     """
-    latest = latest_changes(changes)
     keyed = state.where(F.col("marketplace_order_id").isNotNull())
     unkeyed = state.where(F.col("marketplace_order_id").isNull()).select(*STATE_COLUMNS)
 
@@ -70,8 +88,7 @@ def upsert_orders(state: DataFrame, changes: DataFrame, start_id: int | None = N
         F.col("last.processed_at").alias("updated_at"),
         "first_seq",
     )
-    start = max_id(state, "internal_id") if start_id is None else start_id
-    fresh = assign_ids(fresh, ["first_seq"], start, "internal_id").select(*STATE_COLUMNS)
+    fresh = assign_ids(fresh, ["first_seq"], max_id(state, "internal_id"), "internal_id").select(*STATE_COLUMNS)
     return updated.unionByName(fresh).unionByName(unkeyed)
 
 

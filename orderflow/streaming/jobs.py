@@ -1,34 +1,37 @@
 """Structured Streaming versions of admission, order state, outbox state and metrics.
 
-Each stream reads a table as files arrive and folds every micro-batch into state
-kept as batch-numbered deltas (see ``state``). Progress is checkpointed, so a stopped
-stream restarts where it left off; a replayed batch rewrites its own output. After a
-stream has consumed its input, the final result equals the batch job over the whole
-table, however the input was cut into micro-batches.
+Order and outbox state take two streams each: the first judges or parses what arrives, the
+second keeps, in Spark's state store, what has to be known per order or outbox row. What is
+kept does not depend on the order of arrival. Progress is checkpointed, so a stopped
+stream restarts where it left off. After a stream has consumed its input, the final result
+equals the batch job over the whole table, however the input was cut into files and batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.operators import admission, metrics, normalize, reconcile
 from orderflow.operators import outbox as ob
-from orderflow.operators.orders import KEY, upsert_orders
+from orderflow.operators.orders import apply_latest, latest_changes, merge_latest
 from orderflow.session import apply_required_conf
 from orderflow.sources.ids import assign_ids
-from orderflow.sources.schemas import DELIVERIES, ERP_ORDERS, ORDER_STATE, OUTBOX, RESPONSES, WEBHOOK_LOG
+from orderflow.sources.schemas import DELIVERIES, OUTBOX, RESPONSES, WEBHOOK_LOG
 from orderflow.sources.tables import Workspace, read_table
 from orderflow.streaming.state import (
-    everything,
     earlier,
-    maybe_snapshot,
+    everything,
+    latest_batch,
     run_available,
-    state_before,
     stream_table,
     write_batch,
+    written_stream,
 )
 
 ADMISSIONS = "seq bigint, source string, received_at timestamp, event_id string, outcome string, log_id bigint"
@@ -96,91 +99,183 @@ def stream_ingest_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- order state
 
 
-def order_batch(ws: Workspace, base_state: DataFrame, base_erp: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of logged events into order state, poison and ERP notes."""
+EVENTS = (
+    "marketplace string, marketplace_order_id string, odoo_order_id bigint, status string, seq bigint,"
+    " processed_at timestamp"
+)
+ORDER_CHANGES = (
+    "marketplace string, marketplace_order_id string,"
+    " last struct<status:string,odoo_order_id:bigint,processed_at:timestamp>, last_seq bigint,"
+    " first_processed_at timestamp, first_seq bigint"
+)
+
+
+def event_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
+    """Normalize one micro-batch of logged events and set its poison aside."""
     events = normalize.normalize_events(batch)
     write_batch(ws, "poison", normalize.route_poison(events), batch_id)
-    changes = normalize.order_changes(events)
-    keyed = F.col("marketplace_order_id").isNotNull()
-    current = state_before(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
-    touched = changes.select(*KEY).distinct()
-    subset = current.join(touched, KEY, "left_semi")
-    start = max(_max(base_state, "internal_id"), _max(earlier(ws, "order_state", batch_id, ORDER_STATE), "internal_id"))
-    updated = upsert_orders(subset, changes, start_id=start)
-    written = write_batch(ws, "order_state", updated, batch_id)
-    maybe_snapshot(ws, "order_state", base_state, KEY, ORDER_STATE, batch_id, keyed)
-    erp_now = state_before(ws, "erp_orders", base_erp, ["id"], ERP_ORDERS, batch_id)
-    drift = reconcile.detect_drift(written, erp_now)
-    fixed = reconcile.apply_reconciliation(erp_now.join(drift.select(F.col("odoo_order_id").alias("id")), "id", "left_semi"), drift)
-    write_batch(ws, "erp_orders", fixed, batch_id)
-    maybe_snapshot(ws, "erp_orders", base_erp, ["id"], ERP_ORDERS, batch_id)
-
-
-def start_order_state(spark: SparkSession, root: str, ws: Workspace, max_files: int | None = None, source_root: str | None = None):
-    """Start the subscriber stream over ``webhook_log``; returns the running query."""
-    base_state = read_table(spark, root, "order_state")
-    base_erp = read_table(spark, root, "erp_orders")
+    write_batch(ws, "events", normalize.order_changes(events), batch_id)
+
+
+def start_events(spark: SparkSession, root: str, ws: Workspace, max_files: int | None = None, source_root: str | None = None):
+    """Start the stream that parses ``webhook_log``; returns the running query."""
     source = stream_table(spark, source_root or root, "webhook_log", WEBHOOK_LOG, max_files)
     return (
-        source.writeStream.foreachBatch(lambda batch, batch_id: order_batch(ws, base_state, base_erp, batch, batch_id))
-        .option("checkpointLocation", ws.path("_checkpoints/order_state"))
+        source.writeStream.foreachBatch(lambda batch, batch_id: event_batch(ws, batch, batch_id))
+        .option("checkpointLocation", ws.path("_checkpoints/events"))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def start_order_changes(ws: Workspace):
+    """Start the stream that keeps the summary of every order's changes; returns the running query.
+
+    Spark's state store holds one summary per order. A micro-batch updates and writes only the
+    orders it has events of. The summaries say which log id they rest on, so events may arrive in
+    any order, and more than once.
+    """
+    return (
+        latest_changes(written_stream(ws, "events", _schema(EVENTS)))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: write_batch(ws, "order_changes", changed, batch_id) and None)
+        .option("checkpointLocation", ws.path("_checkpoints/order_changes"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def run_order_state(spark: SparkSession, root: str, ws: Workspace, max_files: int | None = None, source_root: str | None = None) -> None:
+    """Bring order state up to date with every logged event that has arrived."""
+    run_available(start_events(spark, root, ws, max_files, source_root))
+    run_available(start_order_changes(ws))
+
+
 def final_order_state(ws: Workspace, base_state: DataFrame) -> DataFrame:
-    """Order state after every batch written so far."""
-    return state_before(ws, "order_state", base_state, KEY, ORDER_STATE, 1 << 62, F.col("marketplace_order_id").isNotNull())
+    """Order state after every event read so far."""
+    return apply_latest(base_state, merge_latest(everything(ws, "order_changes", _schema(ORDER_CHANGES))))
 
 
 def stream_order_state_job(spark: SparkSession, root: str) -> DataFrame:
-    """Maintain order state from the log as a stream; returns the final state."""
+    """Maintain order state from the log as a stream; returns the final state.
+
+    Once the stream has caught up, the state is stored, and so are the notes that orders
+    delivered by then lack in the ERP.
+    """
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "stream-order-state")
-    run_available(start_order_state(spark, root, ws))
-    return final_order_state(ws, read_table(spark, root, "order_state"))
+    run_order_state(spark, root, ws)
+    state = ws.overwrite(final_order_state(ws, read_table(spark, root, "order_state")), "order_state")
+    drift = reconcile.detect_drift(state, read_table(spark, root, "erp_orders"))
+    ws.overwrite(reconcile.note_updates(drift), "erp_note_updates")
+    return state
 
 
 # ---------------------------------------------------------------- outbox state
 
 
-def outbox_batch(ws: Workspace, base_outbox: DataFrame, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
-    """Fold one micro-batch of logged replies into outbox state and dead letters."""
-    results = ob.classify_responses(batch)
-    current = state_before(ws, "outbox_state", base_outbox, ["id"], OUTBOX, batch_id)
-    subset = current.join(results.select(F.col("outbox_id").alias("id")).distinct(), "id", "left_semi")
-    applied = ob.apply_attempts(subset, results, as_of)
+RESULTS = "outbox_id bigint, seq bigint, ts timestamp, duration_seconds double, ok boolean, error string"
+DEAD_LETTERS = "outbox_id bigint, aggregate_id string, target_adapter string, attempts bigint, error string, payload string"
+_RESULT = ["seq", "ts", "duration_seconds", "ok", "error"]
+_KEPT = "seq array<bigint>, ts array<bigint>, duration_seconds array<double>, ok array<boolean>, error array<string>"
+
+
+def result_batch(ws: Workspace, batch: DataFrame, batch_id: int, kept: int) -> None:
+    """Judge one micro-batch of replies; of each outbox row only those that may count go on."""
+    order = Window.partitionBy("outbox_id", "ok").orderBy("seq")
+    results = ob.classify_responses(batch).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= kept)
+    write_batch(ws, "results", results.select("outbox_id", *_RESULT), batch_id)
+
+
+def keep_results(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, kept: int) -> Iterator[pd.DataFrame]:
+    """Keep an outbox row's first success and its first ``kept`` failures by ``seq``, of all read so far.
+
+    Yields them if they changed. Results that come twice or in any order make no difference.
+    """
+    before = pd.DataFrame(dict(zip(_RESULT, state.get)) if state.exists else {}, columns=_RESULT)
+    found = before
+    for part in parts:
+        # Microseconds since 1970 pass through the state store as they are.
+        part = part[_RESULT].assign(ts=part["ts"].astype("datetime64[us]").astype("int64"))
+        found = (pd.concat([found, part]) if len(found) else part).drop_duplicates("seq").sort_values("seq")
+        good = found["ok"].astype(bool)
+        found = pd.concat([found[good].head(1), found[~good].head(kept)]).sort_values("seq")
+    if found["seq"].tolist() == before["seq"].tolist():
+        return
+    columns = {c: [None if pd.isna(x) else x for x in found[c].astype(object)] for c in _RESULT}
+    state.update(tuple(columns[c] for c in _RESULT))
+    yield pd.DataFrame({"outbox_id": key[0], **columns, "ts": pd.to_datetime(found["ts"].astype("int64").to_numpy(), unit="us")})
+
+
+def outbox_batch(ws: Workspace, base_outbox: DataFrame, changed: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
+    """New state and dead letters of the outbox rows whose results changed."""
+    results = write_batch(ws, "kept_results", changed, batch_id)
+    rows = base_outbox.join(results.select(F.col("outbox_id").alias("id")).distinct(), "id", "left_semi")
+    applied = ob.apply_attempts(rows, results, as_of)
     write_batch(ws, "outbox_state", applied.state, batch_id)
     write_batch(ws, "failed_syncs", applied.dead_letters, batch_id)
-    maybe_snapshot(ws, "outbox_state", base_outbox, ["id"], OUTBOX, batch_id)
 
 
-def start_outbox_state(
-    spark: SparkSession, root: str, ws: Workspace, as_of: dt.datetime, max_files: int | None = None, source_root: str | None = None
-):
-    """Start the outbox stream over ``responses``; returns the running query."""
-    base = read_table(spark, root, "outbox")
+def start_results(spark: SparkSession, root: str, ws: Workspace, max_files: int | None = None, source_root: str | None = None, kept: int = ob.MAX_ATTEMPTS):
+    """Start the stream that judges ``responses``; returns the running query."""
     source = stream_table(spark, source_root or root, "responses", RESPONSES, max_files)
     return (
-        source.writeStream.foreachBatch(lambda batch, batch_id: outbox_batch(ws, base, batch, batch_id, as_of))
+        source.writeStream.foreachBatch(lambda batch, batch_id: result_batch(ws, batch, batch_id, kept))
+        .option("checkpointLocation", ws.path("_checkpoints/results"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def start_outbox_state(ws: Workspace, base_outbox: DataFrame, as_of: dt.datetime, kept: int = ob.MAX_ATTEMPTS):
+    """Start the stream that applies results to the outbox; returns the running query."""
+
+    def keep(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return keep_results(key, parts, state, kept)
+
+    return (
+        written_stream(ws, "results", _schema(RESULTS))
+        .groupBy("outbox_id")
+        .applyInPandasWithState(keep, RESULTS, _KEPT, "update", GroupStateTimeout.NoTimeout)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: outbox_batch(ws, base_outbox, changed, batch_id, as_of))
         .option("checkpointLocation", ws.path("_checkpoints/outbox_state"))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def run_outbox_state(
+    spark: SparkSession, root: str, ws: Workspace, as_of: dt.datetime, max_files: int | None = None, source_root: str | None = None
+) -> None:
+    """Bring the outbox up to date with every reply that has arrived."""
+    base = read_table(spark, root, "outbox")
+    # A row with negative attempts may fail more often before it is given up.
+    kept = ob.MAX_ATTEMPTS - min(0, base.agg(F.min("attempts")).first()[0] or 0)
+    run_available(start_results(spark, root, ws, max_files, source_root, kept))
+    run_available(start_outbox_state(ws, base, as_of, kept))
+
+
 def final_outbox_state(ws: Workspace, base_outbox: DataFrame) -> DataFrame:
-    """Outbox state after every batch written so far."""
-    return state_before(ws, "outbox_state", base_outbox, ["id"], OUTBOX, 1 << 62)
+    """Outbox state after every reply read so far."""
+    changed = latest_batch(everything(ws, "outbox_state", OUTBOX), "id")
+    return base_outbox.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+
+
+def final_dead_letters(ws: Workspace) -> DataFrame:
+    """Dead letters of the rows that are dead after every reply read so far.
+
+    An earlier reply that arrives late can bring a row back; its dead letter then no longer counts.
+    """
+    dead = latest_batch(everything(ws, "outbox_state", OUTBOX), "id").where("status = 'dlq'").select(F.col("id").alias("outbox_id"))
+    return latest_batch(everything(ws, "failed_syncs", _schema(DEAD_LETTERS)), "outbox_id").join(dead, "outbox_id", "left_semi")
 
 
 def stream_outbox_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Fold logged replies into the outbox as a stream; returns the final state."""
     apply_required_conf(spark)
     ws = Workspace.fresh(spark, root, "stream-outbox")
-    as_of = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
-    run_available(start_outbox_state(spark, root, ws, as_of))
+    run_outbox_state(spark, root, ws, dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc))
     state = final_outbox_state(ws, read_table(spark, root, "outbox"))
     return state.select("id", "status", "attempts", "next_attempt_at", "error_log")
 

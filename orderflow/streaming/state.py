@@ -1,19 +1,16 @@
-"""Keyed state for ``foreachBatch`` streams, stored as batch-numbered delta folders.
-
-Parquet tables have no ``MERGE``, so each micro-batch writes only the rows it changed
-to ``<table>/batch_id=<n>`` and never touches earlier batches. The current state is
-the base snapshot overlaid by the latest delta of each key. A batch reads only deltas
-of *earlier* batches and overwrites its own folder, so replaying a batch after a
-failure writes the same result again: no loss, no double count. The only folders a
-stream ever replaces are the ones its own earlier attempt at that batch wrote.
+"""Tables that streams write batch by batch.
+
+Each micro-batch writes its rows to ``<table>/batch_id=<n>``. A batch that is replayed after
+a failure finds its folder complete and keeps it, or writes it again, so nothing is lost or
+counted twice. What a stream has to remember per key lies in Spark's own state store, not here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sources.tables import Workspace, table_path
+from orderflow.sources.tables import Workspace, path_exists, table_path
 
 BATCH = "batch_id"
 FILES_PER_BATCH = 256
@@ -35,10 +32,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files: i
 
 
 def write_batch(ws: Workspace, table: str, df: DataFrame, batch_id: int) -> DataFrame:
-    """Write (or rewrite, on replay) one batch's rows and return them as written."""
+    """Write one batch's rows, unless an earlier attempt has, and return them as written."""
     path = ws.path(f"{table}/{BATCH}={batch_id}")
-    df.write.mode("overwrite").parquet(path)
-    return ws.spark.read.parquet(path)
+    if not path_exists(ws.spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return ws.spark.read.schema(df.schema).parquet(path)
+
+
+def written_stream(ws: Workspace, table: str, schema) -> DataFrame:
+    """A streaming read of what another stream writes to ``table``."""
+    return ws.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(ws.path(table))
 
 
 def earlier(ws: Workspace, table: str, batch_id: int, schema) -> DataFrame:
@@ -57,19 +60,11 @@ def everything(ws: Workspace, table: str, schema) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(BATCH).cast("long"))
 
 
-def overlay(base: DataFrame, deltas: DataFrame, key: list[str], keyed: Column | None = None) -> DataFrame:
-    """Base rows replaced by the latest delta row of the same key.
-
-    ``deltas`` carries ``batch_id``; the latest batch wins. ``keyed`` marks base rows
-    that can be replaced (others pass through). The winner per key is a ``max`` over
-    ``(version, row)``, aggregated map-side.
-    """
-    cols = base.columns
-    keyed = keyed if keyed is not None else F.lit(True)
-    versions = base.where(keyed).withColumn(BATCH, F.lit(-1).cast("long")).unionByName(deltas.select(*cols, BATCH))
-    latest = versions.groupBy(*key).agg(F.max(F.struct(F.col(BATCH).alias("v"), F.struct(*cols).alias("row"))).alias("_w"))
-    resolved = latest.select(*[F.col("_w.row." + c).alias(c) for c in cols])
-    return resolved.unionByName(base.where(~keyed))
+def latest_batch(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows of ``everything``, those of the newest batch that wrote their ``key``."""
+    columns = [c for c in rows.columns if c != BATCH]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("_row"))
+    return newest.select("_row.*")
 
 
 def run_available(query) -> None:
@@ -77,57 +72,3 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-SNAPSHOT_EVERY = 20
-
-
-def _snapshots(ws: Workspace, table: str) -> list[int]:
-    """Batch ids of the complete snapshots of ``table``, ascending."""
-    jvm = ws.spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(ws.path(f"{table}_snapshot"))
-    fs = folder.getFileSystem(ws.spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len("upto="):]))
-    return sorted(found)
-
-
-def state_before(
-    ws: Workspace, table: str, base: DataFrame, key: list[str], schema, batch_id: int, keyed: Column | None = None
-) -> DataFrame:
-    """State as of the end of batch ``batch_id - 1``.
-
-    Starts from the latest snapshot taken before ``batch_id`` (or the base table) and
-    overlays only the deltas written after it, so a long-running stream reads a bounded
-    number of delta folders per batch.
-    """
-    upto = [n for n in _snapshots(ws, table) if n < batch_id]
-    start = base
-    first = -1
-    if upto:
-        first = upto[-1]
-        start = ws.spark.read.parquet(ws.path(f"{table}_snapshot/upto={first}"))
-        start = start.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    deltas = everything(ws, table, schema).where((F.col(BATCH) > first) & (F.col(BATCH) < batch_id))
-    return overlay(start, deltas, key, keyed)
-
-
-def maybe_snapshot(
-    ws: Workspace, table: str, base: DataFrame, key: list[str], schema, batch_id: int,
-    keyed: Column | None = None, every: int | None = None,
-) -> None:
-    """After every ``every`` batches, write the full state as of ``batch_id``.
-
-    The snapshot depends only on deltas up to ``batch_id``, so a replayed batch writes
-    the same snapshot again.
-    """
-    every = every or SNAPSHOT_EVERY
-    if (batch_id + 1) % every:
-        return
-    state = state_before(ws, table, base, key, schema, batch_id + 1, keyed)
-    state.write.mode("overwrite").parquet(ws.path(f"{table}_snapshot/upto={batch_id}"))
