@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.config import MERCADOLIBRE, PARIS
 from orderflow.functions import json as J
 from orderflow.functions.text import odoo_ref_id
-from orderflow.operators.admission import envelope_json, raw_ref_of
+from orderflow.operators.admission import envelope_json, judge, raw_ref_of
 from orderflow.sources.tables import materialize
 
 
@@ -146,3 +146,36 @@ def resolve_envelopes(envelopes: DataFrame, log: DataFrame) -> DataFrame:
         F.col("hit.raw_body").alias("raw_body"),
         F.when(F.col("hit").isNull(), F.lit("bronze row not found")).alias("reason"),
     )
+
+
+def lost_webhooks(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Events that came in with a bad signature only and are not in the log.
+
+    Returns ``source, event_id, refused, first_refused_at, last_refused_at, marketplace_order_id,
+    status``. Order and status are those of the first such delivery, NULL where its body does
+    not normalize. They may be forged, so they only say what to fetch again.
+    """
+    key = ["source", "event_id"]
+    refused = (
+        materialize(judge(deliveries))
+        .where(F.col("event_id").isNotNull())
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("refused"),
+            F.min("received_at").alias("first_refused_at"),
+            F.max("received_at").alias("last_refused_at"),
+            F.min("seq").alias("_seq"),
+            F.max("valid").alias("_valid"),
+        )
+        .where(~F.col("_valid"))
+        .drop("_valid")
+        .join(log.select(*key), key, "left_anti")
+    )
+    first = deliveries.join(refused.select(F.col("_seq").alias("seq"), "event_id"), "seq").select(
+        F.col("seq").alias("id"), "source", "event_id", "received_at", F.col("body").cast("string").alias("raw_body")
+    )
+    orders = normalize_events(first).where(F.col("reason").isNull())
+    return (
+        refused.join(orders.select(F.col("id").alias("_seq"), "marketplace_order_id", "status"), "_seq", "left")
+        .drop("_seq")
+    )

@@ -12,9 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.config import MARKETPLACE_NAMES
+from orderflow.functions import json as J
 from orderflow.functions.text import ascii_digits, is_decimal_digits, is_py_int, lstrip_underscores, py_int
 from orderflow.functions.timefmt import parse_lookback, to_utc, utc_literal
+from orderflow.operators import outbox as ob
 from orderflow.operators.normalize import normalize_events
+from orderflow.sources.tables import materialize
 
 ORDER_LOOKUP_TOOLS = ("get_order_status", "trace_order", "retry_failed_sync")
 
@@ -290,6 +294,43 @@ def drain_dlq(outbox: DataFrame, as_of: dt.datetime | str, dry_run: bool = True)
     return listing, outbox.withColumns(reset_columns(flag, as_of)).select(*outbox.columns)
 
 
+def triage_dead_letters(outbox: DataFrame, responses: DataFrame, as_of: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+    """Requeue the dead letters that another push may deliver.
+
+    Returns ``(decisions, new_outbox)``. ``decision`` is the first that fits: the target is
+    unknown, the payload is invalid, the marketplace accepted the order after all, its last reply
+    refused it for good, else the row is requeued.
+    """
+    dead = outbox.where(F.col("status") == "dlq")
+    replies = ob.classify_responses(responses.join(dead.select(F.col("id").alias("outbox_id")), "outbox_id", "left_semi"))
+    verdicts = replies.groupBy(F.col("outbox_id").alias("id")).agg(
+        F.max("ok").alias("_accepted"), F.max_by("permanent", "seq").alias("_rejected")
+    )
+    judged = dead.select("id", "aggregate_id", "target_adapter", "error_log", "payload").join(verdicts, "id", "left")
+    decisions = judged.select(
+        "id",
+        "aggregate_id",
+        "target_adapter",
+        F.when(~F.col("target_adapter").isin(*MARKETPLACE_NAMES), "unknown_target")
+        .when(~ob.document_valid(J.parse_object(F.col("payload"))), "invalid_payload")
+        .when(F.col("_accepted"), "accepted")
+        .when(F.col("_rejected"), "rejected")
+        .otherwise("requeued")
+        .alias("decision"),
+        "error_log",
+    )
+    decisions = materialize(decisions)
+    return decisions, reset_rows(outbox, decisions.where(F.col("decision") == "requeued"), as_of)
+
+
+def requeue_forecast(outbox: DataFrame) -> DataFrame:
+    """``minute, target_adapter, due_rows``: the pending rows that come due in each minute."""
+    pending = outbox.where(F.col("status") == "pending")
+    return pending.groupBy(F.date_trunc("minute", "next_attempt_at").alias("minute"), "target_adapter").agg(
+        F.count(F.lit(1)).alias("due_rows")
+    )
+
+
 # ---------------------------------------------------------------- audit
 
 

@@ -303,6 +303,31 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ))
 
 
+def rejected_skus(outbox: DataFrame, responses: DataFrame) -> DataFrame:
+    """Products in orders that a marketplace refuses for good, per target.
+
+    Returns ``target_adapter, sku, pushed_orders, rejected_orders, last_rejected_at``. Replies
+    do not name the product at fault, so a rejection counts for every SKU in the order.
+    """
+    replies = classify_responses(responses).groupBy(F.col("outbox_id").alias("id")).agg(
+        F.max("permanent").alias("rejected"), F.max(F.when(F.col("permanent"), F.col("ts"))).alias("rejected_at")
+    )
+    parsed = outbox.select("id", "target_adapter", J.parse_object(F.col("payload")).alias("_doc"))
+    items = F.when(document_valid(F.col("_doc")), F.try_variant_get("_doc", "$.items", "array<struct<sku:string>>"))
+    skus = F.explode(F.array_distinct(F.transform(items, lambda i: i["sku"])))
+    return (
+        parsed.select("id", "target_adapter", skus.alias("sku"))
+        .join(replies, "id")
+        .groupBy("target_adapter", "sku")
+        .agg(
+            F.count(F.lit(1)).alias("pushed_orders"),
+            F.count_if("rejected").alias("rejected_orders"),
+            F.max("rejected_at").alias("last_rejected_at"),
+        )
+        .where("rejected_orders > 0")
+    )
+
+
 def backoff_seconds(outbox_id: Column, attempts: Column) -> Column:
     """``min(2^n, cap)`` seconds plus up to 25% jitter.
 

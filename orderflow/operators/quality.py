@@ -7,15 +7,15 @@ table evaluate all of their columns in a single aggregate pass.
 from __future__ import annotations
 
 import datetime as dt
-
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.config import MARKETPLACE_NAMES, ORDER_STATUSES
 from orderflow.operators import gold, silver
-from orderflow.sources.schemas import MODEL_CONTRACTS
+from orderflow.sources.schemas import MODEL_CONTRACTS, TABLES
 from orderflow.sources.tables import Workspace, materialize
 
 BRONZE_REQUIRED = {
@@ -110,11 +110,11 @@ def build_models(raw_orders: DataFrame, raw_webhooks: DataFrame, as_of: dt.datet
     return _gold_models(orders, events, as_of)
 
 
-def _gold_models(orders: DataFrame, events: DataFrame, as_of: dt.datetime | str) -> dict[str, DataFrame]:
+def _gold_models(orders: DataFrame, events: DataFrame, as_of: dt.datetime | str, exact: bool = False) -> dict[str, DataFrame]:
     return {
         "orders_normalized": orders,
         "events_normalized": events,
-        "sla_by_marketplace": gold.sla_by_marketplace(orders, exact=False),
+        "sla_by_marketplace": gold.sla_by_marketplace(orders, exact),
         "error_trends": gold.error_trends(orders),
         "daily_throughput": gold.daily_throughput(events, orders),
         "dlq_root_causes": gold.dlq_root_causes(orders, as_of),
@@ -143,11 +143,12 @@ def check_model(model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]],
     return rows, int(counts["_rows"])
 
 
-def stage_checked(ws: Workspace, model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]], int, DataFrame]:
-    """Write a model to this run's staging folder and check its contract while writing.
+def stage_checked(ws: Workspace, model: str, df: DataFrame) -> tuple[list[tuple[str, str, str]], int, str, DataFrame]:
+    """Write a new version of a model and check its contract while writing.
 
     The row count and the NULL counts of the required columns are observed during the
-    write itself, so checking costs no extra pass over the data.
+    write itself, so checking costs no extra pass over the data. Returns the violations, the
+    number of rows, the version and the written table.
     """
     _, required = MODEL_CONTRACTS[model]
     present = [c for c in required if c in df.columns]
@@ -155,10 +156,10 @@ def stage_checked(ws: Workspace, model: str, df: DataFrame) -> tuple[list[tuple[
     observed = df.observe(
         observation, F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in present]
     )
-    staged = ws.overwrite(observed, "_staging/" + model)
+    version, staged = ws.marts.stage(model, observed)
     counts = observation.get
     violations = _schema_violations(model, staged) + [(model, c, "null") for c in present if counts[c] > 0]
-    return violations, int(counts["_rows"]), staged
+    return violations, int(counts["_rows"]), version, staged
 
 
 def contract_violations(model: str, df: DataFrame) -> list[tuple[str, str, str]]:
@@ -174,46 +175,67 @@ def check_contracts(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
-    """Write one model under its contract; a violation raises and publishes nothing."""
-    violations, _, _ = stage_checked(ws, name, df)
+    """Replace one model by a new version under its contract; a violation raises and keeps the old one."""
+    violations, _, version, written = stage_checked(ws, name, df)
     if violations:
         raise ValueError(f"{name} breaks its contract: {violations}")
-    return ws.promote("_staging/" + name, name).select(*df.columns)
+    ws.marts.publish(name, version)
+    return written
 
 
-def refresh_marts(ws: Workspace, as_of: dt.datetime | str) -> DataFrame:
-    """Rebuild the six models from the workspace's bronze tables.
+def _silver(ws: Workspace, name: str, bronze: str, latest: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A silver model over its bronze table, and the bronze files that it covers.
 
-    Each model is computed once into a staging folder, its contract is checked on the
-    staged files, and only then is it promoted over the published table. A model that
-    fails is not published and reports NULL rows. Silver is published first and read
+    The latest row per key of a union is the latest of the latest. So the current version only
+    has to meet the bronze files that have come since, and history is not read again. Where a
+    file it covers has changed or gone, the model is built from all of bronze.
+    """
+    files = ws.files(bronze)
+    if ws.marts.exists(name) and ws.marts.exists(f"{name}_files"):
+        covered = ws.marts.read(f"{name}_files")
+        if covered.join(files, files.columns, "left_anti").isEmpty():
+            new = [r["path"] for r in files.join(covered, files.columns, "left_anti").select("path").collect()]
+            old = ws.marts.read(name)
+            if not new:
+                return old, files
+            added = ws.spark.read.schema(TABLES[bronze]).parquet(*new)
+            return latest(added.select(*old.columns).unionByName(old)), files
+    return latest(ws.read(bronze)), files
+
+
+def refresh_marts(ws: Workspace, as_of: dt.datetime | str, exact: bool = False) -> DataFrame:
+    """Replace the six models by what follows from the workspace's bronze tables.
+
+    Each model is written as a new version and its contract is checked on the way; only then
+    do readers get it. A model that fails keeps its old version and reports NULL rows. Silver comes first and is read
     back, so the four gold models share it instead of recomputing it. The data tests
-    run after publishing and are stored as ``quality_report``. Returns ``table, rows``.
+    run after publishing and are published as ``quality_report``. ``exact`` takes exact
+    quantiles for the SLA mart. Returns ``table, rows``.
     """
-    spark = ws.spark
-    raw_orders, raw_webhooks = ws.read("raw_orders"), ws.read("raw_webhooks")
     results: list[tuple[str, int | None]] = []
-    published: dict[str, DataFrame] = {}
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        violations, count, staged = stage_checked(ws, name, df)
-        if violations:
-            results.append((name, None))
-            return staged
-        out = ws.promote("_staging/" + name, name).select(*df.columns)
-        published[name] = out
-        results.append((name, count))
-        return out
-
-    orders = publish("orders_normalized", silver.orders_normalized(raw_orders))
-    events = publish("events_normalized", silver.events_normalized(raw_webhooks))
-    for name, df in _gold_models(orders, events, as_of).items():
-        if name not in ("orders_normalized", "events_normalized"):
-            publish(name, df)
+    current: dict[str, DataFrame] = {}
+
+    def replace(name: str, df: DataFrame) -> bool:
+        violations, count, version, current[name] = stage_checked(ws, name, df)
+        results.append((name, None if violations else count))
+        if not violations:
+            ws.marts.publish(name, version)
+        return not violations
+
+    for name, bronze, latest in (
+        ("orders_normalized", "raw_orders", silver.orders_normalized),
+        ("events_normalized", "raw_webhooks", silver.events_normalized),
+    ):
+        model, files = _silver(ws, name, bronze, latest)
+        if replace(name, model):
+            ws.marts.publish(f"{name}_files", ws.marts.stage(f"{name}_files", files)[0])
+    for name, df in _gold_models(current["orders_normalized"], current["events_normalized"], as_of, exact).items():
+        if name not in current:
+            replace(name, df)
     failed = sum(1 for _, n in results if n is None)
-    tested = report(raw_orders, raw_webhooks, {**_gold_models(orders, events, as_of), **published}, failed)
-    ws.overwrite(tested, "quality_report")
-    return spark.createDataFrame(results, "table string, rows bigint")
+    tested = report(ws.read("raw_orders"), ws.read("raw_webhooks"), current, failed)
+    ws.marts.publish("quality_report", ws.marts.stage("quality_report", tested)[0])
+    return ws.spark.createDataFrame(results, "table string, rows bigint")
 
 
 def report(

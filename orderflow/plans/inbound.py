@@ -106,6 +106,12 @@ def resolve_envelopes_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize.resolve_envelopes(keyed, _log(spark, root))
 
 
+def lost_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events refused for their signature that never got in otherwise."""
+    apply_required_conf(spark)
+    return normalize.lost_webhooks(_deliveries(spark, root), _log(spark, root))
+
+
 def normalize_paris_job(spark: SparkSession, root: str) -> DataFrame:
     """Logged Paris events in the common order shape."""
     apply_required_conf(spark)

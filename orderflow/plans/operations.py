@@ -112,6 +112,21 @@ def drain_dlq_job(spark: SparkSession, root: str, dry_run: bool = True) -> DataF
     return listing
 
 
+def triage_dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requeue the dead letters worth another push; say of each other one what is in the way."""
+    apply_required_conf(spark)
+    ws = Workspace.fresh(spark, root, "triage-dead-letters")
+    decisions, new_outbox = ops.triage_dead_letters(read_table(spark, root, "outbox"), read_table(spark, root, "responses"), AS_OF)
+    ws.overwrite(new_outbox, "outbox")
+    return decisions
+
+
+def requeue_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """When the pending outbox rows come due, per minute and target."""
+    apply_required_conf(spark)
+    return ops.requeue_forecast(read_table(spark, root, "outbox", ["status", "next_attempt_at", "target_adapter"]))
+
+
 def audited_repairs_job(spark: SparkSession, root: str) -> DataFrame:
     """Carry out every logged repair call in time order; audit each with the rows it reset."""
     apply_required_conf(spark)

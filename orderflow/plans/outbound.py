@@ -76,6 +76,12 @@ def outbound_sync_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     return ws.overwrite(ob.render_requests(due), "requests")
 
 
+def rejected_skus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose orders a marketplace refuses for good."""
+    apply_required_conf(spark)
+    return ob.rejected_skus(read_table(spark, root, "outbox"), read_table(spark, root, "responses"))
+
+
 def classify_responses_job(spark: SparkSession, root: str) -> DataFrame:
     """Push results from every logged reply."""
     apply_required_conf(spark)

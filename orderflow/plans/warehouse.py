@@ -1,8 +1,9 @@
 """Warehouse jobs: bronze loads, silver and gold models, data tests.
 
 Each ``*_job(spark, root)`` reads the tables under ``root`` and returns its result.
-Jobs that write (loads, refreshes) write into a fresh workspace under the shared
-checkpoint folder and never over their inputs. ``AS_OF`` stands in for the wall
+Jobs that write (loads, refreshes) take a ``home``, the folder in which they go on from
+earlier runs. Without one they start a fresh workspace under the shared checkpoint folder,
+but replace the published marts in place. They never write over their inputs. ``AS_OF`` stands in for the wall
 clock, so reruns are reproducible.
 """
 
@@ -12,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.operators import gold, quality, silver
+from orderflow.operators import gold, quality, resync, silver
 from orderflow.operators.normalize import normalize_events
 from orderflow.session import apply_required_conf
 from orderflow.sources import bronze
@@ -43,10 +44,10 @@ def events_normalized_job(spark: SparkSession, root: str) -> DataFrame:
     return _events(spark, root)
 
 
-def sla_by_marketplace_job(spark: SparkSession, root: str) -> DataFrame:
+def sla_by_marketplace_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """SLA mart with sketch quantiles, published as a gold table once it meets its contract."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "sla-by-marketplace")
+    ws = Workspace.at(spark, root, "sla-by-marketplace", home)
     return quality.publish(ws, "sla_by_marketplace", gold.sla_by_marketplace(_orders(spark, root), exact=False))
 
 
@@ -115,44 +116,50 @@ def _reported(ws: Workspace, load: bronze.Load) -> DataFrame:
     return load.rows
 
 
-def load_bronze_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
+def load_bronze_webhooks_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Incremental copy of new log rows into bronze; returns the appended rows."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "load-bronze-webhooks")
+    ws = Workspace.at(spark, root, "load-bronze-webhooks", home)
     return _reported(ws, bronze.load_webhooks(ws, AS_OF))
 
 
-def load_bronze_orders_job(spark: SparkSession, root: str) -> DataFrame:
+def load_bronze_orders_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Incremental append of changed order snapshots; returns the appended rows."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "load-bronze-orders")
+    ws = Workspace.at(spark, root, "load-bronze-orders", home)
     return _reported(ws, bronze.load_orders(ws, AS_OF))
 
 
-def backfill_bronze_job(spark: SparkSession, root: str) -> DataFrame:
+def backfill_bronze_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Reload both bronze tables from a date; returns rows appended per table."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "backfill-bronze")
+    ws = Workspace.at(spark, root, "backfill-bronze", home)
     return bronze.backfill(ws, BACKFILL_FROM, AS_OF)
 
 
-def refresh_marts_job(spark: SparkSession, root: str) -> DataFrame:
+def refresh_marts_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Rebuild silver and gold under their contracts; returns rows per table."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "refresh-marts")
+    ws = Workspace.at(spark, root, "refresh-marts", home)
     return quality.refresh_marts(ws, AS_OF)
 
 
-def warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_refresh_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Load bronze incrementally, then refresh silver and gold and test them."""
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "warehouse-refresh")
+    ws = Workspace.at(spark, root, "warehouse-refresh", home)
     loaded = [(x.table, x.written) for x in (bronze.load_webhooks(ws, AS_OF), bronze.load_orders(ws, AS_OF))]
     models = quality.refresh_marts(ws, AS_OF)
     appended = spark.createDataFrame(loaded, "table string, rows bigint")
     return appended.unionByName(models)
 
 
+def resync_warehouse_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Load all that bronze lacks, rebuild the marts and return the figures that changed."""
+    apply_required_conf(spark)
+    return resync.resync_warehouse(Workspace.at(spark, root, "resync-warehouse", home), AS_OF)
+
+
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
     """Nulls in required bronze columns."""
     apply_required_conf(spark)

@@ -55,7 +55,8 @@ def _after(df: DataFrame, column: str, cutoff: dt.datetime | None) -> DataFrame:
     return df if cutoff is None else df.where(F.col(column) > utc_literal(cutoff))
 
 
-def _append(ws: Workspace, table: str, rows: DataFrame, as_of: dt.datetime) -> Load:
+def append_load(ws: Workspace, table: str, rows: DataFrame, as_of: dt.datetime) -> Load:
+    """Append rows to a bronze table, stamped with the load time."""
     stamped = rows.withColumn("ingested_at", utc_literal(as_of))
     written = ws.append(stamped.withColumn(PARTITION, F.to_date("ingested_at")), table, [PARTITION])
     return Load(table, stamped, written)
@@ -64,21 +65,21 @@ def _append(ws: Workspace, table: str, rows: DataFrame, as_of: dt.datetime) -> L
 def load_webhooks(ws: Workspace, as_of: dt.datetime | str, since: dt.datetime | None = None) -> Load:
     """Copy log rows received after the watermark (or ``since``) into raw_webhooks."""
     as_of = to_utc(as_of)
-    cutoff = since if since is not None else watermark_value(ws.read("raw_webhooks"), "received_at")
+    cutoff = since if since is not None else watermark_value(ws.read("raw_webhooks", missing_ok=True), "received_at")
     rows = _after(ws.read("webhook_log"), "received_at", cutoff).select(
         *[c for c in RAW_WEBHOOKS.fieldNames() if c != "ingested_at"]
     )
-    return _append(ws, "raw_webhooks", rows, as_of)
+    return append_load(ws, "raw_webhooks", rows, as_of)
 
 
 def load_orders(ws: Workspace, as_of: dt.datetime | str, since: dt.datetime | None = None) -> Load:
     """Append order snapshots updated after the watermark (or ``since``) to raw_orders."""
     as_of = to_utc(as_of)
-    cutoff = since if since is not None else watermark_value(ws.read("raw_orders"), "updated_at")
+    cutoff = since if since is not None else watermark_value(ws.read("raw_orders", missing_ok=True), "updated_at")
     rows = _after(ws.read("order_state"), "updated_at", cutoff).select(
         *[c for c in RAW_ORDERS.fieldNames() if c != "ingested_at"]
     )
-    return _append(ws, "raw_orders", rows, as_of)
+    return append_load(ws, "raw_orders", rows, as_of)
 
 
 def backfill(ws: Workspace, from_date: dt.date, as_of: dt.datetime | str) -> DataFrame:

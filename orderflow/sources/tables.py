@@ -11,6 +11,7 @@ A job never writes over its input; new state goes to a new location.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import logging
 import uuid
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.sources.schemas import TABLES
+from orderflow.sources.versions import Versions
 
 
 log = logging.getLogger(__name__)
@@ -111,15 +113,17 @@ class Workspace:
 
     Shared tables (the log, bronze) are only ever appended to, at ``<root>/<name>``.
     ``read`` of such a table returns the input snapshot (if any) together with every
-    appended part. Everything a run replaces (its results, new state, staged and
-    published models) lives under its own folder ``<root>/runs/<run id>``, so an
-    overwrite can only ever replace files this run made.
+    appended part. A job that is given the workspace of an earlier run goes on from what
+    that run appended. Results and new state of a run lie under its own folder
+    ``<root>/runs/<run id>``, so an overwrite can only ever replace files this run made.
+    ``marts`` holds the published models, which runs replace version by version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None, marts: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self.marts = Versions(spark, marts or f"{self.root}/marts")
         self.run_id = uuid.uuid4().hex[:12]
         self._written: set[str] = set()
 
@@ -129,6 +133,20 @@ class Workspace:
         root = f"{checkpoint_root(spark)}/orderflow/{label}-{uuid.uuid4().hex[:12]}"
         return cls(spark, root, inputs)
 
+    @classmethod
+    def at(cls, spark: SparkSession, inputs: str, label: str, home: str | None) -> "Workspace":
+        """The lasting workspace ``home``, or a fresh one where none is given.
+
+        A fresh one still publishes its models at a fixed address, which follows from
+        ``inputs``.
+        """
+        if home:
+            return cls(spark, home, inputs)
+        ws = cls.fresh(spark, inputs, label)
+        place = hashlib.sha256(inputs.rstrip("/").encode()).hexdigest()[:12]
+        ws.marts = Versions(spark, f"{checkpoint_root(spark)}/orderflow/marts-{place}")
+        return ws
+
     def path(self, name: str) -> str:
         """Location of a shared (append-only) table."""
         return f"{self.root}/{name}"
@@ -140,8 +158,11 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """Input snapshot plus appended parts (declared tables only)."""
+    def read(self, name: str, missing_ok: bool = False) -> DataFrame:
+        """Input snapshot plus appended parts (declared tables only).
+
+        A table that has neither is an error, or empty where the caller says ``missing_ok``.
+        """
         parts = []
         if self.inputs is not None:
             base = table_path(self.spark, self.inputs, name)
@@ -150,6 +171,8 @@ class Workspace:
         if self.exists(name):
             written = self.spark.read.parquet(self.path(name))
             parts.append(written.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields]))
+        if not parts and not missing_ok:
+            raise FileNotFoundError(f"no table {name} under {self.inputs} or {self.root}")
         if not parts:
             return self.spark.createDataFrame([], TABLES[name])
         df = parts[0]
@@ -157,6 +180,14 @@ class Workspace:
             df = df.unionByName(part)
         return df
 
+    def files(self, name: str) -> DataFrame:
+        """``path, length, modificationTime`` of every data file of a table; only listed, not read."""
+        roots = [table_path(self.spark, self.inputs, name) if self.inputs else None, self.path(name) if self.exists(name) else None]
+        if not any(roots):
+            raise FileNotFoundError(f"no table {name} under {self.inputs} or {self.root}")
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        return listing.load([r for r in roots if r]).select("path", "length", "modificationTime")
+
     def appended(self, name: str, columns: list[str]) -> DataFrame:
         """Columns of the rows that jobs in this workspace appended to a shared table."""
         if not self.exists(name):
@@ -192,19 +223,3 @@ class Workspace:
         writer.parquet(self.run_path(name))
         self._written.add(name)
         return self.read_written(name).select(*df.columns)
-
-    def promote(self, staged: str, name: str) -> DataFrame:
-        """Publish this run's staged table as ``name`` (a folder rename) and return it."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        src = jvm.org.apache.hadoop.fs.Path(self.run_path(staged))
-        dst = jvm.org.apache.hadoop.fs.Path(self.run_path(name))
-        fs = src.getFileSystem(conf)
-        if fs.exists(dst):
-            if name not in self._written:
-                raise RuntimeError(f"{name} exists and was not written by this job; not replacing it")
-            fs.delete(dst, True)
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {name}")
-        self._written.add(name)
-        return self.read_written(name)

@@ -25,7 +25,8 @@ def _workspace(spark, tables):
 def test_incremental_loads_and_backfill(spark):
     log = [(i, f"e{i}", "paris", at(i), "{}", "{}") for i in range(1, 5)]
     bronze_rows = [(1, "e1", "paris", at(1), "{}", "{}", at(1)), (2, "e2", "paris", at(2), "{}", "{}", at(2))]
-    ws = _workspace(spark, {"webhook_log": (log, WEBHOOK_LOG), "raw_webhooks": (bronze_rows, RAW_WEBHOOKS)})
+    tables = {"webhook_log": (log, WEBHOOK_LOG), "raw_webhooks": (bronze_rows, RAW_WEBHOOKS), "order_state": ([], ORDER_STATE), "raw_orders": ([], RAW_ORDERS)}
+    ws = _workspace(spark, tables)
     first = bronze.load_webhooks(ws, AS_OF)
     assert first.written == 2
     assert sorted(r.id for r in first.rows.collect()) == [3, 4]
