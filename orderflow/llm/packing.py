@@ -29,7 +29,7 @@ from orderflow.llm import textblocks as tb
 WINDOW = 4096
 END_ID = 2
 POOL = 512
-CACHED_WORDS = 100_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 48
 
 # Punctuation that may end a word, and control characters at which only Python splits.
@@ -70,19 +70,24 @@ def word_tokenizer(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         """Tokenize ``words``, those of plain letters without the punctuation that ends them."""
         rest = []
         for word in words:
-            core = word.rstrip(_ENDINGS)
-            low, end = core.lower(), word[len(core) :]
+            core = word if word.isalpha() else word.rstrip(_ENDINGS)
+            low = core.lower()
             if not low.isalpha() or not (low.isascii() or max(core) < _AFTER_LATIN):
                 rest.append(word)
-                continue
-            ids = known.get(low) or older.get(low) or letters(low)
-            if end:
-                if end not in known:
-                    known[end] = encode([end])[0]
-                if len(low) <= CACHED_LENGTH:
-                    known[low] = ids
-                ids += known[end]
-            known[word] = ids
+            elif low == word:  # nothing to look up, or it would not be unseen
+                known[word] = letters(word)
+            else:
+                ids = known.get(low) or older.get(low)
+                if not ids:
+                    ids = letters(low)
+                    if len(low) <= CACHED_LENGTH:
+                        known[low] = ids
+                end = word[len(core) :]
+                if end:
+                    if end not in known:
+                        known[end] = encode([end])[0]
+                    ids += known[end]
+                known[word] = ids
         if rest:
             known.update(zip(rest, encode(rest), strict=True))
 
