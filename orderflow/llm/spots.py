@@ -57,7 +57,7 @@ def chains(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     anchor = np.isin(words, _ANCHOR_HASHES)
     place = np.arange(len(words))
     latest = np.maximum.accumulate(np.where(anchor, place, -STRETCH))
-    plain = (place - latest >= STRETCH) | (rows[latest] != rows)
+    plain = (place - latest >= STRETCH) | (rows[np.maximum(latest, 0)] != rows)
     content = np.flatnonzero(~anchor)
     start = np.flatnonzero(anchor | plain)
     value = words[start] * np.uint64(3)
