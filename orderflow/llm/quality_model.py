@@ -76,6 +76,13 @@ def looping(words: np.ndarray, rows: np.ndarray, single: np.ndarray) -> np.ndarr
     return out
 
 
+def word_pairs(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Every word (low half) with the one before it (high half, 0 at the start of a text)."""
+    short = words >> _HALF
+    before = np.append(np.uint64(0), np.where(owner[1:] == owner[:-1], short[:-1], np.uint64(0)))
+    return before[: len(short)] << _HALF | short
+
+
 class Characters:
     """Words and characters of a block of texts.
 
@@ -118,10 +125,7 @@ class Characters:
         return np.cumsum(edges[:-1], dtype=np.int8) > 0
 
     def pairs(self) -> np.ndarray:
-        """Every word (low half) with the one before it (high half, 0 at the start of a text)."""
-        short = self.words >> _HALF
-        before = np.append(np.uint64(0), np.where(self.owner[1:] == self.owner[:-1], short[:-1], np.uint64(0)))
-        return before[: len(short)] << _HALF | short
+        return word_pairs(self.words, self.owner)
 
     def loss(self, model: np.ndarray) -> np.ndarray:
         """Negative log probability of every character."""
@@ -187,6 +191,24 @@ def _deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
 _COUNTS = "shard int, keys array<long>, n array<long>"
 
 
+def _of_words(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in the sorted pairs ``keys`` with ``n`` occurrences each, and five counts for every word.
+
+    They are its occurrences before another word, how many of its pairs occur once, twice and
+    more often, and how many different words stand before it.
+    """
+    first = keys >> _HALF
+    start = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+    last, ways = np.unique((keys & _LOW).astype(np.uint32), return_counts=True)
+    words = np.union1d(first[start], last)
+    counts = np.zeros((len(words), 5), np.int64)
+    at = np.searchsorted(words, first[start])
+    for column, values in enumerate((n, n == 1, n == 2, n > 2)):
+        counts[at, column] = np.add.reduceat(values, start, dtype=np.int64)
+    counts[np.searchsorted(words, last), 4] = ways
+    return words, counts
+
+
 def _add_up(width: int):
     def add(group: pa.Table) -> pa.Table:
         keys, values = _sums(tb.flat(group["keys"], np.int64)[0].view(np.uint64), tb.flat(group["n"], np.int64)[0].reshape(-1, width))
@@ -227,12 +249,10 @@ class Model:
 
         def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, n = tb.flat(batch.column(1), np.int64)[0].view(np.uint64), tb.flat(batch.column(2), np.int64)[0]
-                kind = np.minimum(n, 3)
-                none = np.zeros(len(n), np.int64)
-                before = np.stack([n, kind == 1, kind == 2, kind == 3, none], 1).astype(np.int64)
-                after = np.stack([none, none, none, none, none + 1], 1)
-                yield _deal(*_sums(np.concatenate([keys >> _HALF, keys & _LOW]), np.concatenate([before, after])), shards)
+                for row in range(len(batch)):  # one shard at a time
+                    keys, n = (batch.column(c)[row].values.to_numpy() for c in (1, 2))
+                    if len(keys):
+                        yield _deal(*_of_words(keys.view(np.uint64), n), shards)
 
         counted = scratch.store(trusted.select(F.col(text).cast("string")).mapInArrow(count, _COUNTS), "counted")
         cells = counted.where("shard < 0").select(F.explode(F.arrays_zip("keys", "n")).alias("c"))
@@ -261,11 +281,12 @@ class Model:
         return [int(x or 0) for x in table.agg(*one, total, F.sum(F.size(F.filter(n, lambda x: x > 0)))).first()]
 
 
-def _block_keys(texts: pa.ChunkedArray) -> tuple[list[tuple[int, Characters]], np.ndarray, np.ndarray]:
-    """The parts of a block with their first rows, its distinct pairs and its distinct words."""
-    parts = [(first, Characters(data, offsets)) for first, _, data, offsets in tb.blocks(texts, SCORED_BYTES)]
-    pairs = np.unique(np.concatenate([p.pairs() for _, p in parts]))
-    return parts, pairs, np.unique(np.concatenate([pairs >> _HALF, pairs & _LOW]))
+def _block_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs and the distinct words of a block."""
+    parts = tb.blocks(texts, SCORED_BYTES)
+    found = [np.unique(word_pairs(*tb.word_spans(_PLAIN[data], offsets, single=True)[:2])) for _, _, data, offsets in parts]
+    pairs = np.unique(np.concatenate(found))
+    return pairs, np.union1d(pairs >> _HALF, pairs & _LOW)
 
 
 def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, key: str, columns: list[str]) -> DataFrame:
@@ -281,10 +302,13 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT_BYTES + 1)
     body = F.col(text).cast("string")
     name = F.when(F.col(key).isNull(), F.xxhash64(body)).otherwise(F.xxhash64(key))
-    placed = docs.select(*columns, body.alias("_text"), name.alias("_name"), F.pmod(name, F.lit(blocks)).alias("_block"))
+    # A text that is returned anyway travels once.
+    carried = text if text in columns and dict(docs.dtypes)[text] == "string" else "_text"
+    own = [] if carried == text else [body.alias(carried)]
+    placed = docs.select(*columns, *own, name.alias("_name"), F.pmod(name, F.lit(blocks)).alias("_block"))
 
     def ask(group: pa.Table) -> pa.Table:
-        _, pairs, words = _block_keys(group["_text"].combine_chunks())
+        pairs, words = _block_keys(group[carried].combine_chunks())
         found = []
         for base, keys in ((0, pairs), (shards, words)):
             _, home, mark = _places(keys, shards)
@@ -315,13 +339,15 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
             return group.select(columns).append_column("perplexity", pa.array([], pa.float64())).append_column("_trusted", pa.array([], pa.bool_()))
         trusted = np.isin(group["_name"].to_numpy(), tb.flat(answers["names"], np.int64)[0])
         answers = answers.filter(pa.array(answers["shard"].to_numpy() >= 0)).sort_by("shard")
-        parts, pairs, words = _block_keys(group["_text"].combine_chunks())
+        texts = group[carried].combine_chunks()
+        pairs, words = _block_keys(texts)
         values = tb.flat(answers["n"], np.float32)[0].astype(np.float64)
         seen, facts = np.empty(len(pairs)), np.empty((len(words), 3))
         seen[_places(pairs, shards)[0]] = values[: len(pairs)]
         facts[_places(words, shards)[0]] = values[len(pairs) :].reshape(-1, 3)
         out = np.full(len(group), np.nan)
-        for first, part in parts:
+        for first, _, data, offsets in tb.blocks(texts, SCORED_BYTES):
+            part = Characters(data, offsets)
             own = part.pairs()
             at = np.searchsorted(pairs, own)
             before, word = np.searchsorted(words, own >> _HALF), np.searchsorted(words, own & _LOW)
@@ -382,8 +408,9 @@ def judge_quality(
     """
     scratch = Scratch(docs.sparkSession, "quality")
     columns = [c for c in columns or docs.columns if c not in ("perplexity", "perplexity_limit", "keep")]
-    # Labels grow with the corpus, so they are never broadcast.
-    ids = trusted_ids.select(F.col(key).alias("_id")).distinct().hint("merge")
+    # Stored, their size is known before the join is planned: Spark sends them to the texts if
+    # they are small, and moves the texts only otherwise.
+    ids = scratch.store(trusted_ids.select(F.col(key).alias("_id")).distinct(), "ids")
     trusted = docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text)
     model = Model(trusted, text, bucket_count(docs, text), scratch)
     scored = scratch.store(with_perplexity(docs, ids, model, text, key, columns), "scored")
