@@ -8,6 +8,8 @@ Parquet before the next one reads it, so a failure costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,33 +17,59 @@ from orderflow.llm import mixing, ngram_join, packing, quality_model, secret_sca
 from orderflow.sources.scratch import Scratch
 
 
+def _beside_own_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``stage`` and return the columns of ``docs``, whatever columns the stage adds.
+
+    Columns that the stages do not work on get private names meanwhile, so that an operator's
+    column of the same name does not replace them.
+    """
+    private = {c: f"_own_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang", "source")}
+    own = docs.withColumnsRenamed(private)
+    return stage(own).select(*own.columns).withColumnsRenamed({p: c for c, p in private.items()})
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that read unlike trusted ones."""
     trusted = quality_model.trusted_documents(spark.read.parquet(f"{root}/labels.parquet"))
-    return quality_model.judge_quality(docs, trusted).where("keep").select(docs.columns)
+    return _beside_own_columns(docs, lambda own: quality_model.judge_quality(own, trusted).where("keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+    """Keep one document of every group of near copies: the one with the smallest id.
 
-    A row that repeats both id and text of another goes too. Rows without an id stay.
+    Texts that share an id are documents of their own. Rows without an id come last. Of rows
+    that repeat both id and text one stays.
     """
-    groups = ngram_join.similar_documents(docs)
-    extra = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    scratch = Scratch(spark, "near-duplicates")
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    ids = keyed.select("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"))
+    groups = ngram_join.similar_documents(keyed, key="_key")
+    # Only groups of several documents, which the smallest key of each is part of.
+    linked = scratch.store(groups.where("component_id != _key").select("_key", "component_id"), "linked")
+    members = linked.union(linked.select(F.col("component_id").alias("_key"), "component_id")).distinct()
+    first = members.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("_id", "_key"))["_key"].alias("_first"))
+    extra = members.join(first, "component_id").where("_key != _first").select("_key")
+    repeated = scratch.store(ids.groupBy("_key").count().where("count > 1").select("_key"), "repeated")
+    left = keyed.join(scratch.store(extra, "extra"), "_key", "left_anti")
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace every credential found by a placeholder."""
-    found = secret_scan.scan_secrets(docs)
-    text = secret_scan.redact(F.col("text"), F.col("secret_spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Replace every credential found by a placeholder; ``n_chars``, where there is one, follows."""
+
+    def redact(own: DataFrame) -> DataFrame:
+        found = secret_scan.scan_secrets(own)
+        return found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans")))
+
+    clean = _beside_own_columns(docs, redact)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixing.mix_sources(docs).select(*docs.columns, copies).select(docs.columns)
+    return _beside_own_columns(docs, lambda own: mixing.mix_sources(own).select(*own.columns, copies))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
