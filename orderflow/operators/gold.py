@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.config import STUCK_STATUSES, SYNCED_STATUSES
@@ -31,35 +31,60 @@ def synced_orders(orders: DataFrame) -> DataFrame:
     ).select("marketplace", seconds_between(F.col("created_at"), F.col("last_sync_at")).alias("sync_seconds"))
 
 
+QUANTILES = {"p50": (1, 2), "p95": (19, 20)}
+RANGE_SECONDS = 3600
+
+
+def exact_quantiles(counts: DataFrame) -> DataFrame:
+    """``marketplace, p50, p95``: the smallest values whose cumulative share reaches the quantile.
+
+    ``counts`` has ``marketplace, sync_seconds, n``. Values are first counted in ranges of an
+    hour, which tell the range that each quantile lies in; only the values of that range are
+    then put in order. So no task holds all values of a marketplace.
+    """
+    in_range = F.floor(F.col("sync_seconds") / RANGE_SECONDS)
+    ranges = counts.groupBy("marketplace", in_range.alias("range")).agg(F.sum("n").alias("n"))
+    up_to = Window.partitionBy("marketplace").orderBy("range")
+    placed = ranges.select(
+        F.col("marketplace").alias("_marketplace"),
+        F.col("range").alias("_range"),
+        (F.sum("n").over(up_to) - F.col("n")).alias("before"),
+        F.sum("n").over(up_to).alias("after"),
+        F.sum("n").over(Window.partitionBy("marketplace")).alias("total"),
+    )
+    wanted = F.array(*[F.struct(F.lit(q).alias("quantile"), F.lit(a).alias("part"), F.lit(b).alias("of")) for q, (a, b) in QUANTILES.items()])
+    placed = placed.select("*", F.inline(wanted)).where("before * of < total * part AND after * of >= total * part")
+    near = counts.join(placed, F.col("marketplace").eqNullSafe(F.col("_marketplace")) & (in_range == F.col("_range")))
+    in_order = Window.partitionBy("marketplace", "quantile").orderBy("sync_seconds")
+    reached = near.withColumn("_sum", F.col("before") + F.sum("n").over(in_order)).where("_sum * of >= total * part")
+    return reached.groupBy("marketplace").agg(
+        *[F.min(F.when(F.col("quantile") == q, F.col("sync_seconds"))).alias(q) for q in QUANTILES]
+    )
+
+
 def sla_by_marketplace(orders: DataFrame, exact: bool = False) -> DataFrame:
     """Per marketplace: count, mean (1 decimal), p50, p95 and max of sync seconds.
 
-    With ``exact`` the quantiles are the smallest values whose cumulative share
-    reaches 0.5 and 0.95 (``percentile_disc``); otherwise they come from the
+    With ``exact`` the quantiles are those of ``exact_quantiles``; otherwise they come from the
     ``percentile_approx`` sketch, whose rank error is far below 1% of the count.
     """
-    s = F.col("sync_seconds")
+    s, n = F.col("sync_seconds"), F.col("n")
+    synced = synced_orders(orders).withColumn("n", F.lit(1).cast("long"))
+    if exact:
+        synced = counts = synced.groupBy("marketplace", "sync_seconds").agg(F.sum("n").alias("n"))
+    sketch = [] if exact else [F.percentile_approx(s, [0.5, 0.95], 10000).alias("_q")]
+    found = synced.groupBy("marketplace").agg(F.sum("n").alias("total_synced"), F.sum(s * n).alias("_sum"), F.max(s).alias("_max"), *sketch)
     if exact:
-        p50 = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sync_seconds)")
-        p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY sync_seconds)")
-        quantiles = [p50.alias("p50"), p95.alias("p95")]
+        quantiles = exact_quantiles(counts).withColumnRenamed("marketplace", "_marketplace")
+        found = found.join(quantiles, F.col("marketplace").eqNullSafe(F.col("_marketplace")))
     else:
-        q = F.percentile_approx(s, [0.5, 0.95], 10000)
-        quantiles = [q.alias("q")]
-    agg = synced_orders(orders).groupBy("marketplace").agg(
-        F.count(F.lit(1)).alias("total_synced"),
-        F.sum(s).alias("_sum"),
-        F.max(s).alias("_max"),
-        *quantiles,
-    )
-    p50_col = F.col("p50") if exact else F.col("q")[0]
-    p95_col = F.col("p95") if exact else F.col("q")[1]
-    return agg.select(
+        found = found.withColumns({"p50": F.col("_q")[0], "p95": F.col("_q")[1]})
+    return found.select(
         "marketplace",
         "total_synced",
         _round_ratio(F.col("_sum"), F.col("total_synced"), 1).alias("avg_sync_seconds"),
-        p50_col.cast("double").alias("p50_sync_seconds"),
-        p95_col.cast("double").alias("p95_sync_seconds"),
+        F.col("p50").cast("double").alias("p50_sync_seconds"),
+        F.col("p95").cast("double").alias("p95_sync_seconds"),
         F.col("_max").cast("double").alias("max_sync_seconds"),
     )
 

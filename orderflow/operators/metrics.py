@@ -262,56 +262,45 @@ def episodes(
     rules can be evaluated in one pass.
 
     A series is cut into hourly buckets so that a long series spreads over many tasks.
-    Each evaluation finds its predecessor inside its bucket, or else as the last
-    evaluation of the latest earlier bucket; runs are numbered by counting run starts,
-    with per-bucket counts turned into offsets over a small per-bucket table. Runs are
-    then closed by aggregation, which Spark combines map-side.
+    Each bucket sums up its runs: first and last time, and the times within the hold of the
+    first. Only these summaries meet per series, where runs that go on in the next bucket are
+    joined. The evaluation at which a run fires lies within the hold of the part it falls into,
+    so no evaluation has to be looked up again.
     """
     bucket = ["_bucket", *keys]
     hold_col = F.col(hold_seconds) if isinstance(hold_seconds, str) else F.lit(hold_seconds)
     gap_col = F.col(max_gap_seconds) if isinstance(max_gap_seconds, str) else F.lit(max_gap_seconds)
     rows = evaluations.select(
         *keys,
-        "ts",
+        F.unix_micros("ts").alias("_ts"),
         F.coalesce(F.col("cond"), F.lit(False)).alias("_c"),
         F.date_trunc("hour", "ts").alias("_bucket"),
-        hold_col.cast("long").alias("_hold"),
-        gap_col.cast("long").alias("_gap"),
+        (hold_col.cast("long") * 1_000_000).alias("_hold"),
+        (gap_col.cast("long") * 1_000_000).alias("_gap"),
     )
-    inside = Window.partitionBy(*bucket).orderBy("ts")
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    tails = rows.groupBy(*bucket).agg(
-        F.max_by("_c", "ts").alias("_last_c"), F.max("ts").alias("_last_ts")
-    ).select(
-        *bucket, F.lag("_last_c").over(across).alias("_carry_c"), F.lag("_last_ts").over(across).alias("_carry_ts")
+    inside = Window.partitionBy(*bucket).orderBy("_ts")
+    goes_on = (F.lag("_c").over(inside) == F.col("_c")) & (F.col("_ts") - F.lag("_ts").over(inside) <= F.col("_gap"))
+    turn = F.coalesce(~goes_on, F.lit(True)).cast("int")
+    parts = (
+        rows.withColumn("_turn", turn)
+        .withColumn("_part", F.sum("_turn").over(inside))
+        .groupBy(*bucket, "_part", "_c", "_hold", "_gap")
+        .agg(F.min("_ts").alias("_from"), F.max("_ts").alias("_to"), F.array_sort(F.collect_list(F.when(F.col("_c"), F.col("_ts")))).alias("_times"))
     )
-    local = rows.select(
-        *bucket, "ts", "_c", "_hold", "_gap", F.lag("_c").over(inside).alias("_pc"), F.lag("ts").over(inside).alias("_pts")
-    ).join(tails, bucket, "left")
-    prev_ts = F.coalesce(F.col("_pts"), F.col("_carry_ts"))
-    prev_c = F.when(F.col("_pts").isNull(), F.col("_carry_c")).otherwise(F.col("_pc"))
-    gap = F.unix_micros(F.col("ts")) - F.unix_micros(prev_ts)
-    starts = local.withColumn(
-        "_start", F.col("_c") & (prev_c.isNull() | ~prev_c | (gap > F.col("_gap") * 1_000_000))
-    ).select(*bucket, "ts", "_c", "_hold", F.col("_start").cast("int").alias("_start"))
-    per_bucket = starts.groupBy(*bucket).agg(F.sum("_start").alias("_n")).select(
-        *bucket,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    numbered = (
-        starts.withColumn("_local", F.sum("_start").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(per_bucket, bucket)
-        .where("_c")
-        .withColumn("_run", F.col("_offset") + F.col("_local"))
-    )
-    begun = numbered.groupBy(*keys, "_run").agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
-    fired = (
-        numbered.join(begun, [*keys, "_run"])
-        .where(F.unix_micros(F.col("ts")) >= F.unix_micros(F.col("started_at")) + F.col("_hold") * 1_000_000)
-        .groupBy(*keys, "_run")
-        .agg(F.min("ts").alias("firing_at"))
+    within = F.size(F.filter("_times", lambda t: t < F.col("_from") + F.col("_hold")))
+    parts = parts.withColumn("_early", F.slice("_times", F.lit(1), within + 1)).drop("_times")
+    across = Window.partitionBy(*keys).orderBy("_from")
+    linked = F.coalesce(F.lag("_c").over(across) & (F.col("_from") - F.lag("_to").over(across) <= F.col("_gap")), F.lit(False))
+    begun = parts.withColumn("_begins", F.when(F.col("_c") & ~linked, F.col("_from")))
+    runs = begun.withColumn("_started", F.last("_begins", ignorenulls=True).over(across)).where("_c")
+    fires = F.get(F.filter("_early", lambda t: t >= F.col("_started") + F.col("_hold")), F.lit(0))
+    found = runs.withColumn("_fires", fires).groupBy(*keys, "_started").agg(F.min("_fires").alias("_fires"), F.max("_to").alias("_to"))
+    return found.where("_fires IS NOT NULL").select(
+        *keys,
+        F.timestamp_micros("_started").alias("started_at"),
+        F.timestamp_micros("_fires").alias("firing_at"),
+        F.timestamp_micros("_to").alias("ended_at"),
     )
-    return begun.join(fired, [*keys, "_run"]).select(*keys, "started_at", "firing_at", "ended_at")
 
 
 ALERT_RULES = (

@@ -66,29 +66,27 @@ def unique_keys(raw_webhooks: DataFrame, sla: DataFrame) -> DataFrame:
     )
 
 
-def outside(df: DataFrame, table: str, column: str, accepted: tuple[str, ...]) -> DataFrame:
-    """``table, column, value, rows`` for non-null values outside ``accepted`` (case-sensitive)."""
-    return (
-        df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "rows")
-    )
+def outside(df: DataFrame, table: str, accepted: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``table, column, value, rows`` for non-null values outside the sets of their columns (case-sensitive).
+
+    All columns are checked in one pass over the table.
+    """
+    cells = [
+        F.when(~F.col(c).isin(*values), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+        for c, values in accepted.items()
+    ]
+    found = df.select(F.explode(F.array_compact(F.array(*cells))).alias("x")).groupBy("x.column", "x.value")
+    return found.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "column", "value", "rows")
 
 
 def accepted_values(raw_orders: DataFrame, raw_webhooks: DataFrame, orders: DataFrame) -> DataFrame:
     """Marketplaces, sources and statuses outside their sets in bronze and silver orders."""
-    parts = [
-        outside(raw_orders, "raw_orders", "marketplace", MARKETPLACE_NAMES),
-        outside(raw_orders, "raw_orders", "status", ORDER_STATUSES),
-        outside(raw_webhooks, "raw_webhooks", "source", MARKETPLACE_NAMES),
-        outside(orders, "orders_normalized", "marketplace", MARKETPLACE_NAMES),
-        outside(orders, "orders_normalized", "status", ORDER_STATUSES),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    of_orders = {"marketplace": MARKETPLACE_NAMES, "status": ORDER_STATUSES}
+    return (
+        outside(raw_orders, "raw_orders", of_orders)
+        .unionByName(outside(raw_webhooks, "raw_webhooks", {"source": MARKETPLACE_NAMES}))
+        .unionByName(outside(orders, "orders_normalized", of_orders))
+    )
 
 
 def non_negative(sla: DataFrame, throughput: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ EVENT_COLUMNS = ["id", "event_id", "source", "received_at", "ingested_at"]
 def _latest(df: DataFrame, keys: list, order: list[str], payload: list[str]) -> DataFrame:
     rest = [c for c in payload if c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*[F.col("_best." + c).alias(c) for c in payload])
+    # Grouping columns come from the grouping itself, so that filters on them reach the scan.
+    return df.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else F.col("_best." + c).alias(c) for c in payload])
 
 
 def orders_normalized(raw_orders: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import gold, quality, resync, silver
 from orderflow.operators.normalize import normalize_events
@@ -60,7 +61,8 @@ def sla_by_marketplace_exact_job(spark: SparkSession, root: str) -> DataFrame:
 def sla_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """One marketplace's all-time SLA figures."""
     apply_required_conf(spark)
-    return gold.sla_lookup(gold.sla_by_marketplace(_orders(spark, root), exact=True), SLA_MARKETPLACE)
+    orders = _orders(spark, root).where(F.col("marketplace") == SLA_MARKETPLACE)
+    return gold.sla_lookup(gold.sla_by_marketplace(orders, exact=True), SLA_MARKETPLACE)
 
 
 def error_trends_job(spark: SparkSession, root: str) -> DataFrame:

@@ -110,3 +110,36 @@ def test_oncall_board_names_the_alert_that_fires_now(spark):
         ("sync_error_ratio", "{}"): ("orange", None),
     }
     assert abs(board[("sync_error_ratio", "{}")].value - 0.03) < 1e-9
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_and_broken_runs_across_hours(spark):
+    # Made-up: a run of three hours with a hold of 90 minutes, a run that a gap at the hour ends, and one too short.
+    minutes = [*range(0, 181), 182, *range(239, 241), *range(243, 400)]
+    rows = [("s", at(60 * m), m != 182) for m in minutes]
+    evaluations = spark.createDataFrame(rows, "series string, ts timestamp, cond boolean")
+    episodes = metrics.episodes(evaluations, ["series"], 5400, 60)
+    found = [tuple(t.replace(tzinfo=dt.timezone.utc) for t in r[1:]) for r in episodes.collect()]
+    assert sorted(found) == [(at(0), at(5400), at(10800)), (at(60 * 243), at(60 * 333), at(60 * 399))]
+    assert "Join" not in _plan(episodes)
+
+
+def test_webhook_rates_equal_counts_per_window(spark, data_dir):
+    from collections import Counter
+
+    from orderflow.operators import admission
+    from orderflow.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    verdicts = admission.classify_deliveries(read_table(spark, root, "deliveries"), read_table(spark, root, "webhook_log"))
+    expected = Counter()
+    for r in verdicts.collect():
+        if r.outcome in ("new", "duplicate"):
+            minute = r.received_at.replace(second=0, microsecond=0)
+            for back in range(5):
+                expected[minute - dt.timedelta(minutes=back), r.source, r.outcome] += 1
+    found = {(r.window_start, r.source, r.dedup_status): r.per_minute for r in metrics.webhook_rate(verdicts).collect()}
+    assert expected and found == {k: n / 5 for k, n in expected.items()}

@@ -102,3 +102,36 @@ def test_planted_violations_are_found_and_block_publishing(spark):
     assert report["orders_normalized"] is None and report["events_normalized"] is None
     violations = {(r.model, r.column, r.kind) for r in quality.check_contracts(quality.build_models(raw_orders, raw_webhooks, AS_OF)).collect()}
     assert ("orders_normalized", "marketplace", "null") in violations and ("events_normalized", "event_id", "null") in violations
+
+
+def test_exact_quantiles_equal_percentile_disc(spark):
+    import random
+
+    rng = random.Random(1)
+    values = [(m, int(rng.choice([rng.gauss(0, 9000), rng.randrange(-3, 4), 3600 * rng.randrange(-2, 3)]))) for m in ("a", "b", None) for _ in range(rng.randrange(1, 900))]
+    values += [("one", 7), ("twenty", 5)] + [("twenty", k) for k in range(6, 25)]
+    rows = spark.createDataFrame(values, "marketplace string, sync_seconds bigint")
+    counts = rows.groupBy("marketplace", "sync_seconds").count().withColumnRenamed("count", "n")
+    found = {r.marketplace: (r.p50, r.p95) for r in gold.exact_quantiles(counts).collect()}
+    expected = {}
+    for name in {m for m, _ in values}:
+        own = sorted(v for m, v in values if m == name)
+        expected[name] = (own[-(-len(own) // 2) - 1], own[-(-19 * len(own) // 20) - 1])
+    assert found == expected
+
+
+def test_one_marketplace_is_read_from_the_scan_on(spark, data_dir):
+    from orderflow.plans import warehouse
+
+    lookup = warehouse.sla_lookup_job(spark, f"{data_dir}/odd")
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("EqualTo(marketplace,paris)" in line for line in scans)
+    assert [r.marketplace for r in lookup.collect()] == ["paris"]
+
+
+def test_accepted_values_read_each_table_once(spark, data_dir):
+    from orderflow.plans import warehouse
+
+    found = warehouse.check_accepted_values_job(spark, f"{data_dir}/odd")
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
