@@ -102,16 +102,17 @@ def repeated_keys(docs: DataFrame, kernel: Kernel, text: str = "text", key: str
         times = np.diff(np.append(first, len(ranked)))
         seen = np.empty(len(keys), np.int32)
         seen[order] = np.repeat(times, times)
+        del order, ranked, first, times
         ids, ids_per_row = tb.flat(group["ids"], np.int64)
         counts, counts_per_row = tb.flat(group["counts"], np.int32)
         sizes, sizes_per_row = tb.flat(group["sizes"], np.int32)
         # Keep repeated keys only; each keeps the row it came from.
-        owner = np.repeat(ids[np.repeat(counts_per_row > 0, ids_per_row)], counts)
         shared = seen > 1
-        kept = np.bincount(np.repeat(np.arange(len(per_row)), per_row)[shared], minlength=len(per_row))
+        owner = np.repeat(ids[np.repeat(counts_per_row > 0, ids_per_row)], counts)[shared]
+        kept = np.bincount(np.repeat(np.arange(len(per_row), dtype=np.int32), per_row)[shared], minlength=len(per_row))
         is_list = sizes_per_row > 0
         out_ids = tb.lists(
-            np.concatenate([owner[shared], ids[np.repeat(is_list, ids_per_row)]]),
+            np.concatenate([owner, ids[np.repeat(is_list, ids_per_row)]]),
             np.concatenate([kept[~is_list], sizes_per_row[is_list]]),
         )
         pick = np.concatenate([np.flatnonzero(~is_list), np.flatnonzero(is_list)])
