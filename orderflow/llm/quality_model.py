@@ -272,6 +272,26 @@ class Model:
         self.total = kinds[4]
         often = kinds[5] - kinds[0] - kinds[1]
         self.rest = float(self.word_discount[1:] @ [kinds[0], kinds[1], often]) / self.total if self.total else 1.0
+        discount = self.discount
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """What scoring asks for, under 32-bit marks: counts of pairs, and of every word how
+            often it comes first, what its pairs were discounted and the different words before it."""
+            for batch in batches:
+                for row in range(len(batch)):
+                    shard = batch.column(0)[row].as_py()
+                    keys, n = (batch.column(c)[row].values.to_numpy() for c in (1, 2))
+                    n = n.reshape(len(keys), -1)
+                    order, _, marks = _places(keys.view(np.uint64), shards)
+                    values = n if shard < shards else np.stack([n[:, 0], n[:, 1:4] @ discount[1:], n[:, 4]], 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([shard], pa.int32()), tb.lists(marks, np.array([len(marks)])), tb.lists(values[order].astype(np.float32).reshape(-1), np.array([values.size]))],
+                        names=["shard", "marks", "n"],
+                    )
+
+        both = self.pairs.unionByName(self.words.withColumn("shard", F.col("shard") + shards))
+        self.table = scratch.store(both.where("size(keys) > 0").mapInArrow(answers, "shard int, marks array<int>, n array<float>"), "table")
+        scratch.drop("pairs", "words")
 
     @staticmethod
     def _kinds(table: DataFrame, n: Column) -> list[int]:
@@ -323,14 +343,10 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
         width = 1 if asked["shard"][0].as_py() < shards else 3
         out = np.zeros((len(marks), width), np.float32)
         if len(table):
-            keys = tb.flat(table["keys"], np.int64)[0].view(np.uint64)
-            n = tb.flat(table["n"], np.int64)[0].reshape(len(keys), -1)
-            order, _, known = _places(keys, shards)
-            n, known, marks = n[order], known.view(np.uint32), marks.view(np.uint32)
+            known, marks = tb.flat(table["marks"], np.int32)[0].view(np.uint32), marks.view(np.uint32)
+            values = tb.flat(table["n"], np.float32)[0].reshape(len(known), -1)
             at = np.minimum(np.searchsorted(known, marks), len(known) - 1)
-            # Of a word: how often it comes first, what its pairs were discounted, different words before it.
-            values = n if width == 1 else np.stack([n[:, 0], n[:, 1:4] @ discount[1:], n[:, 4]], 1)
-            out = np.where((known[at] == marks)[:, None], values[at], 0).astype(np.float32)
+            out = np.where((known[at] == marks)[:, None], values[at], np.float32(0))
         return pa.table({"block": asked["block"], "shard": asked["shard"], "n": tb.lists(out.reshape(-1), sizes * width), "names": tb.lists(np.zeros(0, np.int64), np.zeros(len(sizes), np.int64))})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
@@ -384,8 +400,7 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
         return result.append_column("_trusted", pa.array(trusted))
 
     asked = placed.groupBy("_block").applyInArrow(ask, "shard int, block long, marks array<int>")
-    table = model.pairs.unionByName(model.words.withColumn("shard", F.col("shard") + shards))
-    answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n array<float>, names array<long>")
+    answers = asked.groupBy("shard").cogroup(model.table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n array<float>, names array<long>")
     known = ids.where("_id IS NOT NULL").select(F.xxhash64("_id").alias("name"))
     known = known.groupBy(F.pmod("name", F.lit(blocks)).alias("block")).agg(F.collect_list("name").alias("names"))
     answers = answers.unionByName(known.select("block", F.lit(-1).alias("shard"), F.array().cast("array<float>").alias("n"), "names"))
@@ -414,7 +429,7 @@ def judge_quality(
     trusted = docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text)
     model = Model(trusted, text, bucket_count(docs, text), scratch)
     scored = scratch.store(with_perplexity(docs, ids, model, text, key, columns), "scored")
-    scratch.drop("pairs", "words")
+    scratch.drop("table")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10000) * SLACK).alias("_limit")
     usual = scored.where("_trusted").agg(limit).first()[0]
     limits = scratch.store(scored.where("_trusted").groupBy(F.col(lang).alias("_lang")).agg(limit), "limits")
