@@ -105,7 +105,7 @@ def test_backoff_is_capped(spark):
 
 def test_assemble_enqueue_and_validate(spark):
     erp = spark.createDataFrame(
-        [(10, "sale", "Comex", None), (11, "done", None, None), (12, "draft", "x", None), (13, "sale", "y", None)],
+        [(10, "sale", "Ñandú Ltda.", None), (11, "done", None, None), (12, "draft", "x", None), (13, "sale", "y", None)],
         "id bigint, state string, partner_name string, note string",
     )
     lines = spark.createDataFrame(
