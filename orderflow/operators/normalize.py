@@ -15,7 +15,10 @@ from orderflow.config import MERCADOLIBRE, PARIS
 from orderflow.functions import json as J
 from orderflow.functions.text import odoo_ref_id
 from orderflow.operators.admission import envelope_json, judge, raw_ref_of
-from orderflow.sources.tables import materialize
+from orderflow.sources.derived import follow
+from orderflow.sources.tables import Workspace, materialize
+
+ORDER_INDEX = "order_events"
 
 
 def _missing(source: Column, name: str) -> Column:
@@ -126,6 +129,22 @@ def order_changes(normalized: DataFrame) -> DataFrame:
     )
 
 
+def named_orders(log: DataFrame) -> DataFrame:
+    """``id, marketplace, marketplace_order_id, received_at`` of the log rows that name an order."""
+    return normalize_events(log).where(F.col("reason").isNull()).select(
+        "id", "marketplace", "marketplace_order_id", "received_at"
+    )
+
+
+def order_index(ws: Workspace) -> DataFrame:
+    """``named_orders`` of the workspace's whole log, stored by order.
+
+    The order of an event stands inside its raw body. The index keeps it, so that only bodies
+    logged since the last call are parsed.
+    """
+    return follow(ws, "webhook_log", ORDER_INDEX, named_orders, ["marketplace", "marketplace_order_id"])
+
+
 def resolve_envelopes(envelopes: DataFrame, log: DataFrame) -> DataFrame:
     """Fetch the logged body of each announced ``(source, event_id)``.
 

@@ -17,7 +17,6 @@ from orderflow.functions import json as J
 from orderflow.functions.text import ascii_digits, is_decimal_digits, is_py_int, lstrip_underscores, py_int
 from orderflow.functions.timefmt import parse_lookback, to_utc, utc_literal
 from orderflow.operators import outbox as ob
-from orderflow.operators.normalize import normalize_events
 from orderflow.sources.tables import materialize
 
 ORDER_LOOKUP_TOOLS = ("get_order_status", "trace_order", "retry_failed_sync")
@@ -118,7 +117,7 @@ def outbox_depth(outbox: DataFrame) -> DataFrame:
 
 def trace_orders(
     orders: DataFrame,
-    log: DataFrame,
+    events: DataFrame,
     outbox: DataFrame,
     webhooks_per_order: int = 20,
     outbox_key: str = "odoo_order_id",
@@ -126,21 +125,22 @@ def trace_orders(
 ) -> DataFrame:
     """A time-ordered timeline per order: webhooks, outbox rows and creation.
 
-    Webhooks are matched on marketplace and normalized order id (the newest
+    ``events`` are log rows with the order they name (``normalize.order_index`` or
+    ``named_orders``). They are matched on marketplace and order id (the newest
     ``webhooks_per_order`` per order, cut with a window limit that runs before the
     shuffle, so an order with a huge share of all webhooks stays cheap). Outbox rows
     are matched on the ERP id as text. Equal timestamps keep the order bronze,
     outbox, silver. Returns ``internal_id, ts, layer, event, ref, in_dlq``.
 
     ``outbox_key="internal_id"`` matches outbox rows on the internal id instead, and
-    ``webhook_key="event_id"`` matches webhooks whose event id equals the marketplace
-    order id in any source; both reproduce the older operator tool's lookups.
+    ``webhook_key="event_id"`` takes plain log rows as ``events`` and matches those whose event
+    id equals the marketplace order id in any source; both reproduce the older operator tool's lookups.
     """
     keys = orders.select(
         "internal_id", "marketplace", "marketplace_order_id", F.col(outbox_key).alias("odoo_order_id"), "created_at"
     )
     if webhook_key == "event_id":
-        events = log.select("id", F.col("event_id").alias("marketplace_order_id"), "received_at")
+        events = events.select("id", F.col("event_id").alias("marketplace_order_id"), "received_at")
         keys_for_events = keys.select("internal_id", "marketplace_order_id")
         newest = Window.partitionBy("marketplace_order_id").orderBy(F.col("received_at").desc(), F.col("id").desc())
         bronze = (
@@ -150,9 +150,6 @@ def trace_orders(
             .join(keys_for_events, "marketplace_order_id")
         )
         return _timeline(bronze, keys, outbox)
-    events = normalize_events(log).where(F.col("reason").isNull()).select(
-        "id", "marketplace", "marketplace_order_id", "received_at"
-    )
     newest = Window.partitionBy("marketplace", "marketplace_order_id").orderBy(
         F.col("received_at").desc(), F.col("id").desc()
     )

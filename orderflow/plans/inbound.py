@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import admission, normalize, orders, reconcile
 from orderflow.session import apply_required_conf
+from orderflow.sources.derived import is_followed
 from orderflow.sources.ids import assign_ids, max_id
 from orderflow.sources.schemas import WEBHOOK_LOG
 from orderflow.sources.tables import Workspace, read_table
@@ -60,9 +61,9 @@ def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
     """Admit a batch of deliveries against the workspace's log.
 
     Writes the verdicts (rejections included) as ``admissions``, appends one log row per
-    new event with the body and headers unchanged, and announces the appended rows. New log
-    ids continue after the largest
-    existing id in arrival order. Returns ``seq, source, event_id, outcome, log_id``.
+    new event with the body and headers unchanged, and announces the appended rows. A
+    workspace that has an index of its log by order gets it extended. New log ids continue
+    after the largest existing id in arrival order. Returns ``seq, source, event_id, outcome, log_id``.
     Rerunning on the same input adds nothing, since every key is then already logged.
     """
     log = ws.read("webhook_log")
@@ -75,6 +76,8 @@ def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
     numbered = ws.overwrite(numbered, "_new_log")
     ws.append(numbered.select(*WEBHOOK_LOG.fieldNames()), "webhook_log")
     announce(ws)
+    if is_followed(ws, normalize.ORDER_INDEX):
+        normalize.order_index(ws)
     ids = numbered.select("seq", F.col("id").alias("log_id"))
     result = verdicts.join(ids, "seq", "left").select("seq", "source", "event_id", "outcome", "log_id")
     return ws.overwrite(result, "admissions")
@@ -92,10 +95,13 @@ def announce(ws: Workspace) -> int:
     return ws.append(admission.build_envelopes(appended), "envelopes")
 
 
-def ingest_webhooks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Verify, deduplicate, log and announce a batch of deliveries."""
+def ingest_webhooks_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Verify, deduplicate, log and announce a batch of deliveries.
+
+    With a ``home``, the log goes on from what earlier runs appended there.
+    """
     apply_required_conf(spark)
-    ws = Workspace.fresh(spark, root, "ingest-webhooks")
+    ws = Workspace(spark, home, root) if home else Workspace.fresh(spark, root, "ingest-webhooks")
     return admit(ws, _deliveries(spark, root))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import operations as ops
 from orderflow.operators import repairs
+from orderflow.operators.normalize import order_index
 from orderflow.session import apply_required_conf
 from orderflow.sources.schemas import AUDIT_LOG
 from orderflow.sources.tables import Workspace, read_table
@@ -61,13 +62,16 @@ def outbox_depth_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.outbox_depth(read_table(spark, root, "outbox", ["status"]))
 
 
-def trace_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Timeline of every cancelled order."""
+def trace_orders_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Timeline of every cancelled order.
+
+    Webhooks come from the stored index of the log by order, which is first extended by what
+    was logged since. It lies with the published marts, below ``home`` if given.
+    """
     apply_required_conf(spark)
-    state = read_table(spark, root, "order_state")
-    return ops.trace_orders(
-        state.where(F.col("status") == TRACE_STATUS), read_table(spark, root, "webhook_log"), read_table(spark, root, "outbox")
-    )
+    ws = Workspace.at(spark, root, "trace-orders", home)
+    cancelled = read_table(spark, root, "order_state").where(F.col("status") == TRACE_STATUS)
+    return ops.trace_orders(cancelled, order_index(ws), read_table(spark, root, "outbox"))
 
 
 def replay_dlq_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,10 @@ class Versions:
             raise FileNotFoundError(f"no published table {name} under {self.home}")
         return self.spark.read.parquet(self._path(name, markers[-1].split("-")[1]))
 
+    def read_versions(self, name: str, versions: list[str]) -> DataFrame:
+        """The rows of several staged versions together, published or not."""
+        return self.spark.read.parquet(*[self._path(name, v) for v in versions])
+
     def create_views(self, *names: str) -> None:
         """Make the current versions known to SQL under their names, for this session."""
         for name in names:
