@@ -20,22 +20,25 @@ REPLAY, RETRY, DRAIN = "replay_dlq_message", "retry_failed_sync", "drain_dlq"
 def next_time(rows: DataFrame, since: str, times: DataFrame, found: str) -> DataFrame:
     """Add to each row the first ``ts`` of ``times`` at or after its ``since``, as ``found``.
 
-    Time is cut into hours, so that no task holds more than an hour of rows. An hour without a
-    later time takes the first one of the following hours, found over one row per hour.
+    A bulk update gives very many rows one time, so the search runs over different times only.
+    They are cut into hours, so that no task holds more than an hour of them. An hour without a
+    later time takes the first one of the following hours, found over one row per hour. A row
+    without a time finds none.
     """
-    both = rows.select("*", F.col(since).alias("_at"), F.lit(None).cast("timestamp").alias("_ts")).unionByName(
-        times.select(F.col("ts").alias("_at"), F.col("ts").alias("_ts")), allowMissingColumns=True
-    ).withColumn("_hour", F.date_trunc("hour", "_at"))
-    # Ordered backwards, a running minimum over the rows so far covers all later times.
+    asked = rows.select(F.col(since).alias("_at"), F.lit(None).cast("timestamp").alias("_ts")).distinct()
+    given = times.select(F.col("ts").alias("_at"), F.col("ts").alias("_ts")).distinct()
+    both = asked.unionByName(given).withColumn("_hour", F.date_trunc("hour", "_at"))
+    # Ordered backwards, a running minimum over the times so far covers all later times.
     inside = Window.partitionBy("_hour").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, 0)
     following = Window.orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hours = both.groupBy("_hour").agg(F.min("_ts").alias("_first")).select("_hour", F.min("_first").over(following).alias("_later"))
-    return (
+    answers = (
         both.withColumn("_same", F.min("_ts").over(inside))
         .where(F.col("_ts").isNull())
         .join(hours, "_hour")
-        .select(*rows.columns, F.coalesce("_same", "_later").alias(found))
+        .select(F.col("_at").alias(since), F.coalesce("_same", "_later").alias(found))
     )
+    return rows.join(answers, since, "left").select(*rows.columns, found)
 
 
 def audited_repairs(calls: DataFrame, outbox: DataFrame, order_state: DataFrame) -> tuple[DataFrame, DataFrame]:

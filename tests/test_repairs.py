@@ -9,7 +9,7 @@ import random
 import pytest
 
 from orderflow.operators import outbox as ob
-from orderflow.operators.repairs import audited_repairs
+from orderflow.operators.repairs import audited_repairs, next_time
 from orderflow.plans.outbound import drain_outbox_until_quiet_job
 from orderflow.sources.schemas import CALLS, ORDER_STATE, OUTBOX
 from orderflow.sources.tables import read_table
@@ -85,6 +85,16 @@ def test_repairs_equal_a_call_by_call_run(spark, seed):
     assert got == {i: (r["status"], r["attempts"], r["error_log"], int(r["updated_at"].timestamp())) for i, r in final.items()}
 
 
+def test_next_time_with_one_time_in_most_rows(spark):
+    since = [at(5)] * 500 + [at(h / 4) for h in range(60)] + [None]
+    times = [at(5), at(5), at(5.5), at(9.75), at(13)]
+    rows = spark.createDataFrame(list(enumerate(since)), "id int, since timestamp")
+    found = next_time(rows, "since", spark.createDataFrame([(t,) for t in times], "ts timestamp"), "next")
+    got = {r.id: r.at for r in found.selectExpr("id", "unix_seconds(next) AS at").collect()}
+    later = [min((t for t in times if s and t >= s), default=None) for s in since]
+    assert got == {i: t and int(t.timestamp()) for i, t in enumerate(later)}
+
+
 def test_repairs_of_empty_tables(spark):
     empty = [spark.createDataFrame([], schema) for schema in (CALLS, OUTBOX, ORDER_STATE)]
     audit, new = audited_repairs(*empty)
