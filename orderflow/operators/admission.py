@@ -16,6 +16,7 @@ from orderflow.config import MARKETPLACES, MERCADOLIBRE, PARIS, Marketplace
 from orderflow.functions import json as J
 from orderflow.functions.signing import hmac_sha256_hex
 from orderflow.functions.timefmt import iso_utc
+from orderflow.operators.seen_keys import maybe_logged
 from orderflow.sources.tables import materialize
 
 OUTCOME_INVALID = "invalid_signature"
@@ -98,7 +99,9 @@ def judge(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def classify_deliveries(deliveries: DataFrame, log: DataFrame, reduce_log: bool = False) -> DataFrame:
+def classify_deliveries(
+    deliveries: DataFrame, log: DataFrame, reduce_log: bool = False, seen: DataFrame | None = None
+) -> DataFrame:
     """Verdict for every delivery against the log and earlier deliveries.
 
     Returns ``seq, source, received_at, event_id, valid, outcome, status_code``.
@@ -112,12 +115,18 @@ def classify_deliveries(deliveries: DataFrame, log: DataFrame, reduce_log: bool
     narrowed to the batch's keys with a semi-join whose small side can be broadcast,
     so the anti-join never shuffles the whole log. For whole tables the direct
     anti-join is cheaper.
+
+    ``seen`` is a filter of all logged keys (``seen_keys.logged_keys``). The log is then read
+    only if some key may be in it, and joined with such keys only.
     """
     judged = materialize(judge(deliveries))
     accepted = judged.where(F.col("valid") & F.col("event_id").isNotNull())
     keys = accepted.groupBy("source", "event_id").agg(F.min("seq").alias("first_seq"))
     logged = log.select("source", "event_id")
-    if reduce_log:
+    if seen is not None:
+        doubtful = materialize(maybe_logged(keys, seen))
+        logged = doubtful if doubtful.isEmpty() else logged.join(doubtful, ["source", "event_id"], "left_semi")
+    elif reduce_log:
         logged = logged.join(keys.select("source", "event_id"), ["source", "event_id"], "left_semi")
     first_seen = keys.join(logged, ["source", "event_id"], "left_anti").select(
         F.col("first_seq").alias("seq"), F.lit(True).alias("is_new")

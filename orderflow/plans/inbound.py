@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import admission, normalize, orders, reconcile
+from orderflow.operators.seen_keys import logged_keys
 from orderflow.session import apply_required_conf
 from orderflow.sources.derived import is_followed
 from orderflow.sources.ids import assign_ids, max_id
@@ -57,7 +58,7 @@ def build_envelopes_job(spark: SparkSession, root: str) -> DataFrame:
     return admission.build_envelopes(_log(spark, root))
 
 
-def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
+def admit(ws: Workspace, deliveries: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Admit a batch of deliveries against the workspace's log.
 
     Writes the verdicts (rejections included) as ``admissions``, appends one log row per
@@ -65,10 +66,11 @@ def admit(ws: Workspace, deliveries: DataFrame) -> DataFrame:
     workspace that has an index of its log by order gets it extended. New log ids continue
     after the largest existing id in arrival order. Returns ``seq, source, event_id, outcome, log_id``.
     Rerunning on the same input adds nothing, since every key is then already logged.
+    ``seen`` is a filter of the keys in the workspace's log, if it keeps one.
     """
     log = ws.read("webhook_log")
     verdicts = ws.overwrite(
-        admission.classify_deliveries(deliveries, log.select("source", "event_id")), "_verdicts"
+        admission.classify_deliveries(deliveries, log.select("source", "event_id"), seen=seen), "_verdicts"
     )
     fresh = verdicts.where(F.col("outcome") == admission.OUTCOME_NEW).select("seq", "event_id")
     bodies = deliveries.select("seq", "source", "received_at", F.col("body").cast("string").alias("raw_body"), "headers")
@@ -98,11 +100,14 @@ def announce(ws: Workspace) -> int:
 def ingest_webhooks_job(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Verify, deduplicate, log and announce a batch of deliveries.
 
-    With a ``home``, the log goes on from what earlier runs appended there.
+    With a ``home``, the log goes on from what earlier runs appended there, and a stored filter
+    of its keys spares new events the search in the log.
     """
     apply_required_conf(spark)
-    ws = Workspace(spark, home, root) if home else Workspace.fresh(spark, root, "ingest-webhooks")
-    return admit(ws, _deliveries(spark, root))
+    if home:
+        ws = Workspace(spark, home, root)
+        return admit(ws, _deliveries(spark, root), logged_keys(ws))
+    return admit(Workspace.fresh(spark, root, "ingest-webhooks"), _deliveries(spark, root))
 
 
 def resolve_envelopes_job(spark: SparkSession, root: str) -> DataFrame:

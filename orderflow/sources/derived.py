@@ -25,13 +25,19 @@ def is_followed(ws: Workspace, name: str) -> bool:
 
 
 def follow(
-    ws: Workspace, source: str, name: str, derive: Callable[[DataFrame], DataFrame], sort_by: list[str]
+    ws: Workspace,
+    source: str,
+    name: str,
+    derive: Callable[[DataFrame], DataFrame],
+    sort_by: list[str],
+    mergeable: bool = True,
 ) -> DataFrame:
     """The derived table ``name``, brought up to date with the workspace's table ``source``.
 
     ``derive`` turns rows of the source into rows of the derived table, independently of all
     other files. Segments are sorted by ``sort_by``, so lookups skip most of their row groups.
-    Beyond ``MOST_SEGMENTS`` they are merged into one, without reading the source again.
+    Beyond ``MOST_SEGMENTS`` they are merged into one, without reading the source again. Where
+    that makes no better table, ``mergeable`` is false and the one is derived from all files.
     """
     listing = f"{name}_files"
     files = ws.files(source)
@@ -43,6 +49,9 @@ def follow(
     segments = [] if covered is None else [r["segment"] for r in covered.select("segment").distinct().collect()]
     if not paths and segments:
         return ws.marts.read_versions(name, segments)
+    if not mergeable and len(segments) >= MOST_SEGMENTS:
+        covered, new, segments = None, files, []
+        paths = [r["path"] for r in files.select("path").collect()]
 
     def stage(rows: DataFrame) -> str:
         return ws.marts.stage(name, rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by))[0]
