@@ -242,10 +242,13 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every text of ``documents``: plain forms counted per kind, and all spans."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs, train_tagger(*labelled_sample(docs)))
-    counts = [F.size(F.filter("plain_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain_spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *[count(kind) for kind in KINDS],
         F.sha2(span_text(F.col("plain_spans")).cast("binary"), 256).alias("base_sha256"),
         span_text(F.col("all_spans")).alias("spans"),
     )

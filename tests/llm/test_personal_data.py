@@ -123,3 +123,14 @@ def test_tables_without_personal_data(spark):
     assert tagger is None
     assert [r.all_spans for r in personal_data.find_personal_data(docs, tagger).collect()] == [[], [], []]
     assert personal_data.find_personal_data(docs.limit(0), tagger).collect() == []
+
+
+def test_spans_are_counted_by_kind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(personal_data, "train_tagger", lambda texts, spans: None)  # plain forms need none
+    mail, ip, card, phone = "ann@mail.example.com", "10.0.0.7", "4111111111111111", "+1 (555) 010-0199"
+    rows = [(1, f"{phone} or {phone}"), (2, f"{ip}, {ip}, {ip} and {mail}"), (3, f"{card}; {ip}"), (4, None), (5, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.personal_data_job(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {
+        1: (0, 0, 0, 2), 2: (1, 3, 0, 0), 3: (0, 1, 1, 0), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)
+    }
