@@ -10,12 +10,9 @@ equals the batch job over the whole table, however the input was cut into files
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.operators import admission, metrics, normalize, reconcile
 from orderflow.operators import outbox as ob
@@ -177,7 +174,6 @@ def stream_order_state_job(spark: SparkSession, root: str) -> DataFrame:
 RESULTS = "outbox_id bigint, seq bigint, ts timestamp, duration_seconds double, ok boolean, error string"
 DEAD_LETTERS = "outbox_id bigint, aggregate_id string, target_adapter string, attempts bigint, error string, payload string"
 _RESULT = ["seq", "ts", "duration_seconds", "ok", "error"]
-_KEPT = "seq array<bigint>, ts array<bigint>, duration_seconds array<double>, ok array<boolean>, error array<string>"
 
 
 def result_batch(ws: Workspace, batch: DataFrame, batch_id: int, kept: int) -> None:
@@ -187,31 +183,19 @@ def result_batch(ws: Workspace, batch: DataFrame, batch_id: int, kept: int) -> N
     write_batch(ws, "results", results.select("outbox_id", *_RESULT), batch_id)
 
 
-def keep_results(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, kept: int) -> Iterator[pd.DataFrame]:
-    """Keep an outbox row's first success and its first ``kept`` failures by ``seq``, of all read so far.
-
-    Yields them if they changed. Results that come twice or in any order make no difference.
-    """
-    before = pd.DataFrame(dict(zip(_RESULT, state.get)) if state.exists else {}, columns=_RESULT)
-    found = before
-    for part in parts:
-        # Microseconds since 1970 pass through the state store as they are.
-        part = part[_RESULT].assign(ts=part["ts"].astype("datetime64[us]").astype("int64"))
-        found = (pd.concat([found, part]) if len(found) else part).drop_duplicates("seq").sort_values("seq")
-        good = found["ok"].astype(bool)
-        found = pd.concat([found[good].head(1), found[~good].head(kept)]).sort_values("seq")
-    if found["seq"].tolist() == before["seq"].tolist():
-        return
-    columns = {c: [None if pd.isna(x) else x for x in found[c].astype(object)] for c in _RESULT}
-    state.update(tuple(columns[c] for c in _RESULT))
-    yield pd.DataFrame({"outbox_id": key[0], **columns, "ts": pd.to_datetime(found["ts"].astype("int64").to_numpy(), unit="us")})
+def results_so_far(results: DataFrame) -> DataFrame:
+    """``outbox_id, found``: all that is known of an outbox row's results, however and how often they came."""
+    return results.groupBy("outbox_id").agg(F.collect_set(F.struct(*_RESULT)).alias("found"))
 
 
 def outbox_batch(ws: Workspace, base_outbox: DataFrame, changed: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
-    """New state and dead letters of the outbox rows whose results changed."""
-    results = write_batch(ws, "kept_results", changed, batch_id)
-    rows = base_outbox.join(results.select(F.col("outbox_id").alias("id")).distinct(), "id", "left_semi")
-    applied = ob.apply_attempts(rows, results, as_of)
+    """New state and dead letters of the outbox rows that have new results."""
+    # Copies of a result count once, also if they differ.
+    ordered = changed.withColumn("found", F.array_sort("found"))
+    first = F.filter("found", lambda x, i: (i == 0) | (x["seq"] != F.get("found", i - 1)["seq"]))
+    known = write_batch(ws, "known_results", ordered.select("outbox_id", first.alias("found")), batch_id)
+    rows = base_outbox.join(known.select(F.col("outbox_id").alias("id")), "id", "left_semi")
+    applied = ob.apply_attempts(rows, known.select("outbox_id", F.inline("found")), as_of)
     write_batch(ws, "outbox_state", applied.state, batch_id)
     write_batch(ws, "failed_syncs", applied.dead_letters, batch_id)
 
@@ -227,16 +211,14 @@ def start_results(spark: SparkSession, root: str, ws: Workspace, max_files: int
     )
 
 
-def start_outbox_state(ws: Workspace, base_outbox: DataFrame, as_of: dt.datetime, kept: int = ob.MAX_ATTEMPTS):
-    """Start the stream that applies results to the outbox; returns the running query."""
-
-    def keep(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return keep_results(key, parts, state, kept)
+def start_outbox_state(ws: Workspace, base_outbox: DataFrame, as_of: dt.datetime):
+    """Start the stream that applies results to the outbox; returns the running query.
 
+    Spark's state store holds the results of every outbox row, of each micro-batch of replies
+    only the few that may count.
+    """
     return (
-        written_stream(ws, "results", _schema(RESULTS))
-        .groupBy("outbox_id")
-        .applyInPandasWithState(keep, RESULTS, _KEPT, "update", GroupStateTimeout.NoTimeout)
+        results_so_far(written_stream(ws, "results", _schema(RESULTS)))
         .writeStream.outputMode("update")
         .foreachBatch(lambda changed, batch_id: outbox_batch(ws, base_outbox, changed, batch_id, as_of))
         .option("checkpointLocation", ws.path("_checkpoints/outbox_state"))
@@ -253,7 +235,7 @@ def run_outbox_state(
     # A row with negative attempts may fail more often before it is given up.
     kept = ob.MAX_ATTEMPTS - min(0, base.agg(F.min("attempts")).first()[0] or 0)
     run_available(start_results(spark, root, ws, max_files, source_root, kept))
-    run_available(start_outbox_state(ws, base, as_of, kept))
+    run_available(start_outbox_state(ws, base, as_of))
 
 
 def final_outbox_state(ws: Workspace, base_outbox: DataFrame) -> DataFrame:
@@ -266,6 +248,7 @@ def final_dead_letters(ws: Workspace) -> DataFrame:
     """Dead letters of the rows that are dead after every reply read so far.
 
     An earlier reply that arrives late can bring a row back; its dead letter then no longer counts.
+    A dead row that gets more replies has its dead letter written again; the newest one counts.
     """
     dead = latest_batch(everything(ws, "outbox_state", OUTBOX), "id").where("status = 'dlq'").select(F.col("id").alias("outbox_id"))
     return latest_batch(everything(ws, "failed_syncs", _schema(DEAD_LETTERS)), "outbox_id").join(dead, "outbox_id", "left_semi")

@@ -138,6 +138,21 @@ def test_a_late_success_brings_a_dead_row_back(spark):
     assert seen == [("dlq", 5, 1), ("done", 0, 0)]
 
 
+def test_outbox_stream_keeps_results_without_python_code_per_row(spark):
+    import datetime as dt
+
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="orderflow-stream-"))
+    as_of = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    outbox = spark.createDataFrame([(1, "order", "7", "{}", "paris", "pending", 0, as_of, None, as_of, as_of)], OUTBOX)
+    results = [(1, seq, as_of, 0.1, False, f"fail {seq}") for seq in (3, 1, 1)]
+    spark.createDataFrame(results, streams.RESULTS).coalesce(1).write.parquet(ws.path("results/batch_id=0"))
+    query = streams.start_outbox_state(ws, outbox, as_of)
+    query.awaitTermination()
+    assert {op["operatorName"] for op in query.lastProgress["stateOperators"]} == {"stateStoreSave"}
+    state = streams.final_outbox_state(ws, outbox).first()
+    assert (state.status, state.attempts, state.error_log) == ("pending", 2, "fail 3")
+
+
 def test_metrics_stream_equals_batch_rates(spark, data_dir):
     from orderflow.operators import metrics
 
