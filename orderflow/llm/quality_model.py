@@ -8,6 +8,9 @@ language have; their own words do not count for them, or they would look too goo
 Pairs and words grow with the corpus, so their counts lie in shards. A block of documents asks
 the shards once for each of its different pairs and words, and is scored where the answers
 meet its texts. Only the character model, whose size is fixed, travels to all tasks.
+
+Texts, questions and answers are all about as large as the corpus. They travel compressed, and
+what a step has shuffled is removed once its result is written.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import textblocks as tb
 from orderflow.llm.repeats import bucket_count
-from orderflow.sources.scratch import Scratch
+from orderflow.sources.scratch import Scratch, freed_shuffles
 
 SYMBOLS = 32
 ORDER = 4
@@ -29,7 +33,7 @@ QUANTILE = 0.99
 SLACK = 1.25
 PRIOR = 100
 SCORED_BYTES = 1 << 18
-BLOCK_TEXT_BYTES = 4 << 20
+BLOCK_TEXT_BYTES = 32 << 20
 COUNTED_PAIRS = 1 << 20
 LOOP = 8  # words
 
@@ -95,11 +99,15 @@ class Characters:
         self.stuck = looping(self.words, self.owner, data[start] >= 0xE0)
         classes = _CLASS[data]
         stuck, inside = (self._cover(len(data), start[w], length[w]) for w in (self.stuck, ~self.stuck))
-        turn = np.arange(len(data)) % 2
-        classes[stuck] = np.where(turn[stuck], 28, SYMBOLS - 1)
+        # Counted from the start of the text, so that no score depends on the texts before it.
+        place = np.flatnonzero(stuck)
+        turn = (place - offsets[np.searchsorted(offsets, place, side="right") - 1]) % 2
+        classes[place] = np.where(turn, 28, SYMBOLS - 1)
         keep = ~_SKIP[data]
         blank = tb.IS_SPACE[data]
-        keep[1:] &= ~(blank[1:] & blank[:-1])
+        again = np.append(False, blank[1:] & blank[:-1])[: len(data)]
+        again[offsets[:-1][offsets[:-1] < len(data)]] = False
+        keep &= ~again
         at = np.flatnonzero(keep)
         self.rows = np.searchsorted(offsets, at, side="right") - 1
         symbols = classes[at].astype(np.int32)
@@ -170,12 +178,60 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values[:0]
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers, compressed. Their first bytes lie together, then their second and so on, as those are alike."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, dtype: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:4], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], size * width, "zstd"), np.uint8)
+    return planes.reshape(width, size).T.reshape(-1).view(dtype)
+
+
+def squeeze_marks(marks: np.ndarray) -> bytes:
+    """Sorted 32-bit marks, of which only the steps from one to the next are kept."""
+    return squeeze(np.diff(marks, prepend=np.uint32(0)))
+
+
+def unsqueeze_marks(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueeze(data, np.uint32), dtype=np.uint32)
+
+
+def pack_rows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole rows with about ``BLOCK_TEXT_BYTES`` of text, each compressed as one value."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+    part, done, size = TaskContext.get().partitionId(), 0, 0
+    waiting: list[pa.RecordBatch] = []
+
+    def block() -> pa.RecordBatch:
+        table, sink = pa.Table.from_batches(waiting).combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=options) as out:
+            out.write_table(table)
+        return pa.RecordBatch.from_arrays([pa.array([part << 32 | done]), pa.array([sink.getvalue().to_pybytes()])], names=["block", "packed"])
+
+    for batch in batches:
+        for first, end, data, _ in tb.blocks(batch.column(text)):
+            waiting.append(batch.slice(first, end - first))
+            size += len(data)
+            if size >= BLOCK_TEXT_BYTES:
+                yield block()
+                waiting, done, size = [], done + 1, 0
+    if waiting:
+        yield block()
+
+
+def unpack_rows(group: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(group["packed"][0].as_buffer()).read_all()
+
+
 def _places(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of ``keys`` by shard and mark, with both. 32 bits tell the keys of a shard apart."""
     spread = tb.mix(keys + np.uint64(1))
     home, mark = (spread >> _HALF) % np.uint64(shards), spread & _LOW
     order = np.argsort(home << _HALF | mark, kind="stable")
-    return order, home[order].astype(np.int32), mark[order].astype(np.uint32).view(np.int32)
+    return order, home[order].astype(np.int32), mark[order].astype(np.uint32)
 
 
 def _deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -272,25 +328,22 @@ class Model:
         self.total = kinds[4]
         often = kinds[5] - kinds[0] - kinds[1]
         self.rest = float(self.word_discount[1:] @ [kinds[0], kinds[1], often]) / self.total if self.total else 1.0
-        discount = self.discount
 
         def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """What scoring asks for, under 32-bit marks: counts of pairs, and of every word how
-            often it comes first, what its pairs were discounted and the different words before it."""
+            """What scoring asks for, under 32-bit marks: the counts of pairs and of words."""
             for batch in batches:
                 for row in range(len(batch)):
                     shard = batch.column(0)[row].as_py()
                     keys, n = (batch.column(c)[row].values.to_numpy() for c in (1, 2))
                     n = n.reshape(len(keys), -1)
                     order, _, marks = _places(keys.view(np.uint64), shards)
-                    values = n if shard < shards else np.stack([n[:, 0], n[:, 1:4] @ discount[1:], n[:, 4]], 1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard], pa.int32()), tb.lists(marks, np.array([len(marks)])), tb.lists(values[order].astype(np.float32).reshape(-1), np.array([values.size]))],
+                        [pa.array([shard], pa.int32()), pa.array([squeeze_marks(marks)]), pa.array([squeeze(n[order].T.reshape(-1))])],
                         names=["shard", "marks", "n"],
                     )
 
         both = self.pairs.unionByName(self.words.withColumn("shard", F.col("shard") + shards))
-        self.table = scratch.store(both.where("size(keys) > 0").mapInArrow(answers, "shard int, marks array<int>, n array<float>"), "table")
+        self.table = scratch.store(both.where("size(keys) > 0").mapInArrow(answers, "shard int, marks binary, n binary"), "table")
         scratch.drop("pairs", "words")
 
     @staticmethod
@@ -301,12 +354,20 @@ class Model:
         return [int(x or 0) for x in table.agg(*one, total, F.sum(F.size(F.filter(n, lambda x: x > 0)))).first()]
 
 
-def _block_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs and the distinct words of a block."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _block_pairs(texts: pa.Array) -> np.ndarray:
+    """The pair of every word of a block, in text order."""
     parts = tb.blocks(texts, SCORED_BYTES)
-    found = [np.unique(word_pairs(*tb.word_spans(_PLAIN[data], offsets, single=True)[:2])) for _, _, data, offsets in parts]
-    pairs = np.unique(np.concatenate(found))
-    return pairs, np.union1d(pairs >> _HALF, pairs & _LOW)
+    found = [word_pairs(*tb.word_spans(_PLAIN[data], offsets, single=True)[:2]) for _, _, data, offsets in parts]
+    return np.concatenate(found)
+
+
+def _pair_words(pairs: np.ndarray) -> np.ndarray:
+    return _distinct(np.concatenate([pairs >> _HALF, pairs & _LOW]))
 
 
 def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, key: str, columns: list[str]) -> DataFrame:
@@ -318,56 +379,77 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
     shared = docs.sparkSession.sparkContext.broadcast(model.characters)
     usual = float(np.log(SYMBOLS) / 2)
     shards, discount, word_discount, total, rest = model.shards, model.discount, model.word_discount, model.total, model.rest
-    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
-    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT_BYTES + 1)
     body = F.col(text).cast("string")
     name = F.when(F.col(key).isNull(), F.xxhash64(body)).otherwise(F.xxhash64(key))
     # A text that is returned anyway travels once.
     carried = text if text in columns and dict(docs.dtypes)[text] == "string" else "_text"
     own = [] if carried == text else [body.alias(carried)]
-    placed = docs.select(*columns, *own, name.alias("_name"), F.pmod(name, F.lit(blocks)).alias("_block"))
+    packed = docs.select(*columns, *own, name.alias("_name")).mapInArrow(lambda batches: pack_rows(batches, carried), "block long, packed binary")
 
     def ask(group: pa.Table) -> pa.Table:
-        pairs, words = _block_keys(group[carried].combine_chunks())
+        """Sorted marks of the block's pairs and words, and the names of its documents, by shard."""
+        rows = unpack_rows(group)
+        block = group["block"][0].as_py()
         found = []
-        for base, keys in ((0, pairs), (shards, words)):
-            _, home, mark = _places(keys, shards)
-            used, n = np.unique(home, return_counts=True)
-            found.append(pa.table({"shard": pa.array(used + np.int32(base)), "block": pa.array(np.full(len(used), group["_block"][0].as_py())), "marks": tb.lists(mark, n)}))
-        return pa.concat_tables(found)
+        pairs = _distinct(_block_pairs(rows[carried].combine_chunks()))
+        for base, keys in ((0, pairs), (shards, _pair_words(pairs))):
+            _, home, marks = _places(keys, shards)
+            used, start = np.unique(home, return_index=True)
+            found += [(int(k) + base, block, squeeze_marks(m), None) for k, m in zip(used, np.split(marks, start[1:]))]
+        names = np.unique(rows["_name"].to_numpy())
+        home = names % shards
+        found += [(int(k) + 2 * shards, block, None, names[home == k]) for k in np.unique(home)]
+        types = (pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["shard", "block", "marks", "names"])
 
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
-        if not len(asked):
-            return pa.table({"block": pa.array([], pa.int64()), "shard": pa.array([], pa.int32()), "n": pa.array([], pa.list_(pa.float32())), "names": pa.array([], pa.list_(pa.int64()))})
-        marks, sizes = tb.flat(asked["marks"], np.int32)
-        width = 1 if asked["shard"][0].as_py() < shards else 3
-        out = np.zeros((len(marks), width), np.float32)
-        if len(table):
-            known, marks = tb.flat(table["marks"], np.int32)[0].view(np.uint32), marks.view(np.uint32)
-            values = tb.flat(table["n"], np.float32)[0].reshape(len(known), -1)
-            at = np.minimum(np.searchsorted(known, marks), len(known) - 1)
-            out = np.where((known[at] == marks)[:, None], values[at], np.float32(0))
-        return pa.table({"block": asked["block"], "shard": asked["shard"], "n": tb.lists(out.reshape(-1), sizes * width), "names": tb.lists(np.zeros(0, np.int64), np.zeros(len(sizes), np.int64))})
+        """Counts for every mark, 0 for unknown ones, and of the names those that are trusted."""
+        counts, names = [], []
+        shard = asked["shard"][0].as_py() if len(asked) else 0
+        if shard >= 2 * shards:
+            known = tb.flat(table["names"], np.int64)[0]
+            names = [x[np.isin(x, known)] for x in (row.values.to_numpy() for row in asked["names"])]
+        elif len(asked):
+            width = 1 if shard < shards else 5
+            if len(table):
+                known = unsqueeze_marks(table["marks"][0].as_py())
+                values = unsqueeze(table["n"][0].as_py(), np.int64).reshape(width, -1)
+            for row in asked["marks"]:
+                marks = unsqueeze_marks(row.as_py())
+                out = np.zeros((width, len(marks)), np.int64)
+                if len(table):
+                    at = np.minimum(np.searchsorted(known, marks), len(known) - 1)
+                    out = np.where(known[at] == marks, values[:, at], 0)
+                counts.append(squeeze(out.reshape(-1)))
+        nothing = [None] * len(asked)
+        return pa.table({
+            "block": asked["block"], "shard": asked["shard"],
+            "n": pa.array(counts or nothing, pa.binary()), "names": pa.array(names or nothing, pa.list_(pa.int64())),
+        })
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        if not len(group):
-            return group.select(columns).append_column("perplexity", pa.array([], pa.float64())).append_column("_trusted", pa.array([], pa.bool_()))
+        group = unpack_rows(group)
         trusted = np.isin(group["_name"].to_numpy(), tb.flat(answers["names"], np.int64)[0])
-        answers = answers.filter(pa.array(answers["shard"].to_numpy() >= 0)).sort_by("shard")
+        answers = answers.filter(answers["n"].is_valid()).sort_by("shard")
         texts = group[carried].combine_chunks()
-        pairs, words = _block_keys(texts)
-        values = tb.flat(answers["n"], np.float32)[0].astype(np.float64)
-        seen, facts = np.empty(len(pairs)), np.empty((len(words), 3))
-        seen[_places(pairs, shards)[0]] = values[: len(pairs)]
-        facts[_places(words, shards)[0]] = values[len(pairs) :].reshape(-1, 3)
+        pairs, pair_of = np.unique(_block_pairs(texts), return_inverse=True)
+        words = _pair_words(pairs)
+        first_word, last_word = np.searchsorted(words, pairs >> _HALF), np.searchsorted(words, pairs & _LOW)
+        counts = [unsqueeze(x.as_py(), np.int64) for x in answers["n"]]
+        of_pairs = int((answers["shard"].to_numpy() < shards).sum())
+        seen, facts = np.empty(len(pairs)), np.empty((3, len(words)))
+        seen[_places(pairs, shards)[0]] = np.concatenate([np.zeros(0), *counts[:of_pairs]])
+        n = np.concatenate([np.zeros((5, 0)), *(x.reshape(5, -1) for x in counts[of_pairs:])], 1)
+        # How often a word comes first, what its pairs were discounted and the different words before it.
+        facts[:, _places(words, shards)[0]] = n[0], discount[1:] @ n[1:4], n[4]
+        done = 0
         out = np.full(len(group), np.nan)
         for first, _, data, offsets in tb.blocks(texts, SCORED_BYTES):
             part = Characters(data, offsets)
-            own = part.pairs()
-            at = np.searchsorted(pairs, own)
-            before, word = np.searchsorted(words, own >> _HALF), np.searchsorted(words, own & _LOW)
-            n, (often, taken, _), ways = seen[at], facts[before].T, facts[word, 2]
+            at = pair_of[done : done + len(part.words)]
+            done += len(at)
+            before, word = first_word[at], last_word[at]
+            n, often, taken, ways = seen[at], facts[0, before], facts[1, before], facts[2, word]
             # What a trusted text itself added to the counts is taken off again.
             mine = np.flatnonzero(trusted[first + part.owner] & ~part.stuck)
             if len(mine):
@@ -399,13 +481,13 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
         result = group.select(columns).append_column("perplexity", pa.array(out, mask=np.isnan(out)))
         return result.append_column("_trusted", pa.array(trusted))
 
-    asked = placed.groupBy("_block").applyInArrow(ask, "shard int, block long, marks array<int>")
-    answers = asked.groupBy("shard").cogroup(model.table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n array<float>, names array<long>")
+    asked = packed.groupBy("block").applyInArrow(ask, "shard int, block long, marks binary, names array<long>")
     known = ids.where("_id IS NOT NULL").select(F.xxhash64("_id").alias("name"))
-    known = known.groupBy(F.pmod("name", F.lit(blocks)).alias("block")).agg(F.collect_list("name").alias("names"))
-    answers = answers.unionByName(known.select("block", F.lit(-1).alias("shard"), F.array().cast("array<float>").alias("n"), "names"))
+    known = known.groupBy((F.pmod("name", F.lit(shards)) + 2 * shards).cast("int").alias("shard")).agg(F.collect_list("name").alias("names"))
+    table = model.table.unionByName(known, allowMissingColumns=True)
+    answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n binary, names array<long>")
     schema = docs.select(*columns).withColumn("perplexity", F.lit(None).cast("double")).withColumn("_trusted", F.lit(True)).schema
-    return placed.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def judge_quality(
@@ -425,10 +507,11 @@ def judge_quality(
     columns = [c for c in columns or docs.columns if c not in ("perplexity", "perplexity_limit", "keep")]
     # Stored, their size is known before the join is planned: Spark sends them to the texts if
     # they are small, and moves the texts only otherwise.
-    ids = scratch.store(trusted_ids.select(F.col(key).alias("_id")).distinct(), "ids")
-    trusted = docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text)
-    model = Model(trusted, text, bucket_count(docs, text), scratch)
-    scored = scratch.store(with_perplexity(docs, ids, model, text, key, columns), "scored")
+    with freed_shuffles(docs.sparkSession):
+        ids = scratch.store(trusted_ids.select(F.col(key).alias("_id")).distinct(), "ids")
+        trusted = docs.join(ids, F.col(key) == F.col("_id"), "left_semi").select(text)
+        model = Model(trusted, text, bucket_count(docs, text), scratch)
+        scored = scratch.store(with_perplexity(docs, ids, model, text, key, columns), "scored")
     scratch.drop("table")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10000) * SLACK).alias("_limit")
     usual = scored.where("_trusted").agg(limit).first()[0]
