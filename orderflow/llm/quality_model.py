@@ -16,6 +16,7 @@ what a step has shuffled is removed once its result is written.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ PRIOR = 100
 SCORED_BYTES = 1 << 18
 BLOCK_TEXT_BYTES = 32 << 20
 COUNTED_PAIRS = 1 << 20
+RETURNED_ROWS = 1000
 LOOP = 8  # words
 
 # Classes: 0 white space, 1-26 a to z, then capitals, digits, other letters, sentence
@@ -229,9 +231,10 @@ def unpack_rows(group: pa.Table) -> pa.Table:
 def _places(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of ``keys`` by shard and mark, with both. 32 bits tell the keys of a shard apart."""
     spread = tb.mix(keys + np.uint64(1))
-    home, mark = (spread >> _HALF) % np.uint64(shards), spread & _LOW
-    order = np.argsort(home << _HALF | mark, kind="stable")
-    return order, home[order].astype(np.int32), mark[order].astype(np.uint32)
+    spread = (spread >> _HALF) % np.uint64(shards) << _HALF | spread & _LOW
+    order = np.argsort(spread, kind="stable")
+    spread = spread[order]
+    return order, (spread >> _HALF).astype(np.int32), spread.astype(np.uint32)
 
 
 def _deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -355,15 +358,16 @@ class Model:
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
+    """Different ``values``, sorted. ``values`` is sorted in place."""
+    values.sort()
     return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
 def _block_pairs(texts: pa.Array) -> np.ndarray:
-    """The pair of every word of a block, in text order."""
+    """The different word pairs of a block, sorted."""
     parts = tb.blocks(texts, SCORED_BYTES)
-    found = [word_pairs(*tb.word_spans(_PLAIN[data], offsets, single=True)[:2]) for _, _, data, offsets in parts]
-    return np.concatenate(found)
+    found = [_distinct(word_pairs(*tb.word_spans(_PLAIN[data], offsets, single=True)[:2])) for _, _, data, offsets in parts]
+    return _distinct(np.concatenate(found))
 
 
 def _pair_words(pairs: np.ndarray) -> np.ndarray:
@@ -391,7 +395,7 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
         rows = unpack_rows(group)
         block = group["block"][0].as_py()
         found = []
-        pairs = _distinct(_block_pairs(rows[carried].combine_chunks()))
+        pairs = _block_pairs(rows[carried].combine_chunks())
         for base, keys in ((0, pairs), (shards, _pair_words(pairs))):
             _, home, marks = _places(keys, shards)
             used, start = np.unique(home, return_index=True)
@@ -432,23 +436,24 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
         trusted = np.isin(group["_name"].to_numpy(), tb.flat(answers["names"], np.int64)[0])
         answers = answers.filter(answers["n"].is_valid()).sort_by("shard")
         texts = group[carried].combine_chunks()
-        pairs, pair_of = np.unique(_block_pairs(texts), return_inverse=True)
+        pairs = _block_pairs(texts)
         words = _pair_words(pairs)
-        first_word, last_word = np.searchsorted(words, pairs >> _HALF), np.searchsorted(words, pairs & _LOW)
-        counts = [unsqueeze(x.as_py(), np.int64) for x in answers["n"]]
+        counts = (unsqueeze(x.as_py(), np.int64) for x in answers["n"])
         of_pairs = int((answers["shard"].to_numpy() < shards).sum())
         seen, facts = np.empty(len(pairs)), np.empty((3, len(words)))
-        seen[_places(pairs, shards)[0]] = np.concatenate([np.zeros(0), *counts[:of_pairs]])
-        n = np.concatenate([np.zeros((5, 0)), *(x.reshape(5, -1) for x in counts[of_pairs:])], 1)
+        order, done = _places(pairs, shards)[0], 0
+        for some in islice(counts, of_pairs):
+            seen[order[done : done + len(some)]] = some
+            done += len(some)
+        n = np.concatenate([np.zeros((5, 0)), *(x.reshape(5, -1) for x in counts)], 1)
         # How often a word comes first, what its pairs were discounted and the different words before it.
         facts[:, _places(words, shards)[0]] = n[0], discount[1:] @ n[1:4], n[4]
-        done = 0
+        del order, n
         out = np.full(len(group), np.nan)
         for first, _, data, offsets in tb.blocks(texts, SCORED_BYTES):
             part = Characters(data, offsets)
-            at = pair_of[done : done + len(part.words)]
-            done += len(at)
-            before, word = first_word[at], last_word[at]
+            own, place = np.unique(part.pairs(), return_inverse=True)
+            at, before, word = (np.searchsorted(*x)[place] for x in ((pairs, own), (words, own >> _HALF), (words, own & _LOW)))
             n, often, taken, ways = seen[at], facts[0, before], facts[1, before], facts[2, word]
             # What a trusted text itself added to the counts is taken off again.
             mine = np.flatnonzero(trusted[first + part.owner] & ~part.stuck)
@@ -479,15 +484,17 @@ def with_perplexity(docs: DataFrame, ids: DataFrame, model: Model, text: str, ke
             filled = np.bincount(part.rows, part.symbols, rows) > 0
             out[first : first + rows] = np.where(filled, np.exp((cost + PRIOR * usual) / (length + PRIOR)), np.nan)
         result = group.select(columns).append_column("perplexity", pa.array(out, mask=np.isnan(out)))
-        return result.append_column("_trusted", pa.array(trusted))
+        result = result.append_column("_trusted", pa.array(trusted))
+        # Spark takes each batch as a whole.
+        return pa.Table.from_batches(result.to_batches(max_chunksize=RETURNED_ROWS), result.schema)
 
-    asked = packed.groupBy("block").applyInArrow(ask, "shard int, block long, marks binary, names array<long>")
+    asked = packed.groupBy("block").applyInArrow(lambda block: tb.released(ask, block), "shard int, block long, marks binary, names array<long>")
     known = ids.where("_id IS NOT NULL").select(F.xxhash64("_id").alias("name"))
     known = known.groupBy((F.pmod("name", F.lit(shards)) + 2 * shards).cast("int").alias("shard")).agg(F.collect_list("name").alias("names"))
     table = model.table.unionByName(known, allowMissingColumns=True)
     answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, "block long, shard int, n binary, names array<long>")
     schema = docs.select(*columns).withColumn("perplexity", F.lit(None).cast("double")).withColumn("_trusted", F.lit(True)).schema
-    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda block, known: tb.released(score, block, known), schema)
 
 
 def judge_quality(

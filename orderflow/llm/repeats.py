@@ -151,7 +151,7 @@ def repeated_keys(docs: DataFrame, kernel: Kernel, text: str = "text", key: str
         docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
         .mapInArrow(deal, _POSTINGS)
         .groupBy("bucket")
-        .applyInArrow(count, _POSTINGS)
+        .applyInArrow(lambda bucket: tb.released(count, bucket), _POSTINGS)
         .groupBy("block")
         .applyInArrow(gather, f"`{key}` long, size int, keys array<long>, seen array<int>")
     )

@@ -7,7 +7,9 @@ longer than a block forms a block of its own: texts are never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,28 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+# Only glibc keeps freed memory until it is asked for it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
+def release_memory() -> None:
+    """Give memory that is free again back to the system.
+
+    Spark keeps idle Python workers for later steps. They would hold as much as their largest
+    block took, while the executor beside them needs it for joins and sorts.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
+def released(step: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    """What ``step`` makes of ``groups``, once the memory that it worked in is given back."""
+    result = step(*groups)
+    release_memory()
+    return result
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     h = h ^ (h >> np.uint64(33))
