op1_ngram_join: compare each set of tile members once

Symptom: Finding near-duplicate documents spent most of its Python time comparing the members of tiles, mostly groups of two or three documents.
Evidence: Documents that share a passage share many shingles, and each shingle made a tile with the same members. On 51,282 documents 317,072 tiles held only 6,399 different sets of members; on 0.51 GB the comparing stage took 165 of about 350 task seconds.
Fix: Right after tiles are counted, only the lowest tile of each set of members goes on, so later joins, shuffles and comparisons see each set once. Links and groups stay the same.
Effect: at 0.6 GB of input CPU 1416 -> 687 s, shuffle 5.84 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 4.28 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 13448 -> 4087 s, shuffle 65.49 -> 40.65 GB, spill 0.00 -> 0.00 GB, read 40.02 -> 40.85 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 470 -> 437 MB; with hot keys, at 0.6 GB of input CPU 1568 -> 873 s, shuffle 2.03 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.10 GB, longest task 81 -> 29 s, peak JVM execution memory of a task 378 -> 143 MB.

@@ -8,7 +8,7 @@ A document is the set of its distinct shingles of five words. Two documents link
 2. Documents with equal sets form one class; only its representative goes on.
 3. A class's rarest shingles form its prefix: two similar sets must share one of them. Each
    prefix shingle and size band is a tile. Bands are a factor ``1 / threshold`` wide, so a
-   partner is in the same band or the next.
+   partner is in the same band or the next. Of tiles with the same members only one is kept.
 4. Every class is first compared with the smallest members of its tiles. That joins a group of
    copies with as many comparisons as it has members, however large it is.
 5. Only tiles whose members are still in different components compare them all, in blocks.
@@ -99,6 +99,26 @@ def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch
     return scratch.store(sides(near, "keys").mapInArrow(check(True), "a long, b long"), name)
 
 
+def _distinct_tiles(tiles: DataFrame) -> DataFrame:
+    """``tile, head, members`` of the tiles with several members, one tile for each set of members.
+
+    The shingles of a passage that documents share have tiles with the same members. Comparing
+    them once is enough. The lowest tile is kept, as ``_cross_pairs`` has the lowest report a pair.
+    """
+    return (
+        tiles.groupBy("tile")
+        .agg(
+            F.min("node").alias("head"),
+            F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64("node")).alias("all"),
+        )
+        .where("members > 1")
+        .groupBy("head", "members", "all")
+        .agg(F.min("tile").alias("tile"))
+        .select("tile", "head", "members")
+    )
+
+
 def _still_apart(tiles: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """``tile, node, component, members`` for the tiles that ``links`` leave in several components."""
     placed = tiles.join(connected_components(links, scratch), "node", "left").select(
@@ -254,8 +274,7 @@ def similar_documents(
         "sets",
     )
     tiles = sets.select("node", F.explode("tiles").alias("tile"))
-    heads = tiles.groupBy("tile").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    tiles = scratch.store(tiles.join(heads, "tile"), "tiles")
+    tiles = scratch.store(tiles.join(_distinct_tiles(tiles), "tile"), "tiles")
     links = _verify(
         tiles.where("node != head")
         .groupBy(F.col("node").alias("b"))
