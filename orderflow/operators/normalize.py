resolve_envelopes: derive the announced keys once

Symptom: Looking up the logged bodies of announced events checked every delivery's signature and parsed its body twice.
Evidence: The distinct keys feed both the semi-join that narrows the log and the final left join. On 227,731 deliveries two stages of 55 and 51 task seconds computed the same keys.
Fix: The distinct keys are stored once, and both joins read the stored table.
Effect: at 1 GB of input CPU 1321 -> 936 s, shuffle 0.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.30 GB, longest task 63 -> 78 s, peak JVM execution memory of a task 222 -> 147 MB; at 6 GB of input CPU 5286 -> 2946 s, shuffle 1.31 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.80 GB, longest task 134 -> 139 s, peak JVM execution memory of a task 386 -> 285 MB; with hot keys, at 1 GB of input CPU 1299 -> 702 s, shuffle 0.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.30 GB, longest task 58 -> 50 s, peak JVM execution memory of a task 222 -> 147 MB.

@@ -150,8 +150,9 @@ def resolve_envelopes(envelopes: DataFrame, log: DataFrame) -> DataFrame:
 
     The lookup is by the exact key, never by ``raw_ref``. With several log rows for a
     key the lowest id wins; a miss keeps the envelope with reason ``bronze row not found``.
+    The keys are stored once, as both joins read them and may derive from parsed bodies.
     """
-    keys = envelopes.select("source", "event_id").dropDuplicates()
+    keys = materialize(envelopes.select("source", "event_id").dropDuplicates())
     # Only log rows of announced keys are aggregated: the semi-join runs first, and its
     # key side (a batch of new events) is small enough to broadcast in the usual case.
     candidates = log.select("id", "source", "event_id", "raw_body").join(keys, ["source", "event_id"], "left_semi")

@@ -156,3 +156,19 @@ def test_resolve_envelopes_keeps_misses(spark):
     env = spark.createDataFrame([("paris", "a"), ("paris", "b")], "source string, event_id string")
     got = {r.event_id: (r.log_id, r.reason) for r in normalize.resolve_envelopes(env, log).collect()}
     assert got == {"a": (2, None), "b": (None, "bronze row not found")}
+
+
+def test_envelopes_are_derived_once(spark):
+    envelopes = spark.createDataFrame(
+        [("paris", "A"), ("paris", "A"), ("paris", None), (None, "A"), ("paris", "B")], "source string, name string"
+    ).select("source", F.lower("name").alias("event_id"))
+    log = spark.createDataFrame(
+        [(4, "paris", "a", "late"), (2, "paris", "a", None), (3, None, "a", "x"), (5, "paris", None, "y")],
+        "id long, source string, event_id string, raw_body string",
+    )
+    found = normalize.resolve_envelopes(envelopes, log)
+    missing = (None, None, "bronze row not found")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("paris", "a", 2, None, None), ("paris", None, *missing), (None, "a", *missing), ("paris", "b", *missing)], key=str
+    )
+    assert "lower(" not in found._jdf.queryExecution().optimizedPlan().toString()
