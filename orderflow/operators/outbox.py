@@ -234,17 +234,20 @@ def no_adapter(target: Column) -> Column:
     )
 
 
-def push_fault(outbox: DataFrame) -> Column:
-    """Why a row can never be pushed (unknown target or invalid payload), else NULL."""
-    invalid = F.when(~document_valid(J.parse_object(outbox["payload"])), F.lit("invalid payload"))
-    return F.coalesce(no_adapter(outbox["target_adapter"]), invalid)
+def with_push_fault(outbox: DataFrame, name: str) -> DataFrame:
+    """Add why a row can never be pushed (unknown target or invalid payload), else NULL.
+
+    The payload is parsed once into a column, so the parse is not repeated per rule.
+    """
+    invalid = F.when(~document_valid(F.col("_doc")), F.lit("invalid payload"))
+    parsed = outbox.withColumn("_doc", J.parse_object(F.col("payload")))
+    return parsed.withColumn(name, F.coalesce(no_adapter(F.col("target_adapter")), invalid)).drop("_doc")
 
 
 def unsendable(outbox: DataFrame) -> DataFrame:
     """Rows that cannot be pushed: invalid payload or unknown target, with the reason."""
-    return outbox.select("id", "aggregate_id", "target_adapter", push_fault(outbox).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    faults = with_push_fault(outbox, "reason").select("id", "aggregate_id", "target_adapter", "reason")
+    return faults.where(F.col("reason").isNotNull())
 
 
 def due(outbox: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -469,7 +472,7 @@ def drain(outbox: DataFrame, results: DataFrame, as_of: dt.datetime | str, max_a
     the cycles of a worker collapse into one pass over the results. Rows that can never be
     pushed fail every attempt whatever was logged for them, and end as dead letters.
     """
-    judged = materialize(outbox.withColumn("_fault", push_fault(outbox)))
+    judged = materialize(with_push_fault(outbox, "_fault"))
     applied = apply_attempts(judged.where(F.col("_fault").isNull()), results, as_of, max_attempts)
     faulty = judged.where(F.col("_fault").isNotNull())
     stuck = F.col("status") == "pending"

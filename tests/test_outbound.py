@@ -27,6 +27,19 @@ def test_requests_follow_the_shape_of_their_marketplace(spark):
     assert reasons == {3: "no adapter registered for 'other'", 4: "invalid payload"}
 
 
+def test_a_payload_is_parsed_once_for_all_its_rules(spark):
+    # Made-up rows: repeated ids, missing payloads and targets, and text after the document.
+    rows = [(1, "paris", DOCUMENT), (1, "paris", DOCUMENT), (1, "other", "{}"), (2, "paris", None), (None, None, DOCUMENT)]
+    rows += [(3, None, ""), (4, "paris", DOCUMENT + " {}"), (5, "mercadolibre", DOCUMENT.replace("2", "0"))]
+    judged = ob.with_push_fault(_outbox(spark, rows), "fault")
+    unknown, invalid = "no adapter registered for 'other'", "invalid payload"
+    expected = [(1, None), (1, None), (1, unknown), (2, invalid), (None, None), (3, invalid), (4, invalid), (5, invalid)]
+    assert sorted(map(tuple, judged.select("id", "fault").collect()), key=str) == sorted(expected, key=str)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    # The parse itself, and whether it gave anything.
+    assert plan.lower().count("parsejson") == 2
+
+
 def test_message_nests_the_payload_as_written(spark):
     # Made-up payloads: numbers in unusual forms, a repeated key, broken JSON, very deep nesting.
     payloads = {
